@@ -1,0 +1,21 @@
+"""Size-checked dimension joins.
+
+A dimension is broadcast only after a bounded count proves it small; beyond the bound the join is
+left to a shuffle join, which adaptive query execution may still convert or split when a key is
+skewed. The count reads at most ``max_rows + 1`` rows of the dimension.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged."""
+    if dim.isStreaming:
+        return dim
+    rows = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if rows <= max_rows else dim
