@@ -1,0 +1,77 @@
+"""A keyed table maintained by merging micro-batches.
+
+The table is a series of snapshots ``<table>/v=<batch_id>``; a commit log ``<table>/_commits``
+records which batch produced which snapshot. Merging a batch aggregates it by key, full-outer
+joins it with the latest committed snapshot (adding to present keys, inserting new ones), writes
+the new snapshot and then appends the commit. A batch id that is already committed is skipped, so
+a retried batch changes nothing; a batch that failed before its commit is simply redone.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+
+
+def _commits(spark: SparkSession, table: str) -> DataFrame:
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+
+
+def committed_batches(spark: SparkSession, table: str) -> list[int]:
+    """Committed batch ids (one small row per merged batch)."""
+    return sorted(r.batch_id for r in _commits(spark, table).collect())
+
+
+def current(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The latest committed snapshot (older than ``before`` when given); empty when none."""
+    done = [b for b in committed_batches(spark, table) if before is None or b < before]
+    if not done:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/v={max(done)}")
+
+
+def merge_batch(
+    batch_totals: DataFrame,
+    table: str,
+    batch_id: int,
+    keys: list[str],
+    sums: list[str],
+) -> bool:
+    """Merge per-key sums of one batch into the table; returns False for a retried batch."""
+    spark = batch_totals.sparkSession
+    if batch_id in committed_batches(spark, table):
+        return False
+    previous = current(spark, table, batch_totals.schema, before=batch_id)
+    old = previous.select(*keys, *[F.col(s).alias(f"_old_{s}") for s in sums])
+    merged = batch_totals.join(old, keys, "full_outer").select(
+        *keys,
+        *[
+            (F.coalesce(F.col(s), F.lit(0)) + F.coalesce(F.col(f"_old_{s}"), F.lit(0))).alias(s)
+            for s in sums
+        ],
+    )
+    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{table}/_commits"
+    )
+    return True
+
+
+def upsert_sink(
+    table: str, reduce_batch: Callable[[DataFrame], DataFrame], keys: list[str], sums: list[str]
+):
+    """A ``foreachBatch`` function merging ``reduce_batch(batch)`` into ``table``."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(reduce_batch(batch), table, batch_id, keys, sums)
+
+    return sink
