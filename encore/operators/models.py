@@ -82,7 +82,17 @@ def recommend(
         seed=seed,
         checkpointInterval=5,
     ).fit(ratings)
-    played = ratings.groupBy("user_id_ix").agg(F.count(F.lit(1)).alias("played"))
+    # Every valid pair counts as played, whatever its count, so none of them is recommended.
+    played_pairs = (
+        valid_plays(plays)
+        .select("user_id", "artist_id")
+        .distinct()
+        .join(users, "user_id")
+        .join(items, "artist_id")
+        .select("user_id_ix", "artist_id_ix")
+        .checkpoint()
+    )
+    played = played_pairs.groupBy("user_id_ix").agg(F.count(F.lit(1)).alias("played"))
     bucket = F.pow(F.lit(2), F.ceil(F.log2(F.col("played") + F.lit(k)))).cast("int")
     buckets = played.withColumn("ask", bucket).checkpoint()
     asks = [r.ask for r in buckets.select("ask").distinct().collect()]
@@ -96,7 +106,7 @@ def recommend(
     if recs is None:
         return spark.createDataFrame([], "user_id bigint, place int, artist_id bigint, score double")
     recs = recs.select("user_id_ix", F.col("r.artist_id_ix").alias("artist_id_ix"), F.col("r.rating").alias("score"))
-    unplayed = recs.join(ratings.select("user_id_ix", "artist_id_ix"), ["user_id_ix", "artist_id_ix"], "left_anti")
+    unplayed = recs.join(played_pairs, ["user_id_ix", "artist_id_ix"], "left_anti")
     order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), F.asc("artist_id_ix"))
     top = unplayed.withColumn("place", F.row_number().over(order).cast("int")).where(F.col("place") <= k)
     return (
