@@ -32,7 +32,7 @@ def known_artist_ids(artists: DataFrame) -> DataFrame:
 
 def enriched_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each valid play once per valid directory row of its artist, with that row's name."""
-    names = valid_artists(artists)
+    names = broadcast_if_small(valid_artists(artists))
     return valid_plays(plays).join(names, "artist_id", "inner").select(
         "user_id", "artist_id", "play_count", "artist_name"
     )
@@ -129,7 +129,7 @@ def orphan_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Per artist id of a valid play without any valid directory row: rows, listeners, plays."""
     return (
         valid_plays(plays)
-        .join(known_artist_ids(artists), "artist_id", "left_anti")
+        .join(broadcast_if_small(known_artist_ids(artists)), "artist_id", "left_anti")
         .groupBy("artist_id")
         .agg(
             F.count(F.lit(1)).alias("play_rows"),

@@ -2,7 +2,7 @@
 
 * recommendations: implicit-feedback ALS on per-(listener, artist) play totals; each listener gets
   the best-scoring artists they have not played. Listeners are asked for ``k`` plus as many
-  candidates as they have played artists (grouped into power-of-two buckets), so removing played
+  candidates as they have played artists (grouped into power-of-four buckets), so removing played
   artists always leaves ``k`` when the catalogue allows it: no listener is cut short.
 * taste clusters: k-means on each listener's normalised play profile over the most-listened
   artists (a fixed number of dimensions, built with a pivot on known column values).
@@ -93,7 +93,9 @@ def recommend(
         .checkpoint()
     )
     played = played_pairs.groupBy("user_id_ix").agg(F.count(F.lit(1)).alias("played"))
-    bucket = F.pow(F.lit(2), F.ceil(F.log2(F.col("played") + F.lit(k)))).cast("int")
+    # Ask each listener for k + played candidates, rounded up to a power of four so that few
+    # recommendation passes cover everybody.
+    bucket = F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("played") + F.lit(k)))).cast("int")
     buckets = played.withColumn("ask", bucket).checkpoint()
     asks = [r.ask for r in buckets.select("ask").distinct().collect()]
     recs = None
