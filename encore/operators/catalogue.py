@@ -187,3 +187,21 @@ def unparsable_prices(goods: DataFrame) -> DataFrame:
     cols = ["price", "shop_price", "market_price"]
     bad = ~(well_formed_price("price") & well_formed_price("shop_price") & well_formed_price("market_price"))
     return goods_records(goods).where(bad).select("goods_id", *cols)
+
+
+def price_anomalies(goods: DataFrame) -> DataFrame:
+    """Accepted goods records whose three prices are well formed but inconsistent: the shop price
+    or the price above the market price. ``issue`` names the checks that fail, joined by ','."""
+    cols = ["price", "shop_price", "market_price"]
+    ok = well_formed_price("price") & well_formed_price("shop_price") & well_formed_price("market_price")
+    records = goods_records(goods).where(ok)
+    value = {c: F.col(c).try_cast("decimal(38,2)") for c in cols}
+    issue = F.concat_ws(
+        ",",
+        F.when(value["shop_price"] > value["market_price"], F.lit("shop_price_above_market")),
+        F.when(value["price"] > value["market_price"], F.lit("price_above_market")),
+    )
+    return (
+        records.select("goods_id", *cols, issue.alias("issue"))
+        .where(F.col("issue") != F.lit(""))
+    )

@@ -146,6 +146,11 @@ def goods_unparsable_prices(
     return spark.read.parquet(path)
 
 
+def goods_price_anomalies(spark: SparkSession, tables_dir: str | None) -> DataFrame:
+    """Goods whose well-formed prices contradict each other (above the market price)."""
+    return C.price_anomalies(_goods(spark, tables_dir))
+
+
 def category_ancestry(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Every ancestor of every category, with the fewest links to it."""
     return H.ancestry(_categories(spark, tables_dir))

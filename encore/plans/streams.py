@@ -260,6 +260,11 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str | None) -> Data
     return M.partition_summary(read_table(spark, tables_dir, "topic_records"))
 
 
+def topic_key_skew(spark: SparkSession, tables_dir: str | None) -> DataFrame:
+    """Records per producer key and topic, with the key's share of its topic."""
+    return M.key_skew(read_table(spark, tables_dir, "topic_records"))
+
+
 def topic_offset_gaps(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Runs of missing offsets inside each partition's offset range."""
     return M.offset_gaps(read_table(spark, tables_dir, "topic_records"))

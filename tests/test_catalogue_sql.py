@@ -31,3 +31,10 @@ JOBS = {
 def test_matches_reference_sql(spark, request, name, which):
     tables = request.getfixturevalue(which)
     assert_same_bag(JOBS[name](spark, tables), duck(tables), reference_sql(name))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_price_anomalies_match_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    sql = reference_sql("goods_price_anomalies")
+    assert_same_bag(plans.goods_price_anomalies(spark, tables), duck(tables), sql)

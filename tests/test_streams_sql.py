@@ -36,3 +36,9 @@ def test_batch_jobs_match_reference_sql(spark, request, name, which):
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
 def test_stream_jobs_match_reference_sql(spark, odd_dir, name):
     assert_same_bag(STREAM_JOBS[name](spark, odd_dir), duck(odd_dir), reference_sql(name))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_key_skew_matches_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    assert_same_bag(plans.topic_key_skew(spark, tables), duck(tables), reference_sql("topic_key_skew"))
