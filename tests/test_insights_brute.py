@@ -179,3 +179,31 @@ def test_taste_clusters_assign_every_listener(spark, odd_dir, plays):
     rows = plans.listener_taste_clusters(spark, odd_dir).collect()
     assert {r.user_id for r in rows} == users
     assert all(0 <= r.cluster < 8 and r.distance >= 0 for r in rows)
+
+
+def test_recommendations_recover_held_out_artists(spark, odd_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from encore.operators.models import recommend
+
+    plays = spark.read.parquet(f"{odd_dir}/artist_plays.parquet")
+    artists = spark.read.parquet(f"{odd_dir}/artist_names.parquet")
+    known = artists.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull()).select("artist_id").distinct()
+    pairs = (
+        plays.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & (F.col("play_count") > 0))
+        .join(known, "artist_id", "left_semi")
+        .select("user_id", "artist_id")
+        .distinct()
+    )
+    by_user = Window.partitionBy("user_id").orderBy(F.xxhash64("user_id", "artist_id"))
+    ranked = pairs.withColumn("r", F.row_number().over(by_user)).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
+    hidden = ranked.where((F.col("n") >= 5) & (F.col("r") == 1)).select("user_id", "artist_id")
+    train = plays.join(hidden, ["user_id", "artist_id"], "left_anti")
+    recs = recommend(train, artists)
+    users = hidden.count()
+    hits = recs.join(hidden, ["user_id", "artist_id"]).count()
+    catalogue = known.count()
+    chance = 10 / catalogue
+    assert users > 100
+    assert hits / users > 5 * chance
