@@ -131,8 +131,9 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
     Power iteration in Spark over the edge table; the rank table has at most ``k`` rows and is
     broadcast each round. An edgeless node sends its whole rank along one edge to a sentinel and
     every node has a zero-weight self edge, so one grouped table per round holds each node's
-    inflow plus the dangling mass, which a window sum over that small table spreads evenly. Ten rounds are
-    planned per checkpoint; iteration stops when the L1 change over them is below the tolerance.
+    inflow plus the dangling mass, which a window sum over that small table spreads evenly. Each
+    round is checkpointed (a short plan per round); iteration stops when the L1 change over five
+    rounds is below the tolerance.
     """
     spark = plays.sparkSession
     ensure_rdd_checkpoint_dir(spark)
@@ -158,16 +159,23 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
     )
     # Zero-weight self edges make every node a destination, so one grouped table holds them all.
     present = nodes.select(F.col("artist_id").alias("src"), F.col("artist_id").alias("dst"), F.lit(0.0).alias("p"))
-    edges = real.unionByName(to_sentinel).unionByName(present).checkpoint()
+    # Partitioned by destination once, so each round aggregates without another shuffle.
+    edges = real.unionByName(to_sentinel).unionByName(present).repartition("dst").checkpoint()
+    has_dangling = not to_sentinel.isEmpty()
     everything = Window.partitionBy()
 
     def step(ranks: DataFrame) -> DataFrame:
-        dangling = F.sum(F.when(F.col("dst").isNull(), F.col("inflow")).otherwise(F.lit(0.0))).over(everything)
-        return (
+        inflow = (
             edges.join(F.broadcast(ranks.select(F.col("artist_id").alias("src"), "rank")), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("p") * F.col("rank")).alias("inflow"))
-            .withColumn("dangling", dangling)
+        )
+        if has_dangling:
+            spread = F.sum(F.when(F.col("dst").isNull(), F.col("inflow")).otherwise(F.lit(0.0))).over(everything)
+        else:
+            spread = F.lit(0.0)
+        return (
+            inflow.withColumn("dangling", spread)
             .where(F.col("dst").isNotNull())
             .select(
                 F.col("dst").alias("artist_id"),
@@ -179,17 +187,17 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
         )
 
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    for _ in range(0, MAX_RANK_ROUNDS, 10):
-        nxt = ranks
-        for _ in range(10):
-            nxt = step(nxt)
-        nxt = nxt.checkpoint()
+    previous = ranks
+    for round_no in range(1, MAX_RANK_ROUNDS + 1):
+        ranks = step(ranks).checkpoint()
+        if round_no % 5:
+            continue
         change = (
-            nxt.join(ranks.select("artist_id", F.col("rank").alias("old")), "artist_id")
+            ranks.join(previous.select("artist_id", F.col("rank").alias("old")), "artist_id")
             .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
             .first()[0]
         )
-        ranks = nxt
+        previous = ranks
         if change < RANK_TOLERANCE:
             break
     return ranks.select("artist_id", "rank")
