@@ -297,7 +297,7 @@ def user_artist_totals_upsert(
     table, checkpoint = _folders(spark, "user_artist_totals_upsert", table, checkpoint)
     plays = _stream(spark, tables_dir, "artist_plays")
     J.user_artist_upserts(plays, table, checkpoint)
-    return current(spark, table, UPSERT_SCHEMA)
+    return current(spark, table, UPSERT_SCHEMA, ["user_id", "artist_id"], ["total_plays", "play_rows"])
 
 
 UPSERT_SCHEMA = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"

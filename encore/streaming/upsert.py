@@ -1,10 +1,18 @@
-"""A keyed table maintained by merging micro-batches.
+"""A keyed table maintained by merging micro-batches (log-structured).
 
-The table is a series of snapshots ``<table>/v=<batch_id>``; a commit log ``<table>/_commits``
-records which batch produced which snapshot. Merging a batch aggregates it by key, full-outer
-joins it with the latest committed snapshot (adding to present keys, inserting new ones), writes
-the new snapshot and then appends the commit. A batch id that is already committed is skipped, so
-a retried batch changes nothing; a batch that failed before its commit is simply redone.
+Layout under ``<table>``:
+
+* ``delta/batch_id=<n>``: one batch's per-key sums, written before the batch commits;
+* ``v=<n>``: a base snapshot holding every key merged up to batch ``n``;
+* ``_commits``: one row per merged batch (``batch_id``, ``snapshot``).
+
+Merging a batch writes only that batch's aggregated rows (cost grows with the batch, not with the
+table) and then appends its commit. Every ``compact_every`` batches the deltas since the last
+snapshot are folded into a new snapshot by one aggregation per key. Reading the table sums the
+latest snapshot with the committed deltas after it, so it always equals the upsert of all merged
+batches: present keys add, new keys are inserted. A batch id that is already committed is
+skipped, so a retried batch changes nothing; a batch that failed before its commit is redone and
+rewrites its own delta folder.
 """
 
 from __future__ import annotations
@@ -14,29 +22,74 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-COMMIT_SCHEMA = StructType([StructField("batch_id", LongType())])
+COMMIT_SCHEMA = StructType(
+    [StructField("batch_id", LongType()), StructField("snapshot", BooleanType())]
+)
+COMPACT_EVERY = 16
 
 
-def _commits(spark: SparkSession, table: str) -> DataFrame:
+def _commits(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
+    """Committed ``(batch_id, snapshot)`` rows, one small row per merged batch."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits")
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits").collect()
     except AnalysisException:
-        return spark.createDataFrame([], COMMIT_SCHEMA)
+        return []
+    return sorted((r.batch_id, bool(r.snapshot)) for r in rows)
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    """Committed batch ids (one small row per merged batch)."""
-    return sorted(r.batch_id for r in _commits(spark, table).collect())
-
-
-def current(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The latest committed snapshot (older than ``before`` when given); empty when none."""
-    done = [b for b in committed_batches(spark, table) if before is None or b < before]
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/v={max(done)}")
+    return [b for b, _ in _commits(spark, table)]
+
+
+def _as_schema(spark: SparkSession, schema: StructType | str) -> StructType:
+    if isinstance(schema, str):
+        return spark.createDataFrame([], schema).schema
+    return schema
+
+
+def _state(
+    spark: SparkSession, table: str, schema: StructType | str, upto: int | None
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """The latest snapshot at or before ``upto`` and the committed deltas after it."""
+    schema = _as_schema(spark, schema)
+    commits = [(b, s) for b, s in _commits(spark, table) if upto is None or b <= upto]
+    if not commits:
+        return None, None
+    snapshots = [b for b, s in commits if s]
+    base = spark.read.schema(schema).parquet(f"{table}/v={snapshots[-1]}") if snapshots else None
+    after = snapshots[-1] if snapshots else -1
+    last = commits[-1][0]
+    deltas = None
+    if last > after:
+        with_id = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+        deltas = (
+            spark.read.schema(with_id)
+            .parquet(f"{table}/delta")
+            .where((F.col("batch_id") > after) & (F.col("batch_id") <= last))
+            .drop("batch_id")
+        )
+    return base, deltas
+
+
+def _fold(parts: list[DataFrame], keys: list[str], sums: list[str]) -> DataFrame:
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+
+
+def current(
+    spark: SparkSession, table: str, schema: StructType | str, keys: list[str], sums: list[str]
+) -> DataFrame:
+    """The table as merged so far: latest snapshot plus committed deltas, summed per key."""
+    schema = _as_schema(spark, schema)
+    base, deltas = _state(spark, table, schema, None)
+    if deltas is None:
+        return base if base is not None else spark.createDataFrame([], schema)
+    parts = [p for p in (base, deltas) if p is not None]
+    return _fold(parts, keys, sums).select(*schema.fieldNames())
 
 
 def merge_batch(
@@ -45,33 +98,38 @@ def merge_batch(
     batch_id: int,
     keys: list[str],
     sums: list[str],
+    compact_every: int = COMPACT_EVERY,
 ) -> bool:
-    """Merge per-key sums of one batch into the table; returns False for a retried batch."""
+    """Upsert per-key sums of one batch into the table; returns False for a retried batch."""
     spark = batch_totals.sparkSession
-    if batch_id in committed_batches(spark, table):
+    commits = _commits(spark, table)
+    if batch_id in {b for b, _ in commits}:
         return False
-    previous = current(spark, table, batch_totals.schema, before=batch_id)
-    old = previous.select(*keys, *[F.col(s).alias(f"_old_{s}") for s in sums])
-    merged = batch_totals.join(old, keys, "full_outer").select(
-        *keys,
-        *[
-            (F.coalesce(F.col(s), F.lit(0)) + F.coalesce(F.col(f"_old_{s}"), F.lit(0))).alias(s)
-            for s in sums
-        ],
-    )
-    merged.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    spark.createDataFrame([(batch_id,)], COMMIT_SCHEMA).write.mode("append").parquet(
+    columns = [*keys, *sums]
+    batch_totals.select(*columns).write.mode("overwrite").parquet(f"{table}/delta/batch_id={batch_id}")
+    since = [b for b, s in commits if b > max([b for b, s in commits if s], default=-1)]
+    snapshot = len(since) + 1 >= compact_every
+    if snapshot:
+        base, deltas = _state(spark, table, batch_totals.select(*columns).schema, None)
+        own = spark.read.parquet(f"{table}/delta/batch_id={batch_id}")
+        parts = [p for p in (base, deltas, own) if p is not None]
+        _fold(parts, keys, sums).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    spark.createDataFrame([(batch_id, snapshot)], COMMIT_SCHEMA).write.mode("append").parquet(
         f"{table}/_commits"
     )
     return True
 
 
 def upsert_sink(
-    table: str, reduce_batch: Callable[[DataFrame], DataFrame], keys: list[str], sums: list[str]
+    table: str,
+    reduce_batch: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    sums: list[str],
+    compact_every: int = COMPACT_EVERY,
 ):
     """A ``foreachBatch`` function merging ``reduce_batch(batch)`` into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(reduce_batch(batch), table, batch_id, keys, sums)
+        merge_batch(reduce_batch(batch), table, batch_id, keys, sums, compact_every)
 
     return sink

@@ -76,11 +76,14 @@ def test_upsert_batches_and_retry(spark, odd_dir, scratch):
             F.sum(F.col("play_count").cast("bigint")).alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
         )
 
-    first, second = valid.randomSplit([0.5, 0.5], seed=7)
-    assert merge_batch(totals(first), table, 0, ["user_id", "artist_id"], ["total_plays", "play_rows"])
-    assert merge_batch(totals(second), table, 1, ["user_id", "artist_id"], ["total_plays", "play_rows"])
-    assert not merge_batch(totals(second), table, 1, ["user_id", "artist_id"], ["total_plays", "play_rows"])
+    keys, sums = ["user_id", "artist_id"], ["total_plays", "play_rows"]
     schema = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"
-    got = sorted(tuple(r) for r in current(spark, table, schema).collect())
+    parts = valid.randomSplit([0.2] * 5, seed=7)
     want = sorted(tuple(r) for r in totals(valid).collect())
+    for batch_id, part in enumerate(parts):
+        assert merge_batch(totals(part), table, batch_id, keys, sums, compact_every=2)
+        # A retry of the batch just merged changes nothing.
+        assert not merge_batch(totals(part), table, batch_id, keys, sums, compact_every=2)
+    got = sorted(tuple(r) for r in current(spark, table, schema, keys, sums).collect())
     assert got == want
+    assert os.path.isdir(f"{table}/v=1") and os.path.isdir(f"{table}/v=3")
