@@ -2,57 +2,86 @@
 
 A topic record is identified by ``(topic, partition, offset)``. Each micro-batch keeps its first
 deliveries: copies inside the batch collapse, and records already landed by an earlier batch are
-removed by an anti-join against the landed keys. The landed keys are partitioned by topic and
-batch, and only the offset range each partition covers in the current batch is compared, so the
-check grows with the batch rather than with the history. A retried batch ignores its own earlier
+removed by an anti-join against the landed keys. The landed keys are partitioned by topic,
+partition, offset block and batch, and only the blocks each partition covers in the current batch
+are read, so the check grows with the batch rather than with the history. A retried batch ignores its own earlier
 attempt (only smaller batch ids count as earlier) and rewrites the same folders.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.operators.messages import RECORD_KEY
+from encore.operators.messages import OFFSET_BLOCK, RECORD_KEY
 
 
 def landed_keys(spark: SparkSession, path: str) -> DataFrame | None:
-    """Keys landed under ``path`` with their ``batch_id``; ``None`` before the first batch."""
+    """Keys landed under ``path`` with their ``block`` and ``batch_id``; ``None`` before the
+    first batch."""
     try:
-        return spark.read.parquet(path).select(*RECORD_KEY, "batch_id")
+        return spark.read.parquet(path).select(*RECORD_KEY, "block", "batch_id")
     except AnalysisException:
         return None
 
 
-def first_deliveries(batch: DataFrame, keys_path: str, batch_id: int) -> DataFrame:
-    """Records of ``batch`` not delivered before, one row per record."""
+def _touched(fresh: DataFrame, block: int):
+    """The (topic, partition) offset ranges of a batch: one small row per topic partition."""
+    return (
+        fresh.groupBy("topic", "partition")
+        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        .collect()
+    )
+
+
+def first_deliveries(batch: DataFrame, keys_path: str, batch_id: int, block: int = OFFSET_BLOCK) -> DataFrame:
+    """Records of ``batch`` not delivered before, one row per record.
+
+    Only the landed keys of the offset blocks this batch touches are read: the filter names the
+    topic, partition and block partition folders, so Spark prunes every other folder.
+    """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(RECORD_KEY)
     landed = landed_keys(spark, keys_path)
     if landed is None:
         return fresh
-    ranges = fresh.groupBy("topic", "partition").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi")
-    )
-    earlier = (
-        landed.where(F.col("batch_id") < batch_id)
-        .join(F.broadcast(ranges), ["topic", "partition"])
-        .where(F.col("offset").between(F.col("lo"), F.col("hi")))
-        .select(*RECORD_KEY)
+    ranges = _touched(fresh, block)
+    if not ranges:
+        return fresh
+    within = reduce(
+        lambda a, b: a | b,
+        [
+            (F.col("topic") == F.lit(r.topic))
+            & (F.col("partition") == F.lit(r.partition))
+            & F.col("block").between(F.lit(r.lo // block), F.lit(r.hi // block))
+            & F.col("offset").between(F.lit(r.lo), F.lit(r.hi))
+            for r in ranges
+        ],
     )
+    earlier = landed.where((F.col("batch_id") < F.lit(batch_id)) & within).select(*RECORD_KEY)
     return fresh.join(earlier, RECORD_KEY, "left_anti")
 
 
-def land_keys(records: DataFrame, keys_path: str, batch_id: int, columns: list[str] | None = None) -> None:
-    """Land the batch's records (``columns``, default the key) under ``keys_path``, partitioned
-    by topic and batch; a retry of the batch replaces exactly its own partitions."""
+def land_keys(
+    records: DataFrame,
+    keys_path: str,
+    batch_id: int,
+    columns: list[str] | None = None,
+    block: int = OFFSET_BLOCK,
+) -> None:
+    """Land the batch's records (``columns``, default the key) under ``keys_path``, partitioned by
+    topic, partition, offset block and batch; a retry of the batch replaces exactly its own
+    partition folders."""
     cols = columns or RECORD_KEY
     (
         records.select(*cols)
+        .withColumn("block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "batch_id")
+        .partitionBy("topic", "partition", "block", "batch_id")
         .parquet(keys_path)
     )
