@@ -23,7 +23,6 @@ from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
 from encore.streaming.dedupe import first_deliveries, land_keys
 from encore.streaming.runner import (
-    multi_partials_sink,
     partials_sink,
     read_partials,
     run_available,
@@ -40,10 +39,13 @@ WINDOW_COUNT_SCHEMA = StructType(
 )
 TOPIC_WINDOW_COUNT_SCHEMA = StructType([StructField("topic", StringType())] + WINDOW_COUNT_SCHEMA.fields)
 RUNNING_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
-FIRST_SEEN_SCHEMA = StructType(
-    [StructField("word", StringType()), StructField("first_seen", TimestampType())]
+SEEN_SCHEMA = StructType(
+    [
+        StructField("kind", StringType()),
+        StructField("key", StringType()),
+        StructField("first_seen", TimestampType()),
+    ]
 )
-WINDOWS_SCHEMA = StructType([StructField("window_start", TimestampType())])
 SKETCH_SCHEMA = StructType(
     [StructField("window_start", TimestampType()), StructField("sketch", BinaryType())]
 )
@@ -95,29 +97,34 @@ def running_token_counts(words: DataFrame, out: str, checkpoint: str) -> DataFra
 def new_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Per 5-second window with rows: tokens whose earliest occurrence falls in it.
 
-    Each batch lands, per token, its earliest time in the batch (the seen-token set) and the
-    windows it holds rows for; a token's first window is the minimum over all batches, so a late
-    row can still move a token to an earlier window."""
-    reducers = {
-        "seen": lambda b: T.tokens(b, "line", ["received_at"])
-        .groupBy("word")
-        .agg(F.min("received_at").alias("first_seen")),
-        "windows": lambda b: T.windowed(b, "received_at").select("window_start").distinct(),
-    }
-    outs = {"seen": f"{out}/seen", "windows": f"{out}/windows"}
-    run_available(lines.writeStream.foreachBatch(multi_partials_sink(outs, reducers)), checkpoint)
-    spark = lines.sparkSession
-    first = (
-        read_partials(spark, outs["seen"], FIRST_SEEN_SCHEMA)
-        .groupBy("word")
-        .agg(F.min("first_seen").alias("first_seen"))
+    One streaming aggregation keeps, in checkpointed state, the earliest time of every token and
+    every window that holds rows (keyed by kind and value). Each micro-batch publishes the keys
+    whose earliest time changed; a token's first window is its earliest time over all updates, so
+    a late row can still move a token to an earlier window."""
+    token_keys = T.tokens(lines, "line", ["received_at"]).select(
+        F.lit("token").alias("kind"), F.col("word").alias("key"), "received_at"
+    )
+    window_keys = T.windowed(lines, "received_at").select(
+        F.lit("window").alias("kind"),
+        F.col("window_start").cast("string").alias("key"),
+        F.col("window_start").alias("received_at"),
+    )
+    earliest = (
+        token_keys.unionByName(window_keys)
+        .groupBy("kind", "key")
+        .agg(F.min("received_at").alias("first_seen"))
+    )
+    writer = earliest.writeStream.outputMode("update").foreachBatch(partials_sink(out, lambda b: b))
+    run_available(writer, checkpoint)
+    seen = read_partials(lines.sparkSession, out, SEEN_SCHEMA).groupBy("kind", "key").agg(
+        F.min("first_seen").alias("first_seen")
     )
     news = (
-        T.windowed(first, "first_seen")
+        T.windowed(seen.where(F.col("kind") == "token"), "first_seen")
         .groupBy("window_start")
         .agg(F.count(F.lit(1)).alias("new_tokens"))
     )
-    windows = read_partials(spark, outs["windows"], WINDOWS_SCHEMA).select("window_start").distinct()
+    windows = seen.where(F.col("kind") == "window").select(F.col("first_seen").alias("window_start"))
     return windows.join(news, "window_start", "left").select(
         "window_start", F.coalesce("new_tokens", F.lit(0)).cast("bigint").alias("new_tokens")
     )

@@ -87,3 +87,45 @@ def test_upsert_batches_and_retry(spark, odd_dir, scratch):
     got = sorted(tuple(r) for r in current(spark, table, schema, keys, sums).collect())
     assert got == want
     assert os.path.isdir(f"{table}/v=1") and os.path.isdir(f"{table}/v=3")
+
+
+def test_restart_with_a_late_row(spark, scratch):
+    import datetime
+
+    def ts(s):
+        return datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc) + datetime.timedelta(seconds=s)
+
+    files = [[(1, "a,b,a"), (4, "c,")], [(5, "b,d"), (9, "b")], [(16, "a")]]
+    late = [(2, "z"), (30, "end")]
+    src = f"{scratch}/src"
+
+    def drop(rows, i):
+        import pyarrow as pa
+
+        os.makedirs(src, exist_ok=True)
+        table = pa.table({"received_at": pa.array([ts(s) for s, _ in rows], pa.timestamp("us", tz="UTC")),
+                          "line": [v for _, v in rows]})
+        pq.write_table(table, os.path.join(src, f"part-{i:03d}.parquet"))
+
+    for i, rows in enumerate(files):
+        drop(rows, i)
+
+    def lines():
+        return table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1)
+
+    from encore.operators.tokens import tokens
+
+    J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run", f"{scratch}/run_ck")
+    J.new_tokens_per_window(lines(), f"{scratch}/new", f"{scratch}/new_ck")
+    first = J.line_window_counts(lines(), f"{scratch}/win", f"{scratch}/win_ck")
+    assert {(int(r.window_end.timestamp()), r.word): r.n for r in first.collect()} == {
+        (5, "a"): 2, (5, "b"): 1, (5, "c"): 1, (10, "b"): 2, (10, "d"): 1, (20, "a"): 1,
+    }
+    drop(late, 3)
+    running = J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run", f"{scratch}/run_ck")
+    assert {r.word: r.n for r in running.collect()} == {"a": 3, "b": 3, "c": 1, "d": 1, "end": 1, "z": 1}
+    news = J.new_tokens_per_window(lines(), f"{scratch}/new", f"{scratch}/new_ck")
+    assert {int(r.window_start.timestamp()): r.new_tokens for r in news.collect()} == {0: 4, 5: 1, 15: 0, 30: 1}
+    counts = J.line_window_counts(lines(), f"{scratch}/win", f"{scratch}/win_ck")
+    got = {(int(r.window_end.timestamp()), r.word): r.n for r in counts.collect()}
+    assert got[(5, "z")] == 1 and got[(35, "end")] == 1 and got[(5, "a")] == 2
