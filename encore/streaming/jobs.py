@@ -1,7 +1,8 @@
 """Stream jobs: each runs a stream to the end of the available input and publishes its result.
 
 Every job takes a streaming DataFrame (from :mod:`encore.sources.streams`), an output folder and a
-checkpoint folder. Calling a job again with the same folders resumes after the last committed
+checkpoint folder. Window counts are merged batch by batch into a keyed, log-structured table
+(:mod:`encore.streaming.upsert`), so a late row adds to its window whenever it arrives. Calling a job again with the same folders resumes after the last committed
 micro-batch; the published result then covers the new input as well.
 """
 
@@ -27,7 +28,7 @@ from encore.streaming.runner import (
     read_partials,
     run_available,
 )
-from encore.streaming.upsert import upsert_sink
+from encore.streaming.upsert import current, merge_batch, upsert_sink
 
 WINDOW_COUNT_SCHEMA = StructType(
     [
@@ -58,14 +59,8 @@ SOURCE_COUNT_SCHEMA = StructType(
     ]
 )
 HLL_LG_K = 14
-
-
-def merged_window_counts(partials: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Sum per-batch window counts into the final counts."""
-    by = by or []
-    return partials.groupBy(*by, "window_start", "window_end", "word").agg(
-        F.sum("n").alias("n")
-    )
+WINDOW_KEYS = ["window_start", "window_end", "word"]
+SOURCE_KEYS = ["source", "window_start", "word"]
 
 
 # Socket-like line streams: (received_at, line) -------------------------------------------------
@@ -80,8 +75,9 @@ def line_window_counts(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return T.window_token_counts(T.tokens(batch, text, [ts]), ts, sliding)
 
-    run_available(lines.writeStream.foreachBatch(partials_sink(out, reduce_batch)), checkpoint)
-    return merged_window_counts(read_partials(lines.sparkSession, out, WINDOW_COUNT_SCHEMA))
+    sink = upsert_sink(out, reduce_batch, WINDOW_KEYS, ["n"])
+    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
+    return current(lines.sparkSession, out, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
 
 
 def running_token_counts(words: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -158,8 +154,9 @@ def spool_window_counts(events: DataFrame, out: str, checkpoint: str) -> DataFra
         text = batch.select("spooled_at", decode_utf8("body").alias("text"))
         return T.window_token_counts(T.tokens(text, "text", ["spooled_at"]), "spooled_at")
 
-    run_available(events.writeStream.foreachBatch(partials_sink(out, reduce_batch)), checkpoint)
-    return merged_window_counts(read_partials(events.sparkSession, out, WINDOW_COUNT_SCHEMA))
+    sink = upsert_sink(out, reduce_batch, WINDOW_KEYS, ["n"])
+    run_available(events.writeStream.foreachBatch(sink), checkpoint)
+    return current(events.sparkSession, out, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
 
 
 # Topic records: (key, value, topic, partition, offset, timestamp, timestampType) --------------
@@ -182,13 +179,14 @@ def topic_window_counts(
         fresh = first_deliveries(batch, keys, batch_id).persist()
         try:
             partial = T.window_token_counts(_topic_tokens(fresh), "timestamp", sliding, by=["topic"])
-            partial.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
+            # Keys land before the counts commit, so a retried batch finds neither twice.
             land_keys(fresh, keys, batch_id)
+            merge_batch(partial, counts, batch_id, ["topic", *WINDOW_KEYS], ["n"])
         finally:
             fresh.unpersist()
 
     run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    return merged_window_counts(read_partials(spark, counts, TOPIC_WINDOW_COUNT_SCHEMA), by=["topic"])
+    return current(spark, counts, TOPIC_WINDOW_COUNT_SCHEMA, ["topic", *WINDOW_KEYS], ["n"])
 
 
 def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -268,14 +266,14 @@ def all_source_window_counts(
                 .groupBy("source", "window_start", "word")
                 .agg(F.count(F.lit(1)).alias("n"))
             )
-            partial.write.mode("overwrite").parquet(f"{counts}/batch_id={batch_id}")
             land_keys(fresh_topics, keys, batch_id)
+            merge_batch(partial, counts, batch_id, SOURCE_KEYS, ["n"])
             fresh_topics.unpersist()
         finally:
             batch.unpersist()
 
     run_available(texts.writeStream.foreachBatch(sink), checkpoint)
-    partials = read_partials(socket.sparkSession, counts, SOURCE_COUNT_SCHEMA)
+    partials = current(socket.sparkSession, counts, SOURCE_COUNT_SCHEMA, SOURCE_KEYS, ["n"])
 
     def share(name: str):
         return F.coalesce(F.sum(F.when(F.col("source") == name, F.col("n"))), F.lit(0)).cast("bigint")

@@ -30,7 +30,7 @@ def test_window_counts_survive_restart(spark, odd_dir, scratch):
     got = J.line_window_counts(table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1), out, ck)
     want = brute.window_counts((None, r["received_at"], r["line"]) for r in table.to_pylist())
     assert {(None, brute.micros(r.window_start), r.word): r.n for r in got.collect()} == dict(want)
-    batches = spark.read.parquet(out).select("batch_id").distinct().count()
+    batches = spark.read.parquet(f"{out}/delta").select("batch_id").distinct().count()
     assert batches == 4
 
 
