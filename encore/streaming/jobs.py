@@ -23,11 +23,7 @@ from encore.functions.text import decode_utf8
 from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
 from encore.streaming.dedupe import first_deliveries, land_keys
-from encore.streaming.runner import (
-    partials_sink,
-    read_partials,
-    run_available,
-)
+from encore.streaming.runner import run_available
 from encore.streaming.upsert import current, merge_batch, upsert_sink
 
 WINDOW_COUNT_SCHEMA = StructType(
@@ -84,10 +80,10 @@ def running_token_counts(words: DataFrame, out: str, checkpoint: str) -> DataFra
     """Running count per token in the state store (never expires). Each micro-batch publishes the
     updated counts under its batch id; the current count of a token is its latest update."""
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(partials_sink(out, lambda b: b))
-    run_available(writer, checkpoint)
-    updates = read_partials(words.sparkSession, out, RUNNING_SCHEMA)
-    return updates.groupBy("word").agg(F.max_by("n", "batch_id").alias("n"))
+    # Running counts only grow, so the latest published count of a token is its largest.
+    sink = upsert_sink(out, lambda b: b, ["word"], ["n"], combine="max")
+    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    return current(words.sparkSession, out, RUNNING_SCHEMA, ["word"], ["n"], combine="max")
 
 
 def new_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -110,11 +106,9 @@ def new_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFr
         .groupBy("kind", "key")
         .agg(F.min("received_at").alias("first_seen"))
     )
-    writer = earliest.writeStream.outputMode("update").foreachBatch(partials_sink(out, lambda b: b))
-    run_available(writer, checkpoint)
-    seen = read_partials(lines.sparkSession, out, SEEN_SCHEMA).groupBy("kind", "key").agg(
-        F.min("first_seen").alias("first_seen")
-    )
+    sink = upsert_sink(out, lambda b: b, ["kind", "key"], ["first_seen"], combine="min")
+    run_available(earliest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+    seen = current(lines.sparkSession, out, SEEN_SCHEMA, ["kind", "key"], ["first_seen"], combine="min")
     news = (
         T.windowed(seen.where(F.col("kind") == "token"), "first_seen")
         .groupBy("window_start")
@@ -134,14 +128,14 @@ def distinct_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> D
         return (
             T.windowed(T.tokens(batch, "line", ["received_at"]), "received_at")
             .groupBy("window_start")
-            .agg(F.hll_sketch_agg("word", HLL_LG_K).alias("sketch"))
+            # Sketch a 64-bit hash of the token: the sketch ignores empty strings, the hash does not.
+            .agg(F.hll_sketch_agg(F.xxhash64("word"), HLL_LG_K).alias("sketch"))
         )
 
-    run_available(lines.writeStream.foreachBatch(partials_sink(out, reduce_batch)), checkpoint)
-    sketches = read_partials(lines.sparkSession, out, SKETCH_SCHEMA)
-    return sketches.groupBy("window_start").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
-    )
+    sink = upsert_sink(out, reduce_batch, ["window_start"], ["sketch"], combine="hll_union")
+    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
+    sketches = current(lines.sparkSession, out, SKETCH_SCHEMA, ["window_start"], ["sketch"], combine="hll_union")
+    return sketches.select("window_start", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
 
 
 # Spooled events: (spooled_at, file_path, body) -------------------------------------------------

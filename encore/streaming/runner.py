@@ -1,23 +1,16 @@
-"""Running streams and landing their micro-batches exactly once.
-
-Stream jobs here never keep window state that a late row could miss. Each micro-batch is reduced
-on its own to *partials* (counts, sketches, first-seen times) and written under
-``<out>/batch_id=<n>``; the published result merges all partials. Source progress lives in the
-query checkpoint, and a retried micro-batch rewrites its own ``batch_id`` folder, so every input
-row counts exactly once across stops, crashes and restarts. Running state that never expires
-(running counts) uses Spark's state store through a streaming aggregation in update mode.
+"""Running streams to the end of their available input.
+
+Stream jobs never keep window state that a late row could miss: each micro-batch is reduced on
+its own and merged into a keyed, log-structured table (:mod:`encore.streaming.upsert`). Source
+progress lives in the query checkpoint, and a retried micro-batch is recognised by its batch id,
+so every input row counts exactly once across stops, crashes and restarts. Running state that
+never expires (running counts, first sightings) uses Spark's state store through a streaming
+aggregation in update mode.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
-BatchFn = Callable[[DataFrame, int], None]
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
@@ -33,45 +26,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
     if error is not None:
         raise error
     return query
-
-
-def batch_folder(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}"
-
-
-def write_batch(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's partial result, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(batch_folder(out, batch_id))
-
-
-def partials_sink(out: str, reduce_batch: Callable[[DataFrame], DataFrame]) -> BatchFn:
-    """A ``foreachBatch`` function writing ``reduce_batch(batch)`` as the batch's partials."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(reduce_batch(batch), out, batch_id)
-
-    return sink
-
-
-def multi_partials_sink(outs: dict[str, str], reducers: dict[str, Callable[[DataFrame], DataFrame]]) -> BatchFn:
-    """Like :func:`partials_sink` for several partial outputs of one micro-batch; the batch is
-    persisted once and every reducer reads it."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for key, reduce_batch in reducers.items():
-                write_batch(reduce_batch(batch), outs[key], batch_id)
-        finally:
-            batch.unpersist()
-
-    return sink
-
-
-def read_partials(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
-    """All partials written under ``out`` (with their ``batch_id``); empty when none were."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    try:
-        return spark.read.schema(full).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], full)

@@ -8,9 +8,10 @@ Layout under ``<table>``:
 
 Merging a batch writes only that batch's aggregated rows (cost grows with the batch, not with the
 table) and then appends its commit. Every ``compact_every`` batches the deltas since the last
-snapshot are folded into a new snapshot by one aggregation per key. Reading the table sums the
-latest snapshot with the committed deltas after it, so it always equals the upsert of all merged
-batches: present keys add, new keys are inserted. A batch id that is already committed is
+snapshot are folded into a new snapshot by one aggregation per key. Reading the table combines
+the latest snapshot with the committed deltas after it (by default values add; running maxima,
+minima and HLL sketch unions fold the same way), so it always equals the upsert of all merged
+batches: present keys combine, new keys are inserted. A batch id that is already committed is
 skipped, so a retried batch changes nothing; a batch that failed before its commit is redone and
 rewrites its own delta folder.
 """
@@ -73,23 +74,39 @@ def _state(
     return base, deltas
 
 
-def _fold(parts: list[DataFrame], keys: list[str], sums: list[str]) -> DataFrame:
+# How values of one key combine across batches: added, the largest, the smallest, or HLL
+# sketches unioned. Each is associative, so deltas fold in any grouping.
+COMBINE = {
+    "sum": F.sum,
+    "max": F.max,
+    "min": F.min,
+    "hll_union": lambda c: F.hll_union_agg(c),
+}
+
+
+def _fold(parts: list[DataFrame], keys: list[str], sums: list[str], combine: str = "sum") -> DataFrame:
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    return rows.groupBy(*keys).agg(*[F.sum(s).alias(s) for s in sums])
+    agg = COMBINE[combine]
+    return rows.groupBy(*keys).agg(*[agg(s).alias(s) for s in sums])
 
 
 def current(
-    spark: SparkSession, table: str, schema: StructType | str, keys: list[str], sums: list[str]
+    spark: SparkSession,
+    table: str,
+    schema: StructType | str,
+    keys: list[str],
+    sums: list[str],
+    combine: str = "sum",
 ) -> DataFrame:
-    """The table as merged so far: latest snapshot plus committed deltas, summed per key."""
+    """The table as merged so far: latest snapshot plus committed deltas, combined per key."""
     schema = _as_schema(spark, schema)
     base, deltas = _state(spark, table, schema, None)
     if deltas is None:
         return base if base is not None else spark.createDataFrame([], schema)
     parts = [p for p in (base, deltas) if p is not None]
-    return _fold(parts, keys, sums).select(*schema.fieldNames())
+    return _fold(parts, keys, sums, combine).select(*schema.fieldNames())
 
 
 def merge_batch(
@@ -99,8 +116,9 @@ def merge_batch(
     keys: list[str],
     sums: list[str],
     compact_every: int = COMPACT_EVERY,
+    combine: str = "sum",
 ) -> bool:
-    """Upsert per-key sums of one batch into the table; returns False for a retried batch."""
+    """Upsert per-key values of one batch into the table; returns False for a retried batch."""
     spark = batch_totals.sparkSession
     commits = _commits(spark, table)
     if batch_id in {b for b, _ in commits}:
@@ -113,7 +131,7 @@ def merge_batch(
         base, deltas = _state(spark, table, batch_totals.select(*columns).schema, None)
         own = spark.read.parquet(f"{table}/delta/batch_id={batch_id}")
         parts = [p for p in (base, deltas, own) if p is not None]
-        _fold(parts, keys, sums).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+        _fold(parts, keys, sums, combine).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
     spark.createDataFrame([(batch_id, snapshot)], COMMIT_SCHEMA).write.mode("append").parquet(
         f"{table}/_commits"
     )
@@ -126,10 +144,11 @@ def upsert_sink(
     keys: list[str],
     sums: list[str],
     compact_every: int = COMPACT_EVERY,
+    combine: str = "sum",
 ):
     """A ``foreachBatch`` function merging ``reduce_batch(batch)`` into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(reduce_batch(batch), table, batch_id, keys, sums, compact_every)
+        merge_batch(reduce_batch(batch), table, batch_id, keys, sums, compact_every, combine)
 
     return sink

@@ -140,3 +140,14 @@ def test_topic_watermarked_window_counts_never_exceed_exact(spark, odd_dir, topi
     assert got, "the watermark closes at least the early windows"
     for r in got:
         assert 0 < r.n <= exact[(brute.micros(r.window_start), r.word)]
+
+
+def test_stream_distinct_tokens_within_five_percent(spark, odd_dir, socket):
+    exact = {}
+    for r in socket:
+        start = brute.window_starts(r["received_at"])[0]
+        exact.setdefault(start, set()).update(brute.jvm_split(r["line"]))
+    got = {brute.micros(r.window_start): r.approx_distinct for r in plans.stream_distinct_tokens_approx(spark, odd_dir).collect()}
+    assert set(got) == set(exact)
+    for start, words in exact.items():
+        assert abs(got[start] - len(words)) <= 0.05 * len(words)
