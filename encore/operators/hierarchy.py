@@ -93,3 +93,39 @@ def rollup_counts(goods: DataFrame, categories: DataFrame) -> DataFrame:
             F.coalesce("total_goods", F.lit(0)).cast("bigint").alias("total_goods"),
         )
     )
+
+
+def level_mismatches(categories: DataFrame) -> DataFrame:
+    """Category records whose declared level disagrees with their place in the tree.
+
+    The depth of a category is one more than its farthest ancestor's distance (1 for a root or a
+    category whose parent names no record). One row per distinct ``(category_id, level)`` with an
+    issue: ``cycle`` when the category reaches a parent cycle (depth undefined, null),
+    ``level_not_numeric`` when the blank-trimmed level is not ASCII digits, else
+    ``level_mismatch`` when the level differs from the depth.
+    """
+    records = category_records(categories).select("category_id", "level").distinct()
+    closure = ancestry(categories)
+    looping = closure.where(F.col("category_id") == F.col("ancestor_id")).select(
+        F.col("category_id").alias("ancestor_id")
+    ).distinct()
+    cyclic = (
+        closure.join(looping, "ancestor_id", "left_semi").select("category_id").distinct()
+        .withColumn("cyclic", F.lit(True))
+    )
+    depth = closure.groupBy("category_id").agg((F.max("distance") + 1).alias("depth"))
+    trimmed = F.trim(F.col("level"))
+    declared = F.when(trimmed.rlike(r"^[0-9]+\z"), trimmed.try_cast("int"))
+    joined = records.join(depth, "category_id", "left").join(cyclic, "category_id", "left")
+    depth_value = F.when(F.col("cyclic").isNull(), F.coalesce("depth", F.lit(1)))
+    issue = (
+        F.when(F.col("cyclic"), F.lit("cycle"))
+        .when(declared.isNull(), F.lit("level_not_numeric"))
+        .when(declared != depth_value, F.lit("level_mismatch"))
+    )
+    return (
+        joined.select(
+            "category_id", "level", depth_value.cast("int").alias("depth"), issue.alias("issue")
+        )
+        .where(F.col("issue").isNotNull())
+    )

@@ -161,6 +161,11 @@ def category_rollup_counts(spark: SparkSession, tables_dir: str | None) -> DataF
     return H.rollup_counts(_goods(spark, tables_dir), _categories(spark, tables_dir))
 
 
+def category_level_mismatches(spark: SparkSession, tables_dir: str | None) -> DataFrame:
+    """Categories whose declared level contradicts their depth in the parent tree."""
+    return H.level_mismatches(_categories(spark, tables_dir))
+
+
 def category_parent_cycles(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Categories whose parent links loop back to themselves."""
     return H.parent_cycles(_categories(spark, tables_dir))

@@ -38,3 +38,10 @@ def test_price_anomalies_match_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     sql = reference_sql("goods_price_anomalies")
     assert_same_bag(plans.goods_price_anomalies(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_level_mismatches_match_reference_sql(spark, request, which):
+    tables = request.getfixturevalue(which)
+    sql = reference_sql("category_level_mismatches")
+    assert_same_bag(plans.category_level_mismatches(spark, tables), duck(tables), sql)
