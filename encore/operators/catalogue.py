@@ -3,7 +3,7 @@
 Lines are cut with :func:`encore.functions.split_fields` (JVM split semantics, no quoting). Goods
 records need 12 fields and category records 5; fields stay verbatim strings. The membership join
 pairs each goods record with *every* category record whose id equals its field 10, so repeated
-category ids repeat members, as in the original job.
+category ids repeat members.
 
 Counts and member lists are computed from per-key aggregates (goods per key, category records per
 id) instead of joining raw rows, so one hot category never multiplies raw goods rows in a shuffle.

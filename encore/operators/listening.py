@@ -1,6 +1,6 @@
 """Listening analytics: plays joined to the artist directory, totals, rankings and profiles.
 
-Semantics kept from the original jobs:
+Semantics:
 
 * plays with a null user, artist or count and artists with a null id or name are dropped first;
 * the artist join is an inner equi-join that does not deduplicate the directory: an id with ``m``

@@ -1,4 +1,6 @@
-"""Small hand-made inputs with nulls, orphans, duplicate keys, ragged lines and window edges."""
+"""Small hand-made inputs with nulls, orphans, duplicate keys, ragged lines and window edges.
+
+All rows here are made up for the tests."""
 
 import datetime
 

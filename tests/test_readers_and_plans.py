@@ -34,6 +34,7 @@ def test_spool_directory_reader(spark, scratch):
     import os
 
     os.makedirs(folder)
+    # Two made-up spool lines.
     with open(f"{folder}/a.log", "w") as f:
         f.write("x,y\nz,\n")
     df = spool_directory_stream(spark, folder)
