@@ -5,7 +5,7 @@ deliveries: copies inside the batch collapse, and records already landed by an e
 removed by an anti-join against the landed keys. The landed keys are partitioned by topic,
 partition, offset block and batch, and only the blocks each partition covers in the current batch
 are read, so the check grows with the batch rather than with the history. A retried batch ignores its own earlier
-attempt (only smaller batch ids count as earlier) and rewrites the same folders.
+attempt (only smaller batch ids count as earlier).
 """
 
 from __future__ import annotations
@@ -71,17 +71,49 @@ def land_keys(
     batch_id: int,
     columns: list[str] | None = None,
     block: int = OFFSET_BLOCK,
+    attempt: str | None = None,
 ) -> None:
-    """Land the batch's records (``columns``, default the key) under ``keys_path``, partitioned by
-    topic, partition, offset block and batch; a retry of the batch replaces exactly its own
-    partition folders."""
+    """Append the batch's records (``columns``, default the key) under ``keys_path``, partitioned
+    by topic, partition, offset block and batch, tagged with ``attempt``.
+
+    Nothing is overwritten. A batch that is retried lands its records again under a new attempt;
+    as an exclusion list this is harmless (the copies name the same records), and tables that
+    must hold each record once read only committed attempts (:func:`committed_rows`)."""
     cols = columns or RECORD_KEY
     (
         records.select(*cols)
         .withColumn("block", F.floor(F.col("offset") / F.lit(block)).cast("bigint"))
         .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("topic", "partition", "block", "batch_id")
+        .withColumn("attempt", F.lit(attempt or "0"))
+        .write.mode("append")
+        .partitionBy("topic", "partition", "block", "batch_id", "attempt")
         .parquet(keys_path)
     )
+
+
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
+
+
+def commit_attempt(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    """Record that ``attempt`` is the landed copy of ``batch_id``."""
+    spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
+        f"{path}/_commits"
+    )
+
+
+def committed_ids(spark: SparkSession, path: str) -> set[int]:
+    try:
+        return {r.batch_id for r in spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits").collect()}
+    except AnalysisException:
+        return set()
+
+
+def committed_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
+    """Rows landed under ``path`` by committed attempts only (one small commit row per batch)."""
+    try:
+        landed = spark.read.parquet(path)
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits")
+    except AnalysisException:
+        return None
+    first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return landed.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").select(*columns)

@@ -8,6 +8,8 @@ micro-batch; the published result then covers the new input as well.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -22,7 +24,13 @@ from pyspark.sql.types import (
 from encore.functions.text import decode_utf8
 from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
-from encore.streaming.dedupe import first_deliveries, land_keys
+from encore.streaming.dedupe import (
+    commit_attempt,
+    committed_ids,
+    committed_rows,
+    first_deliveries,
+    land_keys,
+)
 from encore.streaming.runner import run_available
 from encore.streaming.upsert import current, merge_batch, upsert_sink
 
@@ -191,18 +199,22 @@ def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) ->
 
 
 def land_topic_records(records: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Land records verbatim, once each, into ``table`` partitioned by topic (and batch)."""
+    """Land records verbatim, once each, into ``table`` partitioned by topic (then partition,
+    offset block and batch). Each batch lands under a fresh attempt id and then commits it;
+    readers see committed attempts only, and a batch already committed is not landed again."""
     spark = records.sparkSession
-    columns = [c for c in records.columns]
+    columns = list(records.columns)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        land_keys(first_deliveries(batch, table, batch_id), table, batch_id, columns)
+        if batch_id in committed_ids(spark, table):
+            return
+        attempt = uuid.uuid4().hex
+        land_keys(first_deliveries(batch, table, batch_id), table, batch_id, columns, attempt=attempt)
+        commit_attempt(spark, table, batch_id, attempt)
 
     run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    try:
-        return spark.read.parquet(table).select(*columns)
-    except Exception:
-        return spark.createDataFrame([], records.schema)
+    landed = committed_rows(spark, table, columns)
+    return landed if landed is not None else spark.createDataFrame([], records.schema)
 
 
 def watermarked_window_counts(

@@ -2,9 +2,9 @@
 
 Layout under ``<table>``:
 
-* ``delta/batch_id=<n>``: one batch's per-key sums, written before the batch commits;
-* ``v=<n>``: a base snapshot holding every key merged up to batch ``n``;
-* ``_commits``: one row per merged batch (``batch_id``, ``snapshot``).
+* ``delta/batch_id=<n>/attempt=<id>``: one attempt at a batch's per-key values;
+* ``v=<n>-<id>``: a base snapshot holding every key merged up to batch ``n``;
+* ``_commits``: one row per merged batch (``batch_id``, ``snapshot``, ``attempt``).
 
 Merging a batch writes only that batch's aggregated rows (cost grows with the batch, not with the
 table) and then appends its commit. Every ``compact_every`` batches the deltas since the last
@@ -12,36 +12,42 @@ snapshot are folded into a new snapshot by one aggregation per key. Reading the
 the latest snapshot with the committed deltas after it (by default values add; running maxima,
 minima and HLL sketch unions fold the same way), so it always equals the upsert of all merged
 batches: present keys combine, new keys are inserted. A batch id that is already committed is
-skipped, so a retried batch changes nothing; a batch that failed before its commit is redone and
-rewrites its own delta folder.
+skipped, so a retried batch changes nothing; a batch that failed before its commit is redone under
+a new attempt id, and readers only see committed attempts. Nothing is ever overwritten or
+deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 COMMIT_SCHEMA = StructType(
-    [StructField("batch_id", LongType()), StructField("snapshot", BooleanType())]
+    [
+        StructField("batch_id", LongType()),
+        StructField("snapshot", BooleanType()),
+        StructField("attempt", StringType()),
+    ]
 )
 COMPACT_EVERY = 16
 
 
-def _commits(spark: SparkSession, table: str) -> list[tuple[int, bool]]:
-    """Committed ``(batch_id, snapshot)`` rows, one small row per merged batch."""
+def _commits(spark: SparkSession, table: str) -> list[tuple[int, bool, str]]:
+    """Committed ``(batch_id, snapshot, attempt)`` rows, one small row per merged batch."""
     try:
         rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits").collect()
     except AnalysisException:
         return []
-    return sorted((r.batch_id, bool(r.snapshot)) for r in rows)
+    return sorted((r.batch_id, bool(r.snapshot), r.attempt) for r in rows)
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    return [b for b, _ in _commits(spark, table)]
+    return [b for b, _, _ in _commits(spark, table)]
 
 
 def _as_schema(spark: SparkSession, schema: StructType | str) -> StructType:
@@ -51,26 +57,21 @@ def _as_schema(spark: SparkSession, schema: StructType | str) -> StructType:
 
 
 def _state(
-    spark: SparkSession, table: str, schema: StructType | str, upto: int | None
+    spark: SparkSession, table: str, schema: StructType | str
 ) -> tuple[DataFrame | None, DataFrame | None]:
-    """The latest snapshot at or before ``upto`` and the committed deltas after it."""
+    """The latest committed snapshot and the committed deltas after it."""
     schema = _as_schema(spark, schema)
-    commits = [(b, s) for b, s in _commits(spark, table) if upto is None or b <= upto]
+    commits = _commits(spark, table)
     if not commits:
         return None, None
-    snapshots = [b for b, s in commits if s]
-    base = spark.read.schema(schema).parquet(f"{table}/v={snapshots[-1]}") if snapshots else None
-    after = snapshots[-1] if snapshots else -1
-    last = commits[-1][0]
-    deltas = None
-    if last > after:
-        with_id = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-        deltas = (
-            spark.read.schema(with_id)
-            .parquet(f"{table}/delta")
-            .where((F.col("batch_id") > after) & (F.col("batch_id") <= last))
-            .drop("batch_id")
-        )
+    snapshots = [(b, a) for b, s, a in commits if s]
+    base = None
+    after = -1
+    if snapshots:
+        after, attempt = snapshots[-1]
+        base = spark.read.schema(schema).parquet(f"{table}/v={after}-{attempt}")
+    paths = [f"{table}/delta/batch_id={b}/attempt={a}" for b, _, a in commits if b > after]
+    deltas = spark.read.schema(schema).parquet(*paths) if paths else None
     return base, deltas
 
 
@@ -102,7 +103,7 @@ def current(
 ) -> DataFrame:
     """The table as merged so far: latest snapshot plus committed deltas, combined per key."""
     schema = _as_schema(spark, schema)
-    base, deltas = _state(spark, table, schema, None)
+    base, deltas = _state(spark, table, schema)
     if deltas is None:
         return base if base is not None else spark.createDataFrame([], schema)
     parts = [p for p in (base, deltas) if p is not None]
@@ -121,18 +122,23 @@ def merge_batch(
     """Upsert per-key values of one batch into the table; returns False for a retried batch."""
     spark = batch_totals.sparkSession
     commits = _commits(spark, table)
-    if batch_id in {b for b, _ in commits}:
+    if batch_id in {b for b, _, _ in commits}:
         return False
+    attempt = uuid.uuid4().hex
     columns = [*keys, *sums]
-    batch_totals.select(*columns).write.mode("overwrite").parquet(f"{table}/delta/batch_id={batch_id}")
-    since = [b for b, s in commits if b > max([b for b, s in commits if s], default=-1)]
+    delta = f"{table}/delta/batch_id={batch_id}/attempt={attempt}"
+    batch_totals.select(*columns).write.mode("errorifexists").parquet(delta)
+    last_snapshot = max([b for b, s, _ in commits if s], default=-1)
+    since = [b for b, _, _ in commits if b > last_snapshot]
     snapshot = len(since) + 1 >= compact_every
     if snapshot:
-        base, deltas = _state(spark, table, batch_totals.select(*columns).schema, None)
-        own = spark.read.parquet(f"{table}/delta/batch_id={batch_id}")
+        base, deltas = _state(spark, table, batch_totals.select(*columns).schema)
+        own = spark.read.parquet(delta)
         parts = [p for p in (base, deltas, own) if p is not None]
-        _fold(parts, keys, sums, combine).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
-    spark.createDataFrame([(batch_id, snapshot)], COMMIT_SCHEMA).write.mode("append").parquet(
+        _fold(parts, keys, sums, combine).write.mode("errorifexists").parquet(
+            f"{table}/v={batch_id}-{attempt}"
+        )
+    spark.createDataFrame([(batch_id, snapshot, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
         f"{table}/_commits"
     )
     return True

@@ -86,7 +86,9 @@ def test_upsert_batches_and_retry(spark, odd_dir, scratch):
         assert not merge_batch(totals(part), table, batch_id, keys, sums, compact_every=2)
     got = sorted(tuple(r) for r in current(spark, table, schema, keys, sums).collect())
     assert got == want
-    assert os.path.isdir(f"{table}/v=1") and os.path.isdir(f"{table}/v=3")
+    import glob
+
+    assert glob.glob(f"{table}/v=1-*") and glob.glob(f"{table}/v=3-*")
 
 
 def test_restart_with_a_late_row(spark, scratch):
@@ -129,3 +131,19 @@ def test_restart_with_a_late_row(spark, scratch):
     counts = J.line_window_counts(lines(), f"{scratch}/win", f"{scratch}/win_ck")
     got = {(int(r.window_end.timestamp()), r.word): r.n for r in counts.collect()}
     assert got[(5, "z")] == 1 and got[(35, "end")] == 1 and got[(5, "a")] == 2
+
+
+def test_landing_retried_batch_keeps_one_copy(spark, odd_dir, scratch):
+    from encore.streaming.dedupe import commit_attempt, committed_rows, first_deliveries, land_keys
+
+    records = spark.read.parquet(os.path.join(odd_dir, "topic_records.parquet"))
+    table = f"{scratch}/landed"
+    columns = records.columns
+    # Batch 0 is landed by an attempt that fails before its commit, then by one that commits.
+    land_keys(first_deliveries(records, table, 0), table, 0, columns, attempt="a-failed")
+    land_keys(first_deliveries(records, table, 0), table, 0, columns, attempt="b-ok")
+    commit_attempt(spark, table, 0, "b-ok")
+    # Batch 1 delivers everything again: all of it is already landed.
+    assert first_deliveries(records, table, 1).count() == 0
+    landed = committed_rows(spark, table, columns)
+    assert landed.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
