@@ -12,12 +12,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Re-plan at runtime: coalesce small shuffle partitions, split skewed join partitions (one
+    # listener or one category can hold a tenth of the rows), pick broadcast joins from real sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Windows are aligned to the Unix epoch in UTC.
     "spark.sql.session.timeZone": "UTC",
 }
 
+# Settings that must be in place before the session starts, sized for a large cluster.
+CLUSTER_CONF = {
+    # Start with many shuffle partitions and let AQE coalesce them to the advisory size.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Running counts and de-duplication keep large state: RocksDB keeps it off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs are tuned for (AQE, skew-join splitting, UTC)."""
