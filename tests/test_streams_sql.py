@@ -42,3 +42,14 @@ def test_stream_jobs_match_reference_sql(spark, odd_dir, name):
 def test_key_skew_matches_reference_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     assert_same_bag(plans.topic_key_skew(spark, tables), duck(tables), reference_sql("topic_key_skew"))
+
+
+@pytest.mark.parametrize("block", [1, 7, 100])
+def test_blocked_scans_match_single_pass(spark, odd_dir, block):
+    from encore.operators import messages as M
+    from encore.sources.tables import read_table
+
+    records = read_table(spark, odd_dir, "topic_records")
+    con = duck(odd_dir)
+    assert_same_bag(M.late_records(records, block=block), con, reference_sql("topic_late_records"))
+    assert_same_bag(M.offset_gaps(records, block=block), con, reference_sql("topic_offset_gaps"))
