@@ -53,3 +53,9 @@ def test_blocked_scans_match_single_pass(spark, odd_dir, block):
     con = duck(odd_dir)
     assert_same_bag(M.late_records(records, block=block), con, reference_sql("topic_late_records"))
     assert_same_bag(M.offset_gaps(records, block=block), con, reference_sql("topic_offset_gaps"))
+
+
+@pytest.mark.parametrize("name", ["user_artist_totals_upsert", "topic_raw_ingest"])
+def test_landed_tables_match_reference_sql(spark, odd_dir, name):
+    job = getattr(plans, name)
+    assert_same_bag(job(spark, odd_dir), duck(odd_dir), reference_sql(name))
