@@ -203,38 +203,62 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
     return ranks.select("artist_id", "rank")
 
 
-def components(plays: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
+    both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (
+        both.join(smallest, "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+        .distinct()
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    oriented = edges.select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
+    )
+    smallest = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    linked = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    selves = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    return linked.unionByName(selves).where(F.col("src") != F.col("dst")).distinct()
+
+
+def _node(kind: int, column: str):
+    return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+
+
+def components(plays: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(artist_id, component)``: the smallest artist id connected through shared listeners.
 
-    Min-label propagation on the bipartite listener-artist graph, alternating artist -> listener
-    and listener -> artist rounds until no artist label changes. Labels are checkpointed each
-    round; the artist label table is broadcast when a bounded count shows it small.
+    Large-star / small-star rounds (Kiveris et al., 2014) on the listener-artist graph: the number
+    of rounds grows with the logarithm of the component size, not with its diameter, and no round
+    builds more than one row per edge. Nodes are ``(kind, id)`` structs with artists (kind 0)
+    ordered before listeners (kind 1), so every component's smallest node is its smallest artist.
+    At convergence each node links straight to that node. Each round is checkpointed once.
     """
     spark = plays.sparkSession
     ensure_rdd_checkpoint_dir(spark)
-    edges = valid_plays(plays).select("user_id", "artist_id").distinct().checkpoint()
-    labels = edges.select("artist_id").distinct().withColumn("component", F.col("artist_id")).checkpoint()
+    pairs = valid_plays(plays).select("user_id", "artist_id").distinct().checkpoint()
+    edges = pairs.select(_node(1, "user_id").alias("src"), _node(0, "artist_id").alias("dst"))
     for _ in range(max_rounds):
-        artist_labels = broadcast_if_small(labels)
-        user_labels = (
-            edges.join(artist_labels, "artist_id")
-            .groupBy("user_id")
-            .agg(F.min("component").alias("ul"))
-        )
-        proposed = (
-            edges.join(user_labels, "user_id")
-            .groupBy("artist_id")
-            .agg(F.min("ul").alias("proposal"))
+        edges = _small_star(_large_star(edges)).checkpoint()
+        # Converged once the links form stars: every node has one link, and no link target links
+        # onward. Each star is then a whole component, centred on its smallest node.
+        several = (
+            edges.groupBy("src").agg(F.count(F.lit(1)).alias("links")).where(F.col("links") > 1).select("src")
         )
-        new = (
-            labels.join(proposed, "artist_id", "left")
-            .select("artist_id", F.least("component", F.coalesce("proposal", "component")).alias("component"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("component", "old"), "artist_id").where(
-            F.col("component") != F.col("old")
-        )
-        labels = new
-        if changed.isEmpty():
+        onward = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
+        if several.unionByName(onward).isEmpty():
             break
-    return labels
+    to_min = edges.where(F.col("src.kind") == 0).select(
+        F.col("src.id").alias("artist_id"), F.col("dst.id").alias("component")
+    )
+    artists = pairs.select("artist_id").distinct()
+    return artists.join(to_min, "artist_id", "left").select(
+        "artist_id", F.coalesce("component", "artist_id").alias("component")
+    )
