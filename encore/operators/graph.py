@@ -16,7 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import broadcast_if_small
 from encore.operators.records import valid_plays
 from encore.session import ensure_rdd_checkpoint_dir
 
