@@ -8,6 +8,8 @@ the stream where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
+def _write_report(spark: SparkSession, report: DataFrame, out: str) -> DataFrame:
+    """Write a top-k report to a new folder of its own under ``out`` (a resumed job writes a
+    fresh report next to the earlier ones) and return it."""
+    path = f"{out}/reports/{uuid.uuid4().hex}"
+    write_new_table(report, path)
+    return spark.read.parquet(path)
+
+
 # Socket lines ----------------------------------------------------------------------------------
 
 
@@ -74,8 +84,7 @@ def stream_hot_words(
     report = T.top_k(counts, 3, ["window_start"]).select(
         "window_start", "window_end", "place", "word", "n"
     )
-    write_new_table(report, f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return _write_report(spark, report, out)
 
 
 def stream_running_token_counts(
@@ -135,8 +144,7 @@ def spool_top_tokens(
     report = T.top_k(counts, 30, ["window_start"]).select(
         "window_start", "window_end", "place", "word", "n"
     )
-    write_new_table(report, f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return _write_report(spark, report, out)
 
 
 def spool_body_decode(spark: SparkSession, tables_dir: str | None) -> DataFrame:
@@ -212,8 +220,7 @@ def topic_hot_words(
     report = T.top_k(counts, 3, ["topic", "window_start"]).select(
         "topic", "window_start", "window_end", "place", "word", "n"
     )
-    write_new_table(report, f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return _write_report(spark, report, out)
 
 
 def topic_running_token_counts(

@@ -147,3 +147,12 @@ def test_landing_retried_batch_keeps_one_copy(spark, odd_dir, scratch):
     assert first_deliveries(records, table, 1).count() == 0
     landed = committed_rows(spark, table, columns)
     assert landed.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
+
+
+def test_hot_words_job_resumes_with_the_same_folders(spark, odd_dir, scratch):
+    from encore.plans import streams
+
+    out, ck = f"{scratch}/hot", f"{scratch}/hot_ck"
+    first = sorted(tuple(r) for r in streams.stream_hot_words(spark, odd_dir, out, ck).collect())
+    again = sorted(tuple(r) for r in streams.stream_hot_words(spark, odd_dir, out, ck).collect())
+    assert first == again and first
