@@ -26,11 +26,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str | None, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, tables_dir: str | None, name: str, database: str | None = None
+) -> DataFrame:
     """Read table ``name`` with its declared columns.
 
     With ``tables_dir`` the table is ``<tables_dir>/<name>.parquet``; without it the name is looked
-    up in the session catalog (a metastore table or a temporary view).
+    up in the session catalog (a metastore table or a temporary view) in ``database`` or, when
+    that is not given, in the current database (``spark.catalog.setCurrentDatabase``).
     """
-    df = spark.read.parquet(table_path(tables_dir, name)) if tables_dir else spark.table(name)
+    if tables_dir:
+        df = spark.read.parquet(table_path(tables_dir, name))
+    else:
+        df = spark.table(f"{database}.{name}" if database else name)
     return df.select(*TABLE_COLUMNS[name])

@@ -75,3 +75,11 @@ def test_core_plans_have_no_python_and_push_filters(spark, sf0001, job, marker):
     plan = buffer.getvalue()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert marker in plan
+
+
+def test_jobs_read_catalog_tables(spark, sf0001):
+    for name in ["artist_plays", "artist_names"]:
+        spark.read.parquet(table_path(sf0001, name)).createOrReplaceTempView(name)
+    from_catalog = sorted(tuple(r) for r in listening.artist_totals_by_id(spark, None).collect())
+    from_files = sorted(tuple(r) for r in listening.artist_totals_by_id(spark, sf0001).collect())
+    assert from_catalog == from_files
