@@ -231,19 +231,58 @@ def _node(kind: int, column: str):
     return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
 
+LONG_MAX = 2**63 - 1
+
+
+def _encoded_edges(pairs: DataFrame):
+    """Listener-artist edges with node ids every artist orders before every listener, and a
+    function mapping the final links back to ``(artist_id, component)``.
+
+    When the id ranges allow it, nodes are plain longs (artists ``id - min_artist``, listeners
+    after all artists); otherwise ``(kind, id)`` structs with artists as kind 0."""
+    lo_a, hi_a, lo_u, hi_u = pairs.agg(
+        F.min("artist_id"), F.max("artist_id"), F.min("user_id"), F.max("user_id")
+    ).first()
+    if lo_a is None:
+        edges = pairs.select(_node(1, "user_id").alias("src"), _node(0, "artist_id").alias("dst"))
+        return edges, lambda e: e.select(F.col("src.id").alias("artist_id"), F.col("dst.id").alias("component"))
+    first_user = (hi_a - lo_a) + 1
+    if first_user + (hi_u - lo_u) <= LONG_MAX:
+        edges = pairs.select(
+            (F.col("user_id") - F.lit(lo_u) + F.lit(first_user)).alias("src"),
+            (F.col("artist_id") - F.lit(lo_a)).alias("dst"),
+        )
+
+        def decode(links: DataFrame) -> DataFrame:
+            return links.where(F.col("src") < F.lit(first_user)).select(
+                (F.col("src") + F.lit(lo_a)).alias("artist_id"),
+                (F.col("dst") + F.lit(lo_a)).alias("component"),
+            )
+
+        return edges, decode
+    edges = pairs.select(_node(1, "user_id").alias("src"), _node(0, "artist_id").alias("dst"))
+
+    def decode_structs(links: DataFrame) -> DataFrame:
+        return links.where(F.col("src.kind") == 0).select(
+            F.col("src.id").alias("artist_id"), F.col("dst.id").alias("component")
+        )
+
+    return edges, decode_structs
+
+
 def components(plays: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(artist_id, component)``: the smallest artist id connected through shared listeners.
 
     Large-star / small-star rounds (Kiveris et al., 2014) on the listener-artist graph: the number
     of rounds grows with the logarithm of the component size, not with its diameter, and no round
-    builds more than one row per edge. Nodes are ``(kind, id)`` structs with artists (kind 0)
-    ordered before listeners (kind 1), so every component's smallest node is its smallest artist.
-    At convergence each node links straight to that node. Each round is checkpointed once.
+    builds more than one row per edge. Node ids order every artist before every listener, so each
+    component's smallest node is its smallest artist. At convergence each node links straight to
+    that node. Each round is checkpointed once.
     """
     spark = plays.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     pairs = valid_plays(plays).select("user_id", "artist_id").distinct().checkpoint()
-    edges = pairs.select(_node(1, "user_id").alias("src"), _node(0, "artist_id").alias("dst"))
+    edges, decode = _encoded_edges(pairs)
     for _ in range(max_rounds):
         edges = _small_star(_large_star(edges)).checkpoint()
         # Converged once the links form stars: every node has one link, and no link target links
@@ -254,9 +293,7 @@ def components(plays: DataFrame, max_rounds: int = 200) -> DataFrame:
         onward = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
         if several.unionByName(onward).isEmpty():
             break
-    to_min = edges.where(F.col("src.kind") == 0).select(
-        F.col("src.id").alias("artist_id"), F.col("dst.id").alias("component")
-    )
+    to_min = decode(edges)
     artists = pairs.select("artist_id").distinct()
     return artists.join(to_min, "artist_id", "left").select(
         "artist_id", F.coalesce("component", "artist_id").alias("component")

@@ -143,3 +143,17 @@ def test_window_counts_and_hot_words(spark):
     assert hot == {5: ["a", "b", "c"], 10: ["b", "a", "c"], 15: ["b", "d"], 20: ["a"], 25: ["a"]}
     total = sliding.agg(F.sum("n")).first()[0]
     assert total == 2 * toks.count()
+
+
+def test_components_with_ids_spanning_the_long_range(spark):
+    from encore.operators.graph import components
+
+    big, small = 2**62, -(2**62)
+    rows = [
+        (big, small, 1), (big, 5, 1),          # listener big links artists small and 5
+        (small, 7, 1), (3, 9, 1), (3, 7, 2),   # listener small links 7; listener 3 links 9 and 7
+        (4, 11, 1),                            # a separate community
+    ]
+    plays = spark.createDataFrame(rows, "user_id bigint, artist_id bigint, play_count int")
+    got = {r.artist_id: r.component for r in components(plays).collect()}
+    assert got == {small: small, 5: small, 7: 7, 9: 7, 11: 11}
