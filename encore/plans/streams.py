@@ -73,16 +73,18 @@ def stream_sliding_token_counts(
 
 
 def stream_hot_words(
-    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    lateness_seconds: int | None = None,
 ) -> DataFrame:
-    """Top 3 tokens per sliding window, ranked once the stream has delivered all its rows; the
-    report is written as its own folder."""
+    """Top 3 tokens per sliding window, each window ranked once: by default after the stream has
+    delivered all its rows (late rows included); with ``lateness_seconds``, as soon as the
+    event-time watermark passes the window's end. The report is written as its own folder."""
     out, checkpoint = _folders(spark, "stream_hot_words", out, checkpoint)
-    counts = J.line_window_counts(
-        _stream(spark, tables_dir, "socket_lines"), f"{out}/counts", checkpoint, sliding=True
-    )
-    report = T.top_k(counts, 3, ["window_start"]).select(
-        "window_start", "window_end", "place", "word", "n"
+    report = J.closed_window_top_k(
+        _stream(spark, tables_dir, "socket_lines"), out, checkpoint, 3, lateness_seconds
     )
     return _write_report(spark, report, out)
 

@@ -156,3 +156,40 @@ def test_hot_words_job_resumes_with_the_same_folders(spark, odd_dir, scratch):
     first = sorted(tuple(r) for r in streams.stream_hot_words(spark, odd_dir, out, ck).collect())
     again = sorted(tuple(r) for r in streams.stream_hot_words(spark, odd_dir, out, ck).collect())
     assert first == again and first
+
+
+def _hot_words_sql(odd_dir):
+    from encore.plans.sql import reference_sql
+    from tests.compare import duck
+
+    return duck(odd_dir), reference_sql("stream_hot_words")
+
+
+def test_watermark_closed_hot_words_on_time_ordered_input(spark, odd_dir, scratch):
+    from tests.compare import assert_same_bag
+
+    table = pq.read_table(os.path.join(odd_dir, "socket_lines.parquet")).sort_by("received_at")
+    src = f"{scratch}/src"
+    _write_parts(table, src, 4, 0, 4)
+    lines = table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1)
+    got = J.closed_window_top_k(lines, f"{scratch}/out", f"{scratch}/ck", 3, lateness_seconds=0)
+    con, sql = _hot_words_sql(odd_dir)
+    # In time order no row is late, so ranking each window when it closes gives the exact report.
+    assert_same_bag(got, con, sql)
+    reports = spark.read.parquet(f"{scratch}/out/reports/delta")
+    assert reports.select("batch_id").distinct().count() >= 2
+
+
+def test_watermark_closed_hot_words_report_each_window_once(spark, odd_dir, scratch):
+    table = pq.read_table(os.path.join(odd_dir, "socket_lines.parquet"))
+    src = f"{scratch}/src"
+    _write_parts(table, src, 4, 0, 4)
+    lines = table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1)
+    got = J.closed_window_top_k(lines, f"{scratch}/out", f"{scratch}/ck", 3, lateness_seconds=0).collect()
+    keys = [(r.window_start, r.place) for r in got]
+    assert len(keys) == len(set(keys))
+    con, sql = _hot_words_sql(odd_dir)
+    # A window ranked when it closed may hold fewer tokens than its final count; every window is
+    # still reported, once.
+    want = {brute.micros(r[0]) for r in con.execute(sql).fetchall()}
+    assert {brute.micros(r.window_start) for r in got} == want
