@@ -259,10 +259,27 @@ def topic_window_counts(
 
 
 def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running token counts over all topics in the state store; duplicate deliveries are dropped
-    by record identity in state before they reach the counts."""
-    words = _topic_tokens(records.dropDuplicates(RECORD_KEY)).select("word")
-    return running_token_counts(words, out, checkpoint)
+    """Running token counts over all topics; each record counts once however often delivered.
+
+    Duplicate deliveries are removed by the anti-join against landed keys (only the offset blocks
+    a batch touches are read), not by streaming state, so no per-record state builds up. Each
+    batch adds its per-token counts to a keyed table; the running count is that table's sum."""
+    spark = records.sparkSession
+    keys = f"{out}/keys"
+    counts = f"{out}/counts"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, keys, batch_id).persist()
+        try:
+            partial = _topic_tokens(fresh).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+            # Keys land before the counts commit, so a retried batch finds neither twice.
+            land_keys(fresh, keys, batch_id)
+            merge_batch(partial, counts, batch_id, ["word"], ["n"])
+        finally:
+            fresh.unpersist()
+
+    run_available(records.writeStream.foreachBatch(sink), checkpoint)
+    return current(spark, counts, RUNNING_SCHEMA, ["word"], ["n"])
 
 
 def land_topic_records(records: DataFrame, table: str, checkpoint: str) -> DataFrame:

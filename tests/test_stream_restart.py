@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from encore.sources.streams import table_stream
 from encore.sources.tables import TABLE_COLUMNS
 from encore.streaming import jobs as J
-from encore.streaming.upsert import current, merge_batch
+from encore.streaming.upsert import committed_batches, current, merge_batch
 from tests import brute
 
 
@@ -66,6 +66,25 @@ def test_topic_counts_survive_restart_and_redelivery(spark, odd_dir, scratch):
     assert {(r.topic, brute.micros(r.window_start), r.word): r.n for r in got.collect()} == dict(want)
 
 
+def test_topic_running_counts_survive_restart_and_redelivery(spark, odd_dir, scratch):
+    table = pq.read_table(os.path.join(odd_dir, "topic_records.parquet"))
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _write_parts(table, src, 4, 0, 2)
+    J.topic_running_token_counts(table_stream(spark, src, TABLE_COLUMNS["topic_records"], 1), out, ck)
+    _write_parts(table, src, 4, 2, 4)
+    # The second part delivered again under another file name: every record in it is a copy.
+    size = table.num_rows // 4
+    pq.write_table(table.slice(size, size), os.path.join(src, "part-again.parquet"))
+    got = J.topic_running_token_counts(table_stream(spark, src, TABLE_COLUMNS["topic_records"], 1), out, ck)
+    want = Counter()
+    for r in brute.distinct_records(table.to_pylist()):
+        if r["value"] is not None:
+            want.update(brute.jvm_split(brute.decode(r["value"])))
+    assert {r.word: r.n for r in got.collect()} == dict(want)
+    # Five files, five batches merged; the batch of copies adds nothing.
+    assert committed_batches(spark, f"{out}/counts") == [0, 1, 2, 3, 4]
+
+
 def test_upsert_batches_and_retry(spark, odd_dir, scratch):
     plays = spark.read.parquet(os.path.join(odd_dir, "artist_plays.parquet"))
     table = f"{scratch}/totals"
