@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
     python -m encore <job> <tables_dir> [--out FOLDER] [--show N] [--checkpoint-dir FOLDER]
+                     [--lateness-seconds N]
 
 ``<job>`` is the name of a function in ``encore.plans.listening``, ``catalogue``, ``streams`` or
 ``insights`` (``python -m encore --list`` prints them). The result is written as Parquet to
 ``--out`` (a folder that must not exist yet) and/or its first rows are printed with ``--show``.
+``--lateness-seconds`` goes to jobs that rank windows as the watermark closes them.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=0)
     parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--lateness-seconds", type=int)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
@@ -53,7 +56,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
     spark = configure(builder.getOrCreate())
-    result = available[args.job](spark, args.tables_dir)
+    job = available[args.job]
+    options = {}
+    if args.lateness_seconds is not None:
+        if "lateness_seconds" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no --lateness-seconds")
+        options["lateness_seconds"] = args.lateness_seconds
+    result = job(spark, args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

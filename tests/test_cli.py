@@ -14,3 +14,11 @@ def test_runs_a_job_into_a_new_folder(spark, sf0001, scratch):
     out = os.path.join(scratch, "ranking")
     assert main(["artist_totals_by_id", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_passes_the_lateness_bound_to_a_window_ranking_job(spark, odd_dir, scratch):
+    out = os.path.join(scratch, "hot")
+    assert main(["stream_hot_words", odd_dir, "--out", out, "--lateness-seconds", "0"]) == 0
+    rows = spark.read.parquet(out).collect()
+    keys = [(r.window_start, r.place) for r in rows]
+    assert keys and len(keys) == len(set(keys))
