@@ -202,14 +202,24 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
     return ranks.select("artist_id", "rank")
 
 
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """``(at, m)``: the smallest of each node ``u`` and its neighbours ``v``.
+
+    The key is taken through an array, so Spark does not see that this side is already partitioned by
+    node. It then shuffles both sides of the join that follows, and adaptive execution can split the
+    links of a hub over several tasks.
+    """
+    smallest = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return smallest.select(F.element_at(F.array("u"), 1).alias("at"), "m")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
     both = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))
     )
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return (
-        both.join(smallest, "u")
+        both.join(_smallest_neighbours(both), F.col("u") == F.col("at"))
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("src"), F.col("m").alias("dst"))
         .distinct()
@@ -221,12 +231,35 @@ def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(
         F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")
     )
-    smallest = oriented.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    linked = oriented.join(smallest, "u").select(F.col("v").alias("src"), F.col("m").alias("dst"))
-    selves = smallest.select(F.col("u").alias("src"), F.col("m").alias("dst"))
+    smallest = _smallest_neighbours(oriented)
+    linked = oriented.join(smallest, F.col("u") == F.col("at")).select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    selves = smallest.select(F.col("at").alias("src"), F.col("m").alias("dst"))
     return linked.unionByName(selves).where(F.col("src") != F.col("dst")).distinct()
 
 
+def connected(edges: DataFrame) -> DataFrame:
+    """Links ``(src, dst)`` from every node of an undirected graph to the smallest node it can reach.
+
+    Large-star / small-star rounds (Kiveris et al., 2014) until every component is a star: the number
+    of rounds grows with the logarithm of the component size, not with its diameter, and no round
+    builds more than one row per edge. ``edges`` has columns src and dst of one orderable type without
+    nulls. The smallest node of a component has no row, nor has a node without neighbours. Each round
+    is checkpointed once.
+    """
+    ensure_rdd_checkpoint_dir(edges.sparkSession)
+    edges = edges.where(F.col("src") != F.col("dst")).distinct()
+    while True:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        # Converged once the links form stars: every node has one link, and no link target links
+        # onward. Each star is then a whole component, centred on its smallest node.
+        several = (
+            edges.groupBy("src").agg(F.count(F.lit(1)).alias("links")).where(F.col("links") > 1).select("src")
+        )
+        onward = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
+        if several.unionByName(onward).isEmpty():
+            return edges
+
+
 def _node(kind: int, column: str):
     return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
@@ -270,30 +303,17 @@ def _encoded_edges(pairs: DataFrame):
     return edges, decode_structs
 
 
-def components(plays: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(plays: DataFrame) -> DataFrame:
     """``(artist_id, component)``: the smallest artist id connected through shared listeners.
 
-    Large-star / small-star rounds (Kiveris et al., 2014) on the listener-artist graph: the number
-    of rounds grows with the logarithm of the component size, not with its diameter, and no round
-    builds more than one row per edge. Node ids order every artist before every listener, so each
-    component's smallest node is its smallest artist. At convergence each node links straight to
-    that node. Each round is checkpointed once.
+    Node ids order every artist before every listener, so each component's smallest node is its
+    smallest artist.
     """
     spark = plays.sparkSession
     ensure_rdd_checkpoint_dir(spark)
     pairs = valid_plays(plays).select("user_id", "artist_id").distinct().checkpoint()
     edges, decode = _encoded_edges(pairs)
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        # Converged once the links form stars: every node has one link, and no link target links
-        # onward. Each star is then a whole component, centred on its smallest node.
-        several = (
-            edges.groupBy("src").agg(F.count(F.lit(1)).alias("links")).where(F.col("links") > 1).select("src")
-        )
-        onward = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src")
-        if several.unionByName(onward).isEmpty():
-            break
-    to_min = decode(edges)
+    to_min = decode(connected(edges))
     artists = pairs.select("artist_id").distinct()
     return artists.join(to_min, "artist_id", "left").select(
         "artist_id", F.coalesce("component", "artist_id").alias("component")
