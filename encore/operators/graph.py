@@ -244,10 +244,10 @@ def connected(edges: DataFrame) -> DataFrame:
     of rounds grows with the logarithm of the component size, not with its diameter, and no round
     builds more than one row per edge. ``edges`` has columns src and dst of one orderable type without
     nulls. The smallest node of a component has no row, nor has a node without neighbours. Each round
-    is checkpointed once.
+    is checkpointed once, and so are the edges, which a round reads several times.
     """
     ensure_rdd_checkpoint_dir(edges.sparkSession)
-    edges = edges.where(F.col("src") != F.col("dst")).distinct()
+    edges = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     while True:
         edges = _small_star(_large_star(edges)).checkpoint()
         # Converged once the links form stars: every node has one link, and no link target links
