@@ -119,25 +119,25 @@ def _key_of(texts: pa.Array) -> pa.Array:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the covered words; what is left is joined by single blanks."""
-    for batch in batches:
-        texts, counts, removed = [], [], []
-        spans = batch.column("spans").to_pylist()
-        for value, covered in zip(batch.column("text").to_pylist(), spans, strict=True):
-            words = (value or "").encode().split()
-            kept = words
-            if covered:
-                keep = np.ones(len(words), dtype=bool)
-                for span in covered:
-                    keep[span["first"] : span["first"] + span["windows"] + WINDOW - 1] = False
-                kept = list(compress(words, keep))
-            texts.append(b" ".join(kept).decode())
-            counts.append(len(words))
-            removed.append(len(words) - len(kept))
-        rest = [c for c in batch.schema.names if c not in ("text", "spans")]
-        yield pa.record_batch(
-            [*(batch.column(c) for c in rest), pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())],
-            names=[*rest, "text", "n_words", "n_removed"],
-        )
+    for whole in batches:
+        rest = [c for c in whole.schema.names if c not in ("text", "spans")]
+        for batch in slices(whole):
+            texts, counts, removed = [], [], []
+            for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+                words = value.as_py().encode().split()
+                kept = words
+                if spans.is_valid:
+                    keep = np.ones(len(words), dtype=bool)
+                    for span in spans.as_py():
+                        keep[span["first"] : span["first"] + span["windows"] + WINDOW - 1] = False
+                    kept = list(compress(words, keep))
+                texts.append(b" ".join(kept).decode())
+                counts.append(len(words))
+                removed.append(len(words) - len(kept))
+            added = [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+            yield pa.record_batch(
+                [*(batch.column(c) for c in rest), *added], names=[*rest, "text", "n_words", "n_removed"]
+            )
 
 
 def repeated_spans(keyed: DataFrame) -> DataFrame:
@@ -200,13 +200,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A word goes if a window of 35 words that covers it also starts anywhere else, in the same text or in
     another row. ``text`` becomes the words that are left, joined by single blanks; empty for null.
     Repeated rows repeat each other, so both lose all their windows. Texts of fewer than 35 words stay
-    whole. Columns of ``docs`` named n_words, n_removed, text_key or spans are dropped.
+    whole. Columns of ``docs`` named n_words, n_removed, text_key, spans_of or spans are dropped.
     """
-    rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "text_key", "spans")]
+    rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "text_key", "spans_of", "spans")]
     docs = docs.select(*[F.col(f"`{c}`") for c in rest], F.coalesce("text", F.lit("")).alias("text"))
     keyed = docs.withColumn("text_key", F.arrow_udf(_key_of, "bigint")("text"))
     spans = repeated_spans(keyed.select("text", "text_key"))
-    joined = keyed.join(spans.withColumnRenamed("text_key", "k"), F.col("text_key") == F.col("k"), "left")
+    joined = keyed.join(spans.withColumnRenamed("text_key", "spans_of"), F.col("text_key") == F.col("spans_of"), "left")
     out = T.StructType(
         [*docs.select(*[F.col(f"`{c}`") for c in rest]).schema.fields]
         + T.StructType.fromDDL("text string, n_words bigint, n_removed bigint").fields
