@@ -14,33 +14,46 @@ from encore.llm.store import landed
 from encore.sources.tables import table_path
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with the columns that a stage does not use put away, so that their names clash with none."""
+    return docs.select(*used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("rest"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return packed.select(*[F.col(c) if c in used else F.col("rest").getField(c).alias(c) for c in docs.columns])
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labels beside the documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    judged = quality_classifier.with_pattern(docs)
+    used = "doc_id", "text", "source", "lang"
+    judged = quality_classifier.with_pattern(_packed(docs, *used))
     patterns = landed(judged.select("doc_id", "source", "lang", "pattern"), "patterns")
     evidence = quality_classifier.fit(patterns, labels)
-    return quality_classifier.classify(judged, evidence, counted=patterns).where("kept").select(*docs.columns)
+    return _unpacked(quality_classifier.classify(judged, evidence, counted=patterns).where("kept"), docs, *used)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group with the same text, white space aside."""
-    return exact_dedup.owners(docs).select(*docs.columns)
+    used = "doc_id", "text"
+    return _unpacked(exact_dedup.owners(_packed(docs, *used)), docs, *used)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates; of rows that repeat id and text one."""
+    used = "doc_id", "text"
     kept = near_dedup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("keep_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    left = _packed(docs, *used).join(kept, F.col("doc_id").eqNullSafe(F.col("keep_id")), "left_semi")
+    return _unpacked(left.dropDuplicates(["doc_id", "text"]), docs, *used)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as a mix by source weights takes them."""
-    sized = docs.withColumns(
-        {"size": mixing.word_count("text"), "order": F.xxhash64("doc_id", "text")}
-    )
+    used = "doc_id", "text", "source"
+    sized = _packed(docs, *used).withColumns({"size": mixing.word_count("text"), "order": F.xxhash64("doc_id", "text")})
     taken = mixing.sample(landed(sized, "sizes")).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))).select(*docs.columns)
+    return _unpacked(taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))), docs, *used)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

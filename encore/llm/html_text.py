@@ -168,8 +168,11 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space within a block becomes one blank.
     """
+    html = html or ""
+    if html.rfind("<!--") > html.rfind("-->"):  # a comment that is never closed runs to the end
+        html = html[: html.rfind("<!--")]
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(html)
     parser.close()
     blocks = []
     for block in parser.blocks:

@@ -62,7 +62,7 @@ def fit(patterns: DataFrame, labels: DataFrame) -> Evidence:
         .groupBy("doc_id")
         .agg((F.avg("quality") >= 0.5).alias("good"))
     )
-    counts = patterns.join(judged, "doc_id").groupBy("pattern", "good").count()
+    counts = patterns.select("doc_id", "pattern").join(judged, "doc_id").groupBy("pattern", "good").count()
     seen = {(row["pattern"], row["good"]): row["count"] for row in counts.collect()}  # 2 * PATTERNS at most
 
     def shares(good: bool) -> list[float]:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Encoded stretches of text that a process remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 @dataclass(frozen=True)
