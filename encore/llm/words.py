@@ -18,7 +18,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
 _WINDOW_BASE = np.uint64(0xC2B2AE3D27D4EB4D)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
