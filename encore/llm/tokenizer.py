@@ -12,7 +12,7 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -60,6 +60,20 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     )
 
 
+def _stretches(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts text where no piece reaches across, so that words are encoded, and remembered, one by one.
+
+    That is before blanks, around line feeds if no longer piece has one, and before full stops and commas
+    after any character that no piece has there.
+    """
+    longer = [piece for piece in pieces if len(piece) > 1]
+    feed = "" if any("\n" in piece for piece in longer) else "\n"
+    before = {a for piece in longer for a, b in zip(piece, piece[1:], strict=False) if b in ".," and a not in f".,{SPACE}"}
+    word = f"[^ {feed}.,]*"
+    joined = f"(?:(?<=[{re.escape(''.join(sorted(before)))}])[.,]+{word})*" if before else ""
+    return re.compile(f" *(?=[^ {feed}])[.,]*{word}{joined}| +" + ("|\\n" if feed else ""))
+
+
 class PrefixTable:
     """Encoder and decoder for one vocabulary."""
 
@@ -78,14 +92,13 @@ class PrefixTable:
             if piece.strip(SPACE) or len(piece) == 1:
                 self._automaton.add_word(piece, (len(piece), i))
         self._automaton.make_automaton()
-        # A line feed inside a piece would forbid to cut there; most vocabularies have none.
-        cut = "" if any("\n" in piece and len(piece) > 1 for piece in self._ids) else "\\n"
-        self._stretches = re.compile(f"{SPACE}*[^{SPACE}{cut}]+|{SPACE}+" + (f"|{cut}" if cut else ""))
+        self._stretches = _stretches(self._ids)
         self._follows: dict[int, bool] = {}
         self._lengths = [len(piece) for piece in vocabulary.pieces]
         self._packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.pieces))]
         self._made_of: dict[int, tuple[int, int] | bool | None] = {}
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # what was remembered before, so that frequent words stay
         self._out = [
             b"" if kind == "c" else bytes([int(piece[3:5], 16)]) if kind == "b" else piece.replace(SPACE, " ").encode()
             for piece, kind in zip(vocabulary.pieces, vocabulary.kinds, strict=True)
@@ -179,7 +192,7 @@ class PrefixTable:
 
     def _stretch(self, stretch: str) -> bytes:
         """Packed ids of a run of blanks with the word after it."""
-        word = stretch.lstrip(SPACE)
+        word = stretch.lstrip(" ")
         blanks = len(stretch) - len(word)
         tokens = self._word(SPACE + word if blanks else word) if word else []
         if blanks > 1 or not word:
@@ -193,18 +206,22 @@ class PrefixTable:
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end, each as four bytes, the lowest first."""
+        if len(self._known) > REMEMBERED:
+            self._known, self._older = {}, self._known
         known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        out = [self._packed[self._frame[0]]]
-        if text:
-            for stretch in self._stretches.findall(SPACE + text.replace(" ", SPACE)):
-                ids = known.get(stretch)
+        begin, end = (self._packed[i] for i in self._frame)
+        if not text:
+            return begin + end
+        stretches = self._stretches.findall(" " + text.replace(SPACE, " "))
+        out = list(map(known.get, stretches))
+        if None in out:
+            for i, ids in enumerate(out):
                 if ids is None:
-                    ids = known[stretch] = self._stretch(stretch)
-                out.append(ids)
-        out.append(self._packed[self._frame[1]])
-        return b"".join(out)
+                    stretch = stretches[i]
+                    out[i] = known[stretch] = (
+                        known.get(stretch) or self._older.get(stretch) or self._stretch(stretch)
+                    )
+        return begin + b"".join(out) + end
 
     def decode(self, ids: bytes) -> str:
         """Text of packed ids, without the blank that encoding puts first."""
