@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.fields import field, split_fields
-from encore.operators.joins import broadcast_if_small
 
 GOODS_FIELDS = [
     "goods_id",
@@ -78,7 +77,7 @@ def category_members(goods: DataFrame, categories: DataFrame) -> DataFrame:
     """``(category_id, goods_ids)``: per category with pairs, the goods ids of every pair, sorted by
     code point with duplicates kept (a goods record pairs once per category record of its key)."""
     keyed = goods_records(goods).select(F.col("grade_two_id").alias("category_id"), "goods_id")
-    m = broadcast_if_small(category_multiplicity(categories))
+    m = category_multiplicity(categories)
     grouped = keyed.join(m, "category_id", "inner").groupBy("category_id", "m").agg(
         F.collect_list("goods_id").alias("ids")
     )
@@ -167,17 +166,19 @@ def price_summary(goods: DataFrame, categories: DataFrame) -> DataFrame:
     priced = goods_records(goods).select(
         F.col("grade_two_id").alias("category_id"),
         F.when(well_formed_price("price"), F.col("price").try_cast("decimal(18,2)")).alias("p"),
+        # The mean also takes prices too long for the reported decimals.
+        F.when(well_formed_price("price"), F.col("price").cast("double")).alias("value"),
         well_formed_price("price").alias("ok"),
     )
     return (
-        priced.join(broadcast_if_small(ids), "category_id", "left_semi")
+        priced.join(ids, "category_id", "left_semi")
         .groupBy("category_id")
         .agg(
             F.count(F.lit(1)).alias("goods_rows"),
             F.count(F.when(F.col("ok"), F.lit(1))).alias("priced_rows"),
             F.min("p").alias("min_price"),
             F.max("p").alias("max_price"),
-            F.avg(F.col("p").cast("double")).alias("avg_price"),
+            F.avg("value").alias("avg_price"),
         )
     )
 

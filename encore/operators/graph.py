@@ -10,6 +10,7 @@ aggregation. The shuffle is bounded by partitions x pairs, not by listeners.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,6 @@ from encore.session import ensure_rdd_checkpoint_dir
 POPULAR_ARTISTS = 500
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-12
-MAX_RANK_ROUNDS = 500
 
 
 def listener_pairs(plays: DataFrame) -> DataFrame:
@@ -187,7 +187,7 @@ def colisten_rank(plays: DataFrame, k: int = POPULAR_ARTISTS, damping: float = D
 
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     previous = ranks
-    for round_no in range(1, MAX_RANK_ROUNDS + 1):
+    for round_no in count(1):
         ranks = step(ranks).checkpoint()
         if round_no % 5:
             continue

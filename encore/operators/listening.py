@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import broadcast_if_small
 from encore.operators.records import valid_artists, valid_plays
 
 
@@ -32,7 +31,7 @@ def known_artist_ids(artists: DataFrame) -> DataFrame:
 
 def enriched_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Each valid play once per valid directory row of its artist, with that row's name."""
-    names = broadcast_if_small(valid_artists(artists))
+    names = valid_artists(artists)
     return valid_plays(plays).join(names, "artist_id", "inner").select(
         "user_id", "artist_id", "play_count", "artist_name"
     )
@@ -40,7 +39,7 @@ def enriched_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
 
 def user_totals(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """``(user_id, total_plays)`` over the enriched plays: each play weighs its artist's ``m``."""
-    m = broadcast_if_small(artist_multiplicity(artists))
+    m = artist_multiplicity(artists)
     return (
         valid_plays(plays)
         .join(m, "artist_id", "inner")
@@ -127,16 +126,13 @@ def duplicate_artist_ids(artists: DataFrame) -> DataFrame:
 
 def orphan_plays(plays: DataFrame, artists: DataFrame) -> DataFrame:
     """Per artist id of a valid play without any valid directory row: rows, listeners, plays."""
-    return (
-        valid_plays(plays)
-        .join(broadcast_if_small(known_artist_ids(artists)), "artist_id", "left_anti")
-        .groupBy("artist_id")
-        .agg(
-            F.count(F.lit(1)).alias("play_rows"),
-            F.countDistinct("user_id").alias("listeners"),
-            F.sum(F.col("play_count").cast("bigint")).alias("total_plays"),
-        )
+    # Summed up before the join, so the plays of a popular artist never meet in one task.
+    totals = valid_plays(plays).groupBy("artist_id").agg(
+        F.count(F.lit(1)).alias("play_rows"),
+        F.countDistinct("user_id").alias("listeners"),
+        F.sum(F.col("play_count").cast("bigint")).alias("total_plays"),
     )
+    return totals.join(known_artist_ids(artists), "artist_id", "left_anti")
 
 
 def artist_reach(plays: DataFrame) -> DataFrame:
@@ -164,7 +160,7 @@ def user_top_artists(plays: DataFrame, artists: DataFrame, k: int = 10) -> DataF
         .groupBy("user_id", "artist_id")
         .agg(F.sum(F.col("play_count").cast("bigint")).alias("total_plays"))
     )
-    known = per_pair.join(broadcast_if_small(known_artist_ids(artists)), "artist_id", "left_semi")
+    known = per_pair.join(known_artist_ids(artists), "artist_id", "left_semi")
     order = Window.partitionBy("user_id").orderBy(F.desc("total_plays"), F.asc("artist_id"))
     return (
         known.withColumn("place", F.row_number().over(order))

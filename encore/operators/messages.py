@@ -165,10 +165,7 @@ def key_skew(records: DataFrame) -> DataFrame:
     """Per topic and producer key (null keys as one group): distinct records and their share of
     the topic's records, to spot hot keys that concentrate a topic partition."""
     per_key = distinct_records(records).groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    topic_total = Window.partitionBy("topic")
-    return per_key.select(
-        "topic",
-        "key",
-        "records",
-        (F.col("records") / F.sum("records").over(topic_total)).alias("share"),
+    totals = per_key.groupBy(F.col("topic").alias("of")).agg(F.sum("records").alias("total"))
+    return per_key.join(totals, F.col("topic").eqNullSafe(F.col("of"))).select(
+        "topic", "key", "records", (F.col("records") / F.col("total")).alias("share")
     )

@@ -4,22 +4,20 @@
   the best-scoring artists they have not played. Listeners are asked for ``k`` plus as many
   candidates as they have played artists (grouped into power-of-four buckets), so removing played
   artists always leaves ``k`` when the catalogue allows it: no listener is cut short.
-* taste clusters: k-means on each listener's normalised play profile over the most-listened
-  artists (a fixed number of dimensions, built with a pivot on known column values).
+* taste clusters: k-means on each listener's normalised play profile over all artists, hashed to a
+  fixed number of dimensions.
 """
 
 from __future__ import annotations
 
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer, VectorAssembler
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.graph import listener_pairs, popular_artists
 from encore.operators.listening import known_artist_ids
-from encore.operators.joins import broadcast_if_small
 from encore.operators.records import valid_plays
 from encore.session import ensure_rdd_checkpoint_dir
 from encore.sinks import number_sorted_rows
@@ -45,7 +43,7 @@ def play_matrix(plays: DataFrame, artists: DataFrame) -> DataFrame:
         .groupBy("user_id", "artist_id")
         .agg(F.sum(F.col("play_count").cast("bigint")).alias("plays"))
     )
-    return per_pair.join(broadcast_if_small(known_artist_ids(artists)), "artist_id", "left_semi")
+    return per_pair.join(known_artist_ids(artists), "artist_id", "left_semi")
 
 
 def recommend(
@@ -118,46 +116,32 @@ def recommend(
     )
 
 
-def taste_clusters(plays: DataFrame, clusters: int = 8, dims: int = 200, seed: int = 42) -> DataFrame:
-    """``(user_id, cluster, distance)``: k-means cluster of each listener's normalised
-    log-play profile over the ``dims`` most-listened artists, and the distance to its centre."""
-    spark = plays.sparkSession
-    ensure_rdd_checkpoint_dir(spark)
-    pairs = listener_pairs(plays)
-    top = popular_artists(pairs, dims).select("artist_id", "idx")
-    totals = (
+def taste_clusters(plays: DataFrame, clusters: int = 8, slots: int = 4096, seed: int = 42) -> DataFrame:
+    """``(user_id, cluster, distance)``: k-means cluster of each listener's normalised log-play profile
+    over all artists, and the distance to its centre.
+
+    Artists are hashed to ``slots`` dimensions, so profiles are sparse vectors of bounded size whatever
+    the number of artists, and listeners of rare artists have one too."""
+    ensure_rdd_checkpoint_dir(plays.sparkSession)
+    weights = (
         valid_plays(plays)
         .where(F.col("play_count") > 0)
         .groupBy("user_id", "artist_id")
         .agg(F.log1p(F.sum(F.col("play_count").cast("bigint"))).alias("weight"))
+        .groupBy("user_id", F.pmod(F.xxhash64("artist_id"), F.lit(slots)).cast("int").alias("slot"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    users = totals.select("user_id").distinct()
-    profile = (
-        totals.join(F.broadcast(top), "artist_id")
-        .groupBy("user_id")
-        .pivot("idx", list(range(dims)))
-        .agg(F.first("weight"))
+    profiles = weights.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
+    vector = F.udf(lambda held: Vectors.sparse(slots, [s.slot for s in held], [s.weight for s in held]), VectorUDT())
+    vectors = (
+        Normalizer(inputCol="raw", outputCol="features")
+        .transform(profiles.select("user_id", vector("slots").alias("raw")))
+        .select("user_id", "features")
+        .checkpoint()
     )
-    columns = [str(i) for i in range(dims)]
-    for c in columns:
-        if c not in profile.columns:
-            profile = profile.withColumn(c, F.lit(None).cast("double"))
-    full = users.join(profile, "user_id", "left").fillna(0.0, subset=columns)
-    vectors = Normalizer(inputCol="raw", outputCol="features").transform(
-        VectorAssembler(inputCols=columns, outputCol="raw").transform(full)
-    ).select("user_id", "features").checkpoint()
     model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
-    centres = model.clusterCenters()
-    assigned = model.transform(vectors)
-    centre_cols = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
-    from pyspark.ml.functions import vector_to_array
-
-    diff = F.transform(
-        F.arrays_zip(vector_to_array("features").alias("x"), F.element_at(centre_cols, F.col("cluster") + 1).alias("c")),
-        lambda z: (z["x"] - z["c"]) * (z["x"] - z["c"]),
-    )
-    return assigned.select(
-        "user_id",
-        F.col("cluster").cast("int").alias("cluster"),
-        F.sqrt(F.aggregate(diff, F.lit(0.0), lambda acc, v: acc + v)).alias("distance"),
+    centres = [Vectors.dense(c) for c in model.clusterCenters()]
+    distance = F.udf(lambda v, cluster: float(v.squared_distance(centres[cluster])) ** 0.5, "double")
+    return model.transform(vectors).select(
+        "user_id", F.col("cluster").cast("int").alias("cluster"), distance("features", "cluster").alias("distance")
     )

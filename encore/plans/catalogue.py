@@ -109,7 +109,7 @@ def category_members_text_lines(
     members = C.category_members(_goods(spark, tables_dir), _categories(spark, tables_dir))
     path = out or fresh_folder(spark, "category_members_text_lines")
     write_new_text(C.members_text(members), path)
-    return spark.read.text(path)
+    return read_lines(spark, path)
 
 
 def goods_orphan_categories(spark: SparkSession, tables_dir: str | None) -> DataFrame:

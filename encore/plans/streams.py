@@ -182,7 +182,7 @@ def spool_file_manifest(spark: SparkSession, tables_dir: str | None) -> DataFram
 
 def _topics(spark: SparkSession, tables_dir: str) -> list[str]:
     """Topic names present in the feed (a handful; read from the topic column only)."""
-    rows = read_table(spark, tables_dir, "topic_records").select("topic").distinct().collect()
+    rows = read_table(spark, tables_dir, "topic_records").select("topic").where("topic is not null").distinct().collect()
     return sorted(r.topic for r in rows)
 
 
@@ -197,14 +197,18 @@ def topic_batch_token_counts(
 def topic_fanin_token_counts(
     spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Token counts per 5-second window over all topics, one reader per topic unioned."""
+    """Token counts per 5-second window over all topics.
+
+    Each topic has its own reader, query and checkpoint, so a topic that appears later joins in when the
+    job is called again, and the others resume where they were."""
     out, checkpoint = _folders(spark, "topic_fanin_token_counts", out, checkpoint)
-    readers = [
-        _stream(spark, tables_dir, "topic_records").where(F.col("topic") == F.lit(t))
-        for t in _topics(spark, tables_dir)
+    records = _stream(spark, tables_dir, "topic_records")
+    readers = {t.encode().hex(): records.where(F.col("topic") == F.lit(t)) for t in _topics(spark, tables_dir)}
+    counts = [
+        J.topic_window_counts(reader, f"{out}/{name}", f"{checkpoint}/{name}")
+        for name, reader in (readers or {"none": records}).items()
     ]
-    counts = J.topic_window_counts(union_streams(readers), out, checkpoint)
-    return merged_over_topics(counts)
+    return merged_over_topics(union_streams(counts))
 
 
 def merged_over_topics(counts: DataFrame) -> DataFrame:

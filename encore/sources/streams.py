@@ -79,7 +79,7 @@ def spool_directory_stream(
     The body keeps the line's bytes; the file path comes from the file metadata, the spool time is
     the file's modification time.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(directory).select(

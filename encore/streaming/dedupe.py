@@ -19,11 +19,31 @@ from pyspark.sql import functions as F
 from encore.operators.messages import OFFSET_BLOCK, RECORD_KEY
 
 
+#: Types of the landed columns. Spark would else guess those of the folder names, and read topic 007 as 7.
+LANDED_TYPES = {
+    "key": "binary",
+    "value": "binary",
+    "topic": "string",
+    "partition": "int",
+    "offset": "bigint",
+    "timestamp": "timestamp",
+    "timestampType": "int",
+    "block": "bigint",
+    "batch_id": "bigint",
+    "attempt": "string",
+}
+
+
+def _landed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    names = dict.fromkeys([*columns, "topic", "partition", "block", "batch_id", "attempt"])
+    return spark.read.schema(", ".join(f"`{c}` {LANDED_TYPES[c]}" for c in names)).parquet(path)
+
+
 def landed_keys(spark: SparkSession, path: str) -> DataFrame | None:
     """Keys landed under ``path`` with their ``block`` and ``batch_id``; ``None`` before the
     first batch."""
     try:
-        return spark.read.parquet(path).select(*RECORD_KEY, "block", "batch_id")
+        return _landed(spark, path, RECORD_KEY).select(*RECORD_KEY, "block", "batch_id")
     except AnalysisException:
         return None
 
@@ -111,9 +131,9 @@ def committed_ids(spark: SparkSession, path: str) -> set[int]:
 def committed_rows(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
     """Rows landed under ``path`` by committed attempts only (one small commit row per batch)."""
     try:
-        landed = spark.read.parquet(path)
+        landed = _landed(spark, path, columns)
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/_commits")
     except AnalysisException:
         return None
     first = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return landed.join(F.broadcast(first), ["batch_id", "attempt"], "left_semi").select(*columns)
+    return landed.join(first, ["batch_id", "attempt"], "left_semi").select(*columns)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -200,11 +201,15 @@ def distinct_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> D
     lands one sketch per window, and sketches of the same window are unioned."""
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
+        words = T.tokens(batch, "line", ["received_at"]).select("received_at", "word")
+        # A line of commas has no token, but its window counts all the same.
+        lines = batch.select("received_at", F.lit(None).cast("string").alias("word"))
+        # Sketch a 64-bit hash of the token: the sketch ignores empty strings, the hash does not.
+        token = F.when(F.col("word").isNotNull(), F.xxhash64("word"))
         return (
-            T.windowed(T.tokens(batch, "line", ["received_at"]), "received_at")
+            T.windowed(words.unionByName(lines), "received_at")
             .groupBy("window_start")
-            # Sketch a 64-bit hash of the token: the sketch ignores empty strings, the hash does not.
-            .agg(F.hll_sketch_agg(F.xxhash64("word"), HLL_LG_K).alias("sketch"))
+            .agg(F.hll_sketch_agg(token, HLL_LG_K).alias("sketch"))
         )
 
     sink = upsert_sink(out, reduce_batch, ["window_start"], ["sketch"], combine="hll_union")
@@ -319,7 +324,7 @@ def watermarked_window_counts(
     run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     try:
         return records.sparkSession.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
-    except Exception:
+    except AnalysisException:  # no window has closed yet
         return records.sparkSession.createDataFrame([], WINDOW_COUNT_SCHEMA)
 
 

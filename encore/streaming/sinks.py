@@ -29,13 +29,16 @@ def noop(stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
 
 def top_k_report(k: int, per: list[str], title: str = "top") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function printing the ``k`` best tokens of each window of a batch of
-    ``(..., word, n)`` counts between banners; only the ``k`` rows per window reach the driver."""
+    ``(..., word, n)`` counts, one row to a line.
+
+    A batch must hold all counts of its windows, as in append mode behind a watermark; in update mode
+    it would rank the changed words alone. Rows reach the driver one partition at a time."""
 
     def report(counts: DataFrame, batch_id: int) -> None:
         ranked = top_k(counts, k, per).orderBy(*per, "place")
-        print(f"================={title}{k} batch {batch_id}===============start")
-        ranked.show(n=max(k, 1) * 1000, truncate=False)
-        print(f"================={title}{k} batch {batch_id}===============end")
+        print(f"{title} {k}, batch {batch_id}: {', '.join(ranked.columns)}")
+        for row in ranked.toLocalIterator():
+            print("  " + " | ".join(str(value) for value in row))
 
     return report
 

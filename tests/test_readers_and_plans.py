@@ -52,7 +52,7 @@ def test_console_noop_and_report_sinks(spark, odd_dir, scratch):
     buffer = io.StringIO()
     with redirect_stdout(buffer):
         run_available(counts.writeStream.outputMode("update").foreachBatch(top_k_report(3, ["window_start"])), f"{scratch}/rep")
-    assert "top3 batch 0" in buffer.getvalue()
+    assert "top 3, batch 0: window_start, window_end, word, n, place\n" in buffer.getvalue()
     assert console_preview(counts) is not None
 
 
