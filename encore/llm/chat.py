@@ -107,35 +107,33 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     step = landed(
         nodes.select("at", "parent", "score").join(known, F.col("parent") == F.col("up"), "left").drop("parent"),
         "branches",
-    ).withColumn("depth", F.lit(1).cast("bigint"))
-    steps = [step]
+    )
+    # Messages that have reached their root rest in ``ended``, so a long branch costs later steps its own length.
+    ended, steps = step.where("up is null"), [step.where("up is not null")]
     most = nodes.groupBy("at.tree").count().agg(F.max("count")).first()[0] or 0
-    while 2 ** (len(steps) - 1) < most and not step.where("up is not null").isEmpty():
-        above = step.select(
-            F.col("at").alias("a"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("depth").alias("d")
+    while 2 ** (len(steps) - 1) < most and not steps[-1].isEmpty():
+        above = steps[-1].unionByName(ended).select(
+            F.col("at").alias("a"), F.col("up").alias("next"), F.col("score").alias("more")
         )
         step = landed(
-            step.join(above, F.col("up") == F.col("a"), "left").select(
-                "at",
-                F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("d", F.lit(0))).alias("depth"),
-            ),
+            steps[-1]
+            .join(above, F.col("up") == F.col("a"))
+            .select("at", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score")),
             "branches",
         )
-        steps.append(step)
-    parents = steps[0].select(F.col("up").alias("p")).where("p is not null").distinct()
+        ended = ended.unionByName(step.where("up is null"))
+        steps.append(step.where("up is not null"))
+    parents = steps[0].select(F.col("up").alias("p")).distinct()
     best = Window.partitionBy("at.tree").orderBy(F.desc("score"), "at.node")
     chosen = (
-        step.where("up is null")
-        .join(parents, F.col("at") == F.col("p"), "left_anti")
+        ended.join(parents, F.col("at") == F.col("p"), "left_anti")
         .withColumn("place", F.row_number().over(best))
         .where(F.col("place") <= branches)
         .select(F.struct(F.col("at.tree").alias("tree"), F.col("at.node").alias("leaf"), "score", "place").alias("branch"), "at")
     )
     path = chosen.withColumn("below", F.lit(0).cast("bigint"))
     for k in range(len(steps) - 1, -1, -1):
-        jumps = steps[k].where("up is not null").select(F.col("at").alias("a"), "up")
+        jumps = steps[k].select(F.col("at").alias("a"), "up")
         higher = path.join(jumps, F.col("at") == F.col("a")).select(
             "branch", F.col("up").alias("at"), (F.col("below") + 2**k).alias("below")
         )
