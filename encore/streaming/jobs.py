@@ -1,4 +1,5 @@
-"""Stream jobs: each runs a stream to the end of the available input and publishes its result.
+"""Stream jobs: each runs a stream to the end of the available input, or until it is stopped
+(:mod:`encore.streaming.runner`), and publishes its result.
 
 Every job takes a streaming DataFrame (from :mod:`encore.sources.streams`), an output folder and a
 checkpoint folder. Window counts are merged batch by batch into a keyed, log-structured table
@@ -112,8 +113,8 @@ def closed_window_top_k(
     Every micro-batch adds its counts to the window table. With ``lateness_seconds`` a window is
     ranked and reported in the batch where the event-time watermark (the latest time seen minus
     the lateness) first passes its end; rows arriving later still count in the window table but no
-    longer change that report. Windows still open when the available input ends are ranked then,
-    from all their rows. Without ``lateness_seconds`` every window is ranked at the end, so late
+    longer change that report. Windows still open when the run ends are ranked then,
+    from all their rows; a run that resumes ranks them anew once they close. Without ``lateness_seconds`` every window is ranked at the end, so late
     rows are always included. Reports, counts and progress are append-only keyed tables, so a
     retried batch reports nothing twice."""
     spark = lines.sparkSession
@@ -324,7 +325,10 @@ def watermarked_window_counts(
     run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
     try:
         return records.sparkSession.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
-    except AnalysisException:  # no window has closed yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No window has closed yet.
         return records.sparkSession.createDataFrame([], WINDOW_COUNT_SCHEMA)
 
 

@@ -1,4 +1,8 @@
-"""Running streams to the end of their available input.
+"""Running streams to the end of their available input, or until stopped.
+
+By default a job ends with the input that is there. Where the session sets
+``spark.encore.trigger.interval`` (such as ``5 seconds``), it runs a micro-batch at that interval until its
+query is stopped, and then returns what it has published.
 
 Stream jobs never keep window state that a late row could miss: each micro-batch is reduced on
 its own and merged into a keyed, log-structured table (:mod:`encore.streaming.upsert`). Source
@@ -10,17 +14,23 @@ aggregation in update mode.
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+TRIGGER_INTERVAL = "spark.encore.trigger.interval"
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
-    """Start ``writer`` with ``checkpoint``, process everything available now, and stop.
+    """Start ``writer`` with ``checkpoint`` and process everything available now, or, with a trigger
+    interval set in the session, whatever arrives until the query is stopped.
 
     A later call with the same checkpoint resumes after the last committed micro-batch.
     """
     if name:
         writer = writer.queryName(name)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    interval = SparkSession.active().conf.get(TRIGGER_INTERVAL, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:

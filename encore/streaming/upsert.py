@@ -2,81 +2,67 @@
 
 Layout under ``<table>``:
 
-* ``delta/batch_id=<n>/attempt=<id>``: one attempt at a batch's per-key values;
-* ``v=<n>-<id>``: a base snapshot holding every key merged up to batch ``n``;
-* ``_commits``: one row per merged batch (``batch_id``, ``snapshot``, ``attempt``).
-
-Merging a batch writes only that batch's aggregated rows (cost grows with the batch, not with the
-table) and then appends its commit. Every ``compact_every`` batches the deltas since the last
-snapshot are folded into a new snapshot by one aggregation per key. Reading the table combines
-the latest snapshot with the committed deltas after it (by default values add; running maxima,
-minima and HLL sketch unions fold the same way), so it always equals the upsert of all merged
-batches: present keys combine, new keys are inserted. A batch id that is already committed is
-skipped, so a retried batch changes nothing; a batch that failed before its commit is redone under
-a new attempt id, and readers only see committed attempts. Nothing is ever overwritten or
-deleted.
+* ``runs/<id>``: per-key values of one batch, or of several batches folded together;
+* ``_commits/batch_id=<n>``: the runs that make up the table once batch ``n`` is merged.
+
+Merging a batch writes that batch's aggregated rows as a run of level 0 and then its commit. As soon as
+``fan`` runs share a level, one aggregation per key folds them into a run of the next level. A row is so
+rewritten once per level, and the number of levels grows with the logarithm of the number of batches. A
+batch opens the commit before its own and no earlier one.
+
+Reading the table combines the runs of the latest commit (by default values add; running maxima, minima
+and HLL sketch unions fold the same way), so it always equals the upsert of all merged batches: present
+keys combine, new keys are inserted. A batch id that is already committed is skipped, so a retried batch
+changes nothing; a batch that failed before its commit is redone as a new run, and readers only see
+committed runs. Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("batch_id", LongType()),
-        StructField("snapshot", BooleanType()),
-        StructField("attempt", StringType()),
-    ]
-)
-COMPACT_EVERY = 16
+RUN_SCHEMA = "level INT, run STRING"
+FAN = 16
 
 
-def _commits(spark: SparkSession, table: str) -> list[tuple[int, bool, str]]:
-    """Committed ``(batch_id, snapshot, attempt)`` rows, one small row per merged batch."""
+def _read_commits(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The commits under ``path``; no rows where nothing has been written yet."""
     try:
-        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table}/_commits").collect()
-    except AnalysisException:
-        return []
-    return sorted((r.batch_id, bool(r.snapshot), r.attempt) for r in rows)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _runs_after(spark: SparkSession, table: str, batch_id: int) -> list[tuple[int, str]]:
+    """``(level, run)`` of the table as batch ``batch_id`` left it; empty if it is not committed."""
+    rows = _read_commits(spark, f"{table}/_commits/batch_id={batch_id}", RUN_SCHEMA).collect()
+    return sorted((r.level, r.run) for r in rows)
+
+
+def _all_commits(spark: SparkSession, table: str) -> DataFrame:
+    return _read_commits(spark, f"{table}/_commits", f"{RUN_SCHEMA}, batch_id BIGINT")
+
+
+def _latest_runs(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    last = _all_commits(spark, table).agg(F.max("batch_id").alias("last")).first().last
+    return [] if last is None else _runs_after(spark, table, last)
 
 
 def committed_batches(spark: SparkSession, table: str) -> list[int]:
-    return [b for b, _, _ in _commits(spark, table)]
-
-
-def _as_schema(spark: SparkSession, schema: StructType | str) -> StructType:
-    if isinstance(schema, str):
-        return spark.createDataFrame([], schema).schema
-    return schema
-
-
-def _state(
-    spark: SparkSession, table: str, schema: StructType | str
-) -> tuple[DataFrame | None, DataFrame | None]:
-    """The latest committed snapshot and the committed deltas after it."""
-    schema = _as_schema(spark, schema)
-    commits = _commits(spark, table)
-    if not commits:
-        return None, None
-    snapshots = [(b, a) for b, s, a in commits if s]
-    base = None
-    after = -1
-    if snapshots:
-        after, attempt = snapshots[-1]
-        base = spark.read.schema(schema).parquet(f"{table}/v={after}-{attempt}")
-    paths = [f"{table}/delta/batch_id={b}/attempt={a}" for b, _, a in commits if b > after]
-    deltas = spark.read.schema(schema).parquet(*paths) if paths else None
-    return base, deltas
+    return sorted(r.batch_id for r in _all_commits(spark, table).select("batch_id").distinct().collect())
 
 
 # How values of one key combine across batches: added, the largest, the smallest, or HLL
-# sketches unioned. Each is associative, so deltas fold in any grouping.
+# sketches unioned. Each is associative, so runs fold in any grouping.
 COMBINE = {
     "sum": F.sum,
     "max": F.max,
@@ -85,14 +71,15 @@ COMBINE = {
 }
 
 
-def _fold(parts: list[DataFrame], keys: list[str], sums: list[str], combine: str = "sum") -> DataFrame:
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+def _fold(rows: DataFrame, keys: list[str], sums: list[str], combine: str) -> DataFrame:
     agg = COMBINE[combine]
     return rows.groupBy(*keys).agg(*[agg(s).alias(s) for s in sums])
 
 
+def _paths(table: str, runs: list[tuple[int, str]]) -> list[str]:
+    return [f"{table}/runs/{run}" for _, run in runs]
+
+
 def current(
     spark: SparkSession,
     table: str,
@@ -101,13 +88,20 @@ def current(
     sums: list[str],
     combine: str = "sum",
 ) -> DataFrame:
-    """The table as merged so far: latest snapshot plus committed deltas, combined per key."""
-    schema = _as_schema(spark, schema)
-    base, deltas = _state(spark, table, schema)
-    if deltas is None:
-        return base if base is not None else spark.createDataFrame([], schema)
-    parts = [p for p in (base, deltas) if p is not None]
-    return _fold(parts, keys, sums, combine).select(*schema.fieldNames())
+    """The table as merged so far: the runs of the latest commit, combined per key."""
+    runs = _latest_runs(spark, table)
+    if not runs:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*_paths(table, runs))
+    return _fold(rows, keys, sums, combine).select(*rows.columns)
+
+
+def _full_levels(runs: list[tuple[int, str]], fan: int) -> int:
+    """The level up to which runs are to be folded: below it every level is full, counting what it gets."""
+    held, level = Counter(at for at, _ in runs), 0
+    while held[level] + (level > 0) >= fan:
+        level += 1
+    return level
 
 
 def merge_batch(
@@ -116,31 +110,28 @@ def merge_batch(
     batch_id: int,
     keys: list[str],
     sums: list[str],
-    compact_every: int = COMPACT_EVERY,
+    fan: int = FAN,
     combine: str = "sum",
 ) -> bool:
     """Upsert per-key values of one batch into the table; returns False for a retried batch."""
     spark = batch_totals.sparkSession
-    commits = _commits(spark, table)
-    if batch_id in {b for b, _, _ in commits}:
+    if _runs_after(spark, table, batch_id):
         return False
-    attempt = uuid.uuid4().hex
-    columns = [*keys, *sums]
-    delta = f"{table}/delta/batch_id={batch_id}/attempt={attempt}"
-    batch_totals.select(*columns).write.mode("errorifexists").parquet(delta)
-    last_snapshot = max([b for b, s, _ in commits if s], default=-1)
-    since = [b for b, _, _ in commits if b > last_snapshot]
-    snapshot = len(since) + 1 >= compact_every
-    if snapshot:
-        base, deltas = _state(spark, table, batch_totals.select(*columns).schema)
-        own = spark.read.parquet(delta)
-        parts = [p for p in (base, deltas, own) if p is not None]
-        _fold(parts, keys, sums, combine).write.mode("errorifexists").parquet(
-            f"{table}/v={batch_id}-{attempt}"
-        )
-    spark.createDataFrame([(batch_id, snapshot, attempt)], COMMIT_SCHEMA).write.mode("append").parquet(
-        f"{table}/_commits"
-    )
+    # Batch ids usually follow each other; after a gap the latest commit is looked up.
+    runs = _runs_after(spark, table, batch_id - 1) or _latest_runs(spark, table)
+    own = uuid.uuid4().hex
+    batch_totals.select(*keys, *sums).write.mode("errorifexists").parquet(f"{table}/runs/{own}")
+    runs = [*runs, (0, own)]
+    level = _full_levels(runs, fan)
+    if level:
+        full = [r for r in runs if r[0] < level]
+        rows = spark.read.schema(batch_totals.select(*keys, *sums).schema).parquet(*_paths(table, full))
+        folded = uuid.uuid4().hex
+        _fold(rows, keys, sums, combine).write.mode("errorifexists").parquet(f"{table}/runs/{folded}")
+        runs = [r for r in runs if r[0] >= level] + [(level, folded)]
+    # One file, so that the commit appears as a whole.
+    commit = spark.createDataFrame(runs, RUN_SCHEMA).coalesce(1)
+    commit.write.mode("append").parquet(f"{table}/_commits/batch_id={batch_id}")
     return True
 
 
@@ -149,12 +140,12 @@ def upsert_sink(
     reduce_batch: Callable[[DataFrame], DataFrame],
     keys: list[str],
     sums: list[str],
-    compact_every: int = COMPACT_EVERY,
+    fan: int = FAN,
     combine: str = "sum",
 ):
     """A ``foreachBatch`` function merging ``reduce_batch(batch)`` into ``table``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(reduce_batch(batch), table, batch_id, keys, sums, compact_every, combine)
+        merge_batch(reduce_batch(batch), table, batch_id, keys, sums, fan, combine)
 
     return sink

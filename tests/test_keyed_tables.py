@@ -1,0 +1,33 @@
+"""Keyed tables over many small batches: what a batch rewrites and reads must not grow with the history."""
+
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from encore.streaming.upsert import current, merge_batch
+
+BATCHES, FAN = 40, 3
+
+
+def _rows(folder: Path) -> int:
+    return sum(pq.read_metadata(f).num_rows for f in folder.glob("*.parquet"))
+
+
+def test_rows_are_rewritten_once_per_level(spark, scratch):
+    schema, table = "k bigint, n bigint", f"{scratch}/table"
+    for batch_id in range(BATCHES):
+        batch = spark.createDataFrame([(-1, 1), (batch_id, batch_id)], schema).coalesce(1)
+        assert merge_batch(batch, table, batch_id, ["k"], ["n"], fan=FAN)
+    got = {r.k: r.n for r in current(spark, table, schema, ["k"], ["n"]).collect()}
+    assert got == {-1: BATCHES, **{b: b for b in range(BATCHES)}}
+    # 40 batches fill at most three levels above the first, so a row is written four times at most.
+    assert sum(_rows(run) for run in Path(table, "runs").iterdir()) <= 4 * 2 * BATCHES
+    live = [_rows(commit) for commit in Path(table, "_commits").glob("batch_id=*")]
+    assert len(live) == BATCHES and max(live) <= 4 * (FAN - 1)
+
+
+def test_gap_in_batch_ids_keeps_earlier_batches(spark, scratch):
+    schema = "k bigint, n bigint"
+    for batch_id in (0, 5, 5, 9):
+        merge_batch(spark.createDataFrame([(1, 1)], schema), scratch, batch_id, ["k"], ["n"])
+    assert [tuple(r) for r in current(spark, scratch, schema, ["k"], ["n"]).collect()] == [(1, 3)]

@@ -30,8 +30,7 @@ def test_window_counts_survive_restart(spark, odd_dir, scratch):
     got = J.line_window_counts(table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1), out, ck)
     want = brute.window_counts((None, r["received_at"], r["line"]) for r in table.to_pylist())
     assert {(None, brute.micros(r.window_start), r.word): r.n for r in got.collect()} == dict(want)
-    batches = spark.read.parquet(f"{out}/delta").select("batch_id").distinct().count()
-    assert batches == 4
+    assert committed_batches(spark, out) == [0, 1, 2, 3]
 
 
 def test_running_counts_survive_restart(spark, odd_dir, scratch):
@@ -100,14 +99,15 @@ def test_upsert_batches_and_retry(spark, odd_dir, scratch):
     parts = valid.randomSplit([0.2] * 5, seed=7)
     want = sorted(tuple(r) for r in totals(valid).collect())
     for batch_id, part in enumerate(parts):
-        assert merge_batch(totals(part), table, batch_id, keys, sums, compact_every=2)
+        assert merge_batch(totals(part), table, batch_id, keys, sums, fan=2)
         # A retry of the batch just merged changes nothing.
-        assert not merge_batch(totals(part), table, batch_id, keys, sums, compact_every=2)
+        assert not merge_batch(totals(part), table, batch_id, keys, sums, fan=2)
     got = sorted(tuple(r) for r in current(spark, table, schema, keys, sums).collect())
     assert got == want
-    import glob
-
-    assert glob.glob(f"{table}/v=1-*") and glob.glob(f"{table}/v=3-*")
+    # With a fan of two, the second batch fills level 0 and the fourth fills level 1 as well.
+    commits = spark.read.parquet(f"{table}/_commits")
+    levels = {b: sorted(r.level for r in commits.where(F.col("batch_id") == b).collect()) for b in range(5)}
+    assert levels == {0: [0], 1: [1], 2: [0, 1], 3: [2], 4: [0, 2]}
 
 
 def test_restart_with_a_late_row(spark, scratch):
@@ -195,8 +195,7 @@ def test_watermark_closed_hot_words_on_time_ordered_input(spark, odd_dir, scratc
     con, sql = _hot_words_sql(odd_dir)
     # In time order no row is late, so ranking each window when it closes gives the exact report.
     assert_same_bag(got, con, sql)
-    reports = spark.read.parquet(f"{scratch}/out/reports/delta")
-    assert reports.select("batch_id").distinct().count() >= 2
+    assert len(committed_batches(spark, f"{scratch}/out/reports")) >= 2
 
 
 def test_watermark_closed_hot_words_report_each_window_once(spark, odd_dir, scratch):
