@@ -206,3 +206,37 @@ def price_anomalies(goods: DataFrame) -> DataFrame:
         records.select("goods_id", *cols, issue.alias("issue"))
         .where(F.col("issue") != F.lit(""))
     )
+
+
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+
+
+def records_by_id(goods: DataFrame) -> DataFrame:
+    """``(goods_id, lowest, highest, lines)``: the smallest and largest record of each id, and its lines.
+
+    The two are equal exactly where all records of the id are."""
+    record = F.struct(*GOODS_FIELDS)
+    return (
+        goods_records(goods)
+        .groupBy("goods_id")
+        .agg(F.min(record).alias("lowest"), F.max(record).alias("highest"), F.count(F.lit(1)).alias("lines"))
+    )
+
+
+def typed_goods(records: DataFrame, categories: DataFrame) -> DataFrame:
+    """Goods records with prices as decimals, sales and stock as integers (null where malformed or too
+    large), and ``category_known``."""
+    price, whole = ["price", "shop_price", "market_price"], ["sales", "stock"]
+
+    def typed(name: str) -> Column:
+        text = F.col(name)
+        if name in price:
+            return F.when(text.rlike(PRICE_PATTERN), text.try_cast("decimal(18,2)")).alias(name)
+        if name in whole:
+            return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).alias(name)
+        return text
+
+    known = category_multiplicity(categories).select(F.col("category_id").alias("grade_two_id"), F.lit(True).alias("known"))
+    return records.join(known, "grade_two_id", "left").select(
+        *[typed(name) for name in GOODS_FIELDS], F.coalesce("known", F.lit(False)).alias("category_known")
+    )

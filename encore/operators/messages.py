@@ -169,3 +169,29 @@ def key_skew(records: DataFrame) -> DataFrame:
     return per_key.join(totals, F.col("topic").eqNullSafe(F.col("of"))).select(
         "topic", "key", "records", (F.col("records") / F.col("total")).alias("share")
     )
+
+
+def sessions(activity: DataFrame, gap_seconds: int = 60) -> DataFrame:
+    """Sessions of each producer key, from its activity per minute and topic.
+
+    A record more than ``gap_seconds`` (60 at least) after the one before it starts a new session. Records of
+    one minute always share a session, so a busy producer costs a row per minute and topic, not per record."""
+    if gap_seconds < 60:
+        raise ValueError("activity is kept by the minute: gap_seconds must be 60 at least")
+    by_minute = Window.partitionBy("key").orderBy("minute")
+    before = F.max("last").over(by_minute.rangeBetween(Window.unboundedPreceding, -1))
+    first = F.min("first").over(Window.partitionBy("key", "minute"))
+    silence = F.unix_micros("minute_first") - F.unix_micros("before")
+    starts = F.col("before").isNull() | (silence > gap_seconds * 1_000_000)
+    session_start = F.max(F.when(starts, F.col("minute_first"))).over(by_minute.rangeBetween(Window.unboundedPreceding, 0))
+    return (
+        activity.withColumn("before", before)
+        .withColumn("minute_first", first)
+        .withColumn("session_start", session_start)
+        .groupBy("key", "session_start")
+        .agg(
+            F.max("last").alias("session_end"),
+            F.sum("records").alias("records"),
+            F.countDistinct("topic").alias("topics"),
+        )
+    )

@@ -61,6 +61,37 @@ def top_k(counts: DataFrame, k: int, per: list[str], count: str = "n") -> DataFr
     )
 
 
+def trending(counts: DataFrame, k: int, before: int = 10) -> DataFrame:
+    """Places 1..k of each minute by rise, from counts ``(minute, word, n)``.
+
+    ``expected`` is the token's share of the ``before`` minutes that went before, applied to all tokens of this
+    minute (0 if there were none); the rise is ``n / (1 + expected)``. Ties go to the larger ``n``, then to
+    the token by code point."""
+    number = (F.unix_seconds("minute") / 60).cast("bigint")
+    last_minutes = Window.partitionBy("word").orderBy("number").rangeBetween(-before, -1)
+    numbered = counts.withColumn("number", number)
+    totals = numbered.groupBy("number").agg(F.sum("n").alias("total"))
+    # Each minute adds its total to the minutes after it.
+    totals_before = (
+        totals.select(F.explode(F.sequence(F.col("number") + 1, F.col("number") + before)).alias("number"), "total")
+        .groupBy("number")
+        .agg(F.sum("total").alias("total_before"))
+    )
+    expected = F.col("n_before").cast("double") * F.col("total") / F.col("total_before")
+    risen = (
+        numbered.withColumn("n_before", F.sum("n").over(last_minutes))
+        .join(totals.join(totals_before, "number", "left"), "number")
+        .withColumn("expected", F.coalesce(expected, F.lit(0.0)))
+        .withColumn("rise", F.col("n") / (1 + F.col("expected")))
+    )
+    order = Window.partitionBy("minute").orderBy(F.desc("rise"), F.desc("n"), "word")
+    return (
+        risen.withColumn("place", F.row_number().over(order).cast("int"))
+        .where(F.col("place") <= k)
+        .select("minute", "place", "word", "n", "expected", "rise")
+    )
+
+
 def is_empty_token(word: Column | str = "word") -> Column:
     c = F.col(word) if isinstance(word, str) else word
     return c == F.lit("")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators import catalogue as C
 from encore.operators import hierarchy as H
@@ -169,3 +170,28 @@ def category_level_mismatches(spark: SparkSession, tables_dir: str | None) -> Da
 def category_parent_cycles(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Categories whose parent links loop back to themselves."""
     return H.parent_cycles(_categories(spark, tables_dir))
+
+
+def goods_master_load(spark: SparkSession, tables_dir: str | None, out: str | None = None) -> DataFrame:
+    """One clean, typed row per goods id, written to ``out/goods``.
+
+    Lines with too few fields go to ``out/short_lines``, all records of ids whose records contradict each other
+    to ``out/conflicts``. The load fails unless every line was loaded, collapsed into an equal one or set
+    aside."""
+    out = out or fresh_folder(spark, "goods_master_load")
+    lines = _goods(spark, tables_dir)
+    write_new_table(C.rejected_lines(lines, len(C.GOODS_FIELDS)), f"{out}/short_lines")
+    write_new_table(C.records_by_id(lines), f"{out}/by_id")
+    by_id = spark.read.parquet(f"{out}/by_id")
+    agreed = by_id.where("lowest = highest")
+    write_new_table(C.typed_goods(agreed.select("lowest.*"), _categories(spark, tables_dir)), f"{out}/goods")
+    conflicting = by_id.where("lowest != highest").select("goods_id")
+    write_new_table(C.goods_records(lines).join(conflicting, "goods_id", "left_semi"), f"{out}/conflicts")
+
+    goods = spark.read.parquet(f"{out}/goods")
+    collapsed = agreed.agg(F.coalesce(F.sum(F.col("lines") - 1), F.lit(0))).first()[0]
+    set_aside = sum(spark.read.parquet(f"{out}/{name}").count() for name in ("short_lines", "conflicts"))
+    found, placed = lines.count(), goods.count() + collapsed + set_aside
+    if found != placed:
+        raise RuntimeError(f"goods load: {found} lines read, but {placed} loaded, collapsed or set aside")
+    return goods

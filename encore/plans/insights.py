@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from encore.functions.names import name_key
 from encore.operators import graph as G
 from encore.operators import models as ML
+from encore.operators import rules as R
 from encore.operators import sketches as S
 from encore.operators import tokens as T
 from encore.operators.listening import user_play_sums
 from encore.operators.records import valid_artists
+from encore.session import fresh_folder
+from encore.sinks import write_new_table
 from encore.sources.tables import read_table
 
 
@@ -76,3 +79,15 @@ def artist_recommendations(spark: SparkSession, tables_dir: str | None) -> DataF
 def listener_taste_clusters(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """K-means taste clusters of listeners' play profiles."""
     return ML.taste_clusters(_plays(spark, tables_dir))
+
+
+def artist_association_rules(spark: SparkSession, tables_dir: str | None) -> DataFrame:
+    """Rules from one or two artists to another that members who play them also play."""
+    folder = fresh_folder(spark, "artist_association_rules")
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        write_new_table(rows, f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    baskets = keep(R.baskets(read_table(spark, tables_dir, "member_plays")), "baskets")
+    return R.association_rules(baskets, keep)

@@ -21,6 +21,7 @@ from encore.sinks import write_new_table
 from encore.sources.streams import table_stream, union_streams
 from encore.sources.tables import TABLE_COLUMNS, read_table, table_path
 from encore.streaming import jobs as J
+from encore.streaming.closing import closing_top_tokens
 from encore.streaming.upsert import current
 
 MAX_FILES_PER_TRIGGER = 8
@@ -114,6 +115,32 @@ def stream_distinct_tokens_approx(
     return J.distinct_tokens_per_window(_stream(spark, tables_dir, "socket_lines"), out, checkpoint)
 
 
+def stream_trending_words(
+    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """The ten tokens of each minute that rise most above their level in the ten minutes before."""
+    out, checkpoint = _folders(spark, "stream_trending_words", out, checkpoint)
+    counts = J.minute_token_counts(_stream(spark, tables_dir, "socket_lines"), f"{out}/counts", checkpoint)
+    # Several steps read the merged counts, so they are written once.
+    return _write_report(spark, T.trending(_write_report(spark, counts, f"{out}/merged"), 10), out)
+
+
+def stream_hot_words_final(
+    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Top 3 tokens per sliding window of the relayed lines, reported once when a watermark 10 seconds behind
+    closes the window. Lines too late for a window are under ``out/late`` with the window they missed."""
+    out, checkpoint = _folders(spark, "stream_hot_words_final", out, checkpoint)
+    messages = _stream(spark, tables_dir, "relayed_lines").select(
+        F.lit("relay").alias("feed"),
+        F.lit(0).alias("part"),
+        F.col("line_id").alias("number"),
+        F.col("received_at").alias("at"),
+        F.col("line").alias("text"),
+    )
+    return closing_top_tokens(messages, out, checkpoint, 3, sliding=True).drop("feed")
+
+
 def stream_batch_totals(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Lines, tokens, empty tokens and distinct tokens per 5-second window."""
     lines = T.windowed(read_table(spark, tables_dir, "socket_lines"), "received_at")
@@ -253,6 +280,15 @@ def topic_watermarked_window_counts(
     return J.watermarked_window_counts(_stream(spark, tables_dir, "topic_records"), out, checkpoint)
 
 
+def producer_sessions(
+    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Sessions of each producer over all topics; more than 60 seconds without a record end one."""
+    out, checkpoint = _folders(spark, "producer_sessions", out, checkpoint)
+    activity = J.producer_activity(_stream(spark, tables_dir, "topic_records"), out, checkpoint)
+    return M.sessions(activity)
+
+
 def topic_value_decode(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Each distinct record's value decoded once, flagged when not valid UTF-8."""
     return M.decoded_records(read_table(spark, tables_dir, "topic_records"))
@@ -300,6 +336,33 @@ def all_sources_token_counts(
     )
 
 
+def live_top_tokens(
+    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Top 30 tokens per 5-second window of the spooled lines and of each topic, reported when it closes.
+
+    With ``spark.encore.trigger.interval`` set, the job runs until its query is stopped; the reports are under
+    ``out/reports`` meanwhile. Topic records more than 10 seconds behind their partition miss windows that
+    are over; they are under ``out/late``."""
+    out, checkpoint = _folders(spark, "live_top_tokens", out, checkpoint)
+    spool = _stream(spark, tables_dir, "spool_events").select(
+        F.lit("spool").alias("feed"),
+        F.lit(None).cast("int").alias("part"),
+        F.lit(None).cast("bigint").alias("number"),
+        F.col("spooled_at").alias("at"),
+        decode_utf8("body").alias("text"),
+    )
+    topics = _stream(spark, tables_dir, "topic_records").select(
+        F.concat(F.lit("topic/"), "topic").alias("feed"),
+        F.col("partition").cast("int").alias("part"),
+        F.col("offset").alias("number"),
+        F.col("timestamp").alias("at"),
+        decode_utf8("value").alias("text"),
+    )
+    top = closing_top_tokens(union_streams([spool, topics]), out, checkpoint, 30)
+    return top.select("feed", "window_start", "place", "word", "n")
+
+
 # Keyed upsert ----------------------------------------------------------------------------------
 
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_COLUMNS = {
     "artist_plays": ["user_id", "artist_id", "play_count"],
     "artist_names": ["artist_id", "artist_name"],
+    "member_plays": ["user_id", "artist_id", "play_count"],
     "goods_feed": ["value"],
     "category_feed": ["value"],
     "socket_lines": ["received_at", "line"],
+    "relayed_lines": ["line_id", "received_at", "line"],
     "topic_records": ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"],
     "spool_events": ["spooled_at", "file_path", "body"],
 }

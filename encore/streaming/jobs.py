@@ -87,6 +87,17 @@ def line_window_counts(
     return current(lines.sparkSession, out, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
 
 
+def minute_token_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """``(minute, word, n)`` of a line stream; late lines count in their own minute."""
+
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        minute = F.window("received_at", "1 minute")["start"].alias("minute")
+        return T.tokens(batch.select(minute, "line"), "line", ["minute"]).groupBy("minute", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    run_available(lines.writeStream.foreachBatch(upsert_sink(out, reduce_batch, ["minute", "word"], ["n"])), checkpoint)
+    return current(lines.sparkSession, out, "minute TIMESTAMP, word STRING, n BIGINT", ["minute", "word"], ["n"])
+
+
 REPORT_SCHEMA = StructType(
     [
         StructField("window_start", TimestampType()),
@@ -288,6 +299,33 @@ def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) ->
     return current(spark, counts, RUNNING_SCHEMA, ["word"], ["n"])
 
 
+ACTIVITY_SCHEMA = "key BINARY, minute BIGINT, topic STRING, first TIMESTAMP, last TIMESTAMP, records BIGINT"
+ACTIVITY_VALUES = {"first": "min", "last": "max", "records": "sum"}
+
+
+def producer_activity(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """First and last time and number of records per producer key, minute since the epoch and topic.
+
+    Each record counts once however often delivered; records without a key are left out."""
+    keys, activity, by = f"{out}/keys", f"{out}/activity", ["key", "minute", "topic"]
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch.where("key is not null"), keys, batch_id).persist()
+        try:
+            minute = F.floor(F.unix_seconds("timestamp") / 60).cast("bigint").alias("minute")
+            partial = fresh.groupBy("key", minute, "topic").agg(
+                F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")
+            )
+            # Record keys land before the activity commits, so a retried batch finds neither twice.
+            land_keys(fresh, keys, batch_id)
+            merge_batch(partial, activity, batch_id, by, list(ACTIVITY_VALUES), combine=ACTIVITY_VALUES)
+        finally:
+            fresh.unpersist()
+
+    run_available(records.writeStream.foreachBatch(sink), checkpoint)
+    return current(records.sparkSession, activity, ACTIVITY_SCHEMA, by, list(ACTIVITY_VALUES), ACTIVITY_VALUES)
+
+
 def land_topic_records(records: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Land records verbatim, once each, into ``table`` partitioned by topic (then partition,
     offset block and batch). Each batch lands under a fresh attempt id and then commits it;

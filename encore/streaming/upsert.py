@@ -71,9 +71,10 @@ COMBINE = {
 }
 
 
-def _fold(rows: DataFrame, keys: list[str], sums: list[str], combine: str) -> DataFrame:
-    agg = COMBINE[combine]
-    return rows.groupBy(*keys).agg(*[agg(s).alias(s) for s in sums])
+def _fold(rows: DataFrame, keys: list[str], sums: list[str], combine: str | dict[str, str]) -> DataFrame:
+    """One row per key; ``combine`` names one way for all values or one for each."""
+    ways = combine if isinstance(combine, dict) else dict.fromkeys(sums, combine)
+    return rows.groupBy(*keys).agg(*[COMBINE[ways[s]](s).alias(s) for s in sums])
 
 
 def _paths(table: str, runs: list[tuple[int, str]]) -> list[str]:
@@ -86,7 +87,7 @@ def current(
     schema: StructType | str,
     keys: list[str],
     sums: list[str],
-    combine: str = "sum",
+    combine: str | dict[str, str] = "sum",
 ) -> DataFrame:
     """The table as merged so far: the runs of the latest commit, combined per key."""
     runs = _latest_runs(spark, table)
@@ -111,7 +112,7 @@ def merge_batch(
     keys: list[str],
     sums: list[str],
     fan: int = FAN,
-    combine: str = "sum",
+    combine: str | dict[str, str] = "sum",
 ) -> bool:
     """Upsert per-key values of one batch into the table; returns False for a retried batch."""
     spark = batch_totals.sparkSession
@@ -129,19 +130,46 @@ def merge_batch(
         folded = uuid.uuid4().hex
         _fold(rows, keys, sums, combine).write.mode("errorifexists").parquet(f"{table}/runs/{folded}")
         runs = [r for r in runs if r[0] >= level] + [(level, folded)]
+    _commit(spark, table, batch_id, runs)
+    return True
+
+
+def _commit(spark: SparkSession, table: str, batch_id: int, runs: list[tuple[int, str]]) -> None:
     # One file, so that the commit appears as a whole.
     commit = spark.createDataFrame(runs, RUN_SCHEMA).coalesce(1)
     commit.write.mode("append").parquet(f"{table}/_commits/batch_id={batch_id}")
+
+
+def replace_rows(rows: DataFrame, table: str, batch_id: int) -> bool:
+    """Make ``rows`` all that the table holds after batch ``batch_id``; returns False for a retried batch."""
+    if _runs_after(rows.sparkSession, table, batch_id):
+        return False
+    own = uuid.uuid4().hex
+    rows.write.mode("errorifexists").parquet(f"{table}/runs/{own}")
+    _commit(rows.sparkSession, table, batch_id, [(0, own)])
     return True
 
 
+def rows_before(spark: SparkSession, table: str, batch_id: int | None, schema: str) -> DataFrame:
+    """Rows of a table kept by :func:`replace_rows` as the batches before ``batch_id`` left them, or, with
+    ``None``, as all batches did."""
+    if batch_id is None:
+        runs = _latest_runs(spark, table)
+    else:
+        runs = _runs_after(spark, table, batch_id - 1)
+        if not runs and batch_id > 0:
+            last = _all_commits(spark, table).where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+            runs = [] if last is None else _runs_after(spark, table, last)
+    return spark.read.schema(schema).parquet(*_paths(table, runs)) if runs else spark.createDataFrame([], schema)
+
+
 def upsert_sink(
     table: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
     keys: list[str],
     sums: list[str],
     fan: int = FAN,
-    combine: str = "sum",
+    combine: str | dict[str, str] = "sum",
 ):
     """A ``foreachBatch`` function merging ``reduce_batch(batch)`` into ``table``."""
 

@@ -12,9 +12,11 @@ import duckdb
 TABLES = [
     "artist_plays",
     "artist_names",
+    "member_plays",
     "goods_feed",
     "category_feed",
     "socket_lines",
+    "relayed_lines",
     "topic_records",
     "spool_events",
 ]
