@@ -1,15 +1,19 @@
 """Model-based listening jobs built on Spark MLlib.
 
 * recommendations: implicit-feedback ALS on per-(listener, artist) play totals; each listener gets
-  the best-scoring artists they have not played. Listeners are asked for ``k`` plus as many
-  candidates as they have played artists (grouped into power-of-four buckets), so removing played
-  artists always leaves ``k`` when the catalogue allows it: no listener is cut short.
+  the best-scoring artists they have not played among those nearest to them. The search widens with the
+  number of artists played, so ``k`` are left when the catalogue allows it: no listener is cut short.
 * taste clusters: k-means on each listener's normalised play profile over all artists, hashed to a
   fixed number of dimensions.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import Vectors, VectorUDT
@@ -90,29 +94,79 @@ def recommend(
         .select("user_id_ix", "artist_id_ix")
         .checkpoint()
     )
-    played = played_pairs.groupBy("user_id_ix").agg(F.count(F.lit(1)).alias("played"))
-    # Ask each listener for k + played candidates, rounded up to a power of four so that few
-    # recommendation passes cover everybody.
-    bucket = F.pow(F.lit(4), F.ceil(F.log(4.0, F.col("played") + F.lit(k)))).cast("int")
-    buckets = played.withColumn("ask", bucket).checkpoint()
-    asks = [r.ask for r in buckets.select("ask").distinct().collect()]
-    recs = None
-    for ask in sorted(asks):
-        subset = buckets.where(F.col("ask") == ask).select("user_id_ix")
-        part = model.recommendForUserSubset(subset, ask).select(
-            "user_id_ix", F.explode("recommendations").alias("r")
-        )
-        recs = part if recs is None else recs.unionByName(part)
-    if recs is None:
-        return spark.createDataFrame([], "user_id bigint, place int, artist_id bigint, score double")
-    recs = recs.select("user_id_ix", F.col("r.artist_id_ix").alias("artist_id_ix"), F.col("r.rating").alias("score"))
-    unplayed = recs.join(played_pairs, ["user_id_ix", "artist_id_ix"], "left_anti")
-    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), F.asc("artist_id_ix"))
-    top = unplayed.withColumn("place", F.row_number().over(order).cast("int")).where(F.col("place") <= k)
+    top = best_unplayed(model.userFactors, model.itemFactors, played_pairs, k, rank)
     return (
         top.join(users, "user_id_ix")
         .join(items, "artist_id_ix")
-        .select("user_id", "place", "artist_id", F.col("score").cast("double").alias("score"))
+        .select("user_id", "place", "artist_id", "score")
+    )
+
+
+def _nearest_first(vectors: pd.Series, centres: np.ndarray):
+    """Chunks of ``vectors`` with their products with all ``centres``, so that no matrix grows large."""
+    rows = max(1, 4_000_000 // len(centres))
+    for start in range(0, len(vectors), rows):
+        yield np.stack(vectors.iloc[start : start + rows]) @ centres.T
+
+
+def best_unplayed(
+    listeners: DataFrame, artists: DataFrame, played: DataFrame, k: int, rank: int, at_least: int = 500
+) -> DataFrame:
+    """``(user_id_ix, place, artist_id_ix, score)``: ``k`` unplayed artists of high score per listener.
+
+    ``listeners`` and ``artists`` hold factors ``(id, features)``. Scoring every pair would grow with the
+    square of the data. Instead artists are put into cells around as many centres as the square root of
+    their number, and each listener scores the artists of their nearest cells alone: as many cells as hold
+    ``at_least`` artists more than the listener has played, so ``k`` are left wherever there are that many."""
+    # Brought to one length by one more dimension, the artists nearest to a listener score highest.
+    square = reduce(lambda x, y: x + y, [F.col("features")[i] * F.col("features")[i] for i in range(rank)])
+    sized = artists.withColumn("square", square)
+    count, longest = sized.agg(F.count(F.lit(1)), F.max("square")).first()
+    if not count:
+        return artists.sparkSession.createDataFrame([], "user_id_ix int, place int, artist_id_ix int, score double")
+    even = sized.select(
+        F.col("id").alias("artist_id_ix"),
+        F.col("features").alias("artist"),
+        F.concat("features", F.array(F.sqrt(F.greatest(F.lit(longest) - F.col("square"), F.lit(0.0))).cast("float"))).alias("even"),
+    )
+    chosen = even.orderBy(F.xxhash64("artist_id_ix"), "artist_id_ix").limit(math.ceil(math.sqrt(count))).select("even")
+    centres = np.array([row.even for row in chosen.collect()], dtype="float32")
+
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([near.argmax(axis=1) for near in _nearest_first(vectors, centres)]))
+
+    celled = even.select("artist_id_ix", "artist", nearest("even").alias("cell")).checkpoint()
+    sizes = np.zeros(len(centres), dtype="int64")
+    for row in celled.groupBy("cell").count().collect():
+        sizes[row.cell] = row["count"]
+
+    @F.pandas_udf("array<int>")
+    def cells_to_search(vectors: pd.Series, needed: pd.Series) -> pd.Series:
+        found = []
+        for near in _nearest_first(vectors, centres[:, :rank]):
+            for order in np.argsort(-near, axis=1):
+                enough = np.searchsorted(sizes[order].cumsum(), needed.iloc[len(found)]) + 1
+                found.append(order[:enough])
+        return pd.Series(found)
+
+    known = played.join(celled.select("artist_id_ix", "cell"), "artist_id_ix")
+    known = known.groupBy("user_id_ix", "cell").agg(F.collect_list("artist_id_ix").alias("known"))
+    needed = played.groupBy("user_id_ix").agg((F.count(F.lit(1)) + max(k, at_least)).alias("needed"))
+    searches = (
+        listeners.select(F.col("id").alias("user_id_ix"), F.col("features").alias("listener"))
+        .join(needed, "user_id_ix")
+        .select("user_id_ix", "listener", F.explode(cells_to_search("listener", "needed")).alias("cell"))
+        .join(known, ["user_id_ix", "cell"], "left")
+    )
+    score = reduce(lambda x, y: x + y, [F.col("listener")[i].cast("double") * F.col("artist")[i] for i in range(rank)])
+    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "artist_id_ix")
+    return (
+        searches.join(celled, "cell")
+        .where(F.col("known").isNull() | ~F.array_contains("known", F.col("artist_id_ix")))
+        .select("user_id_ix", "artist_id_ix", score.alias("score"))
+        .withColumn("place", F.row_number().over(order).cast("int"))
+        .where(F.col("place") <= k)
     )
 
 

@@ -207,3 +207,32 @@ def test_recommendations_recover_held_out_artists(spark, odd_dir):
     chance = 10 / catalogue
     assert users > 100
     assert hits / users > 5 * chance
+
+
+def test_recommendations_beat_the_popular_artists(spark, sf001):
+    """One artist of each member is hidden; the model finds it more often than a list of popular artists."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from encore.operators.models import play_matrix, recommend
+
+    plays = spark.read.parquet(f"{sf001}/member_plays.parquet")
+    artists = spark.read.parquet(f"{sf001}/artist_names.parquet")
+    by_member = Window.partitionBy("user_id").orderBy(F.xxhash64("user_id", "artist_id"))
+    pairs = play_matrix(plays, artists).withColumn("r", F.row_number().over(by_member))
+    hidden = pairs.where("r = 1").select("user_id", "artist_id").checkpoint()
+    train = plays.join(hidden, ["user_id", "artist_id"], "left_anti")
+    found = recommend(train, artists).join(hidden, ["user_id", "artist_id"]).count()
+
+    left, missing = defaultdict(set), {r.user_id: r.artist_id for r in hidden.collect()}
+    for r in play_matrix(train, artists).collect():
+        left[r.user_id].add(r.artist_id)
+    listeners = defaultdict(int)
+    for held in left.values():
+        for artist in held:
+            listeners[artist] += 1
+    popular = sorted(listeners, key=lambda a: (-listeners[a], a))
+    by_popularity = sum(
+        artist in [a for a in popular if a not in left[member]][:10] for member, artist in missing.items()
+    )
+    assert found > 2 * by_popularity
