@@ -80,9 +80,8 @@ def stream_hot_words(
     checkpoint: str | None = None,
     lateness_seconds: int | None = None,
 ) -> DataFrame:
-    """Top 3 tokens per sliding window, each window ranked once: by default after the stream has
-    delivered all its rows (late rows included); with ``lateness_seconds``, as soon as the
-    event-time watermark passes the window's end. The report is written as its own folder."""
+    """Top 3 tokens per sliding window, late lines included. Windows are ranked after the stream has
+    delivered all its rows; with ``lateness_seconds``, as soon as that time has passed since their end."""
     out, checkpoint = _folders(spark, "stream_hot_words", out, checkpoint)
     report = J.closed_window_top_k(
         _stream(spark, tables_dir, "socket_lines"), out, checkpoint, 3, lateness_seconds

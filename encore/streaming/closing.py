@@ -80,17 +80,26 @@ def _new_messages(batch: DataFrame, stands: DataFrame) -> DataFrame:
     )
 
 
-def _closed_until(stands: DataFrame, delay_seconds: int, name: str) -> DataFrame:
+def _closed_until(stands: DataFrame, delay_seconds: int, line_delay_seconds: int, name: str) -> DataFrame:
     """The time up to which the windows of each feed are closed."""
-    delay = F.when(F.col("part").isNull(), _earlier(0)).otherwise(_earlier(delay_seconds))
+    delay = F.when(F.col("part").isNull(), _earlier(line_delay_seconds)).otherwise(_earlier(delay_seconds))
     return stands.groupBy("feed").agg(F.min(F.col("latest") - delay).alias(name))
 
 
 def closing_top_tokens(
-    messages: DataFrame, out: str, checkpoint: str, k: int, sliding: bool = False, delay_seconds: int = 10
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    k: int,
+    sliding: bool = False,
+    delay_seconds: int = 10,
+    line_delay_seconds: int = 0,
 ) -> DataFrame:
     """Places 1 to ``k`` of each feed and window, as ``(feed, window_start, window_end, place, word, n)``.
 
+    Windows of numbered feeds close ``delay_seconds`` behind the latest time, those of other feeds
+    ``line_delay_seconds``.
+
     Reports are under ``out/reports`` (:func:`reported`) as soon as windows close, late messages under
     ``out/late`` (:func:`late_messages`). The end of the input closes what is still open: the returned rows
     hold those windows too. They are not written as reports, so a run that resumes still reports them once."""
@@ -119,8 +128,8 @@ def closing_top_tokens(
             fresh.unionByName(still_open)
             .groupBy(*WINDOW, "word")
             .agg(F.sum("n").alias("n"))
-            .join(_closed_until(stood, delay_seconds, "before"), "feed", "left")
-            .join(_closed_until(stands, delay_seconds, "now"), "feed", "left")
+            .join(_closed_until(stood, delay_seconds, line_delay_seconds, "before"), "feed", "left")
+            .join(_closed_until(stands, delay_seconds, line_delay_seconds, "now"), "feed", "left")
             .persist()
         )
         closes = F.col("window_end") <= F.col("now")

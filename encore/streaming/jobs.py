@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -27,6 +26,7 @@ from pyspark.sql.types import (
 from encore.functions.text import decode_utf8
 from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
+from encore.streaming.closing import closing_top_tokens
 from encore.streaming.dedupe import (
     commit_attempt,
     committed_ids,
@@ -98,18 +98,6 @@ def minute_token_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFram
     return current(lines.sparkSession, out, "minute TIMESTAMP, word STRING, n BIGINT", ["minute", "word"], ["n"])
 
 
-REPORT_SCHEMA = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("place", IntegerType()),
-        StructField("window_end", TimestampType()),
-        StructField("word", StringType()),
-        StructField("n", LongType()),
-    ]
-)
-PROGRESS_SCHEMA = StructType([StructField("key", StringType()), StructField("max_ts", TimestampType())])
-
-
 def closed_window_top_k(
     lines: DataFrame,
     out: str,
@@ -119,49 +107,24 @@ def closed_window_top_k(
     ts: str = "received_at",
     text: str = "line",
 ) -> DataFrame:
-    """Top ``k`` tokens per sliding window, each window ranked once.
-
-    Every micro-batch adds its counts to the window table. With ``lateness_seconds`` a window is
-    ranked and reported in the batch where the event-time watermark (the latest time seen minus
-    the lateness) first passes its end; rows arriving later still count in the window table but no
-    longer change that report. Windows still open when the run ends are ranked then,
-    from all their rows; a run that resumes ranks them anew once they close. Without ``lateness_seconds`` every window is ranked at the end, so late
-    rows are always included. Reports, counts and progress are append-only keyed tables, so a
-    retried batch reports nothing twice."""
-    spark = lines.sparkSession
-    counts_table, reports, progress = f"{out}/counts", f"{out}/reports", f"{out}/progress"
-
-    def seen_until() -> object:
-        rows = current(spark, progress, PROGRESS_SCHEMA, ["key"], ["max_ts"], combine="max").collect()
-        return rows[0].max_ts if rows else None
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        partial = T.window_token_counts(T.tokens(batch, text, [ts]), ts, sliding=True)
-        merge_batch(partial, counts_table, batch_id, WINDOW_KEYS, ["n"])
-        if lateness_seconds is None:
-            return
-        latest = batch.agg(F.max(ts).alias("max_ts")).first().max_ts
-        before = seen_until()
-        now = max([t for t in (before, latest) if t is not None], default=None)
-        if now is not None:
-            lateness = F.expr(f"INTERVAL {int(lateness_seconds)} SECONDS")
-            # Windows whose end the watermark passed in this batch, and not in an earlier one.
-            closes = F.col("window_end") <= F.lit(now) - lateness
-            if before is not None:
-                closes &= F.col("window_end") > F.lit(before) - lateness
-            windows = current(spark, counts_table, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"]).where(closes)
-            report = T.top_k(windows, k, ["window_start"]).select(*REPORT_SCHEMA.fieldNames())
-            merge_batch(report, reports, batch_id, ["window_start", "place"], ["window_end", "word", "n"], combine="max")
-        if latest is not None:
-            seen = spark.createDataFrame([("all", latest)], PROGRESS_SCHEMA)
-            merge_batch(seen, progress, batch_id, ["key"], ["max_ts"], combine="max")
-
-    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
-    reported = current(spark, reports, REPORT_SCHEMA, ["window_start", "place"], ["window_end", "word", "n"], combine="max")
-    counts = current(spark, counts_table, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
-    still_open = counts.join(reported.select("window_start").distinct(), "window_start", "left_anti")
-    final = T.top_k(still_open, k, ["window_start"]).select(*REPORT_SCHEMA.fieldNames())
-    return reported.unionByName(final).select("window_start", "window_end", "place", "word", "n")
+    """Top ``k`` tokens per sliding window, from all its lines.
+
+    Windows are ranked when the stream has delivered its input. With ``lateness_seconds`` a window is
+    reported in the batch where the latest time seen, less the lateness, passes its end; a line that comes
+    later still puts that report right (:mod:`encore.streaming.closing`)."""
+    if lateness_seconds is None:
+        counts = line_window_counts(lines, f"{out}/counts", checkpoint, True, ts, text)
+        top = T.top_k(counts, k, ["window_start"])
+    else:
+        messages = lines.select(
+            F.lit("lines").alias("feed"),
+            F.lit(None).cast("int").alias("part"),
+            F.lit(None).cast("bigint").alias("number"),
+            F.col(ts).alias("at"),
+            F.col(text).alias("text"),
+        )
+        top = closing_top_tokens(messages, out, checkpoint, k, sliding=True, line_delay_seconds=lateness_seconds)
+    return top.select("window_start", "window_end", "place", "word", "n")
 
 
 def running_token_counts(words: DataFrame, out: str, checkpoint: str) -> DataFrame:

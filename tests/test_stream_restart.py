@@ -198,16 +198,12 @@ def test_watermark_closed_hot_words_on_time_ordered_input(spark, odd_dir, scratc
     assert len(committed_batches(spark, f"{scratch}/out/reports")) >= 2
 
 
-def test_watermark_closed_hot_words_report_each_window_once(spark, odd_dir, scratch):
+def test_late_lines_put_a_reported_window_right(spark, odd_dir, scratch):
+    from tests.compare import assert_same_bag
+
     table = pq.read_table(os.path.join(odd_dir, "socket_lines.parquet"))
     src = f"{scratch}/src"
     _write_parts(table, src, 4, 0, 4)
     lines = table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1)
-    got = J.closed_window_top_k(lines, f"{scratch}/out", f"{scratch}/ck", 3, lateness_seconds=0).collect()
-    keys = [(r.window_start, r.place) for r in got]
-    assert len(keys) == len(set(keys))
-    con, sql = _hot_words_sql(odd_dir)
-    # A window ranked when it closed may hold fewer tokens than its final count; every window is
-    # still reported, once.
-    want = {brute.micros(r[0]) for r in con.execute(sql).fetchall()}
-    assert {brute.micros(r.window_start) for r in got} == want
+    got = J.closed_window_top_k(lines, f"{scratch}/out", f"{scratch}/ck", 3, lateness_seconds=0)
+    assert_same_bag(got, *_hot_words_sql(odd_dir))
