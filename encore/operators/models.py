@@ -1,8 +1,8 @@
 """Model-based listening jobs built on Spark MLlib.
 
 * recommendations: implicit-feedback ALS on per-(listener, artist) play totals; each listener gets
-  the best-scoring artists they have not played among those nearest to them. The search widens with the
-  number of artists played, so ``k`` are left when the catalogue allows it: no listener is cut short.
+  the best-scoring artists they have not played. Only groups of artists that cannot reach a listener's
+  best ``k`` are left unscored, so the result is that of scoring every pair.
 * taste clusters: k-means on each listener's normalised play profile over all artists, hashed to a
   fixed number of dimensions.
 """
@@ -102,22 +102,23 @@ def recommend(
     )
 
 
-def _nearest_first(vectors: pd.Series, centres: np.ndarray):
-    """Chunks of ``vectors`` with their products with all ``centres``, so that no matrix grows large."""
-    rows = max(1, 4_000_000 // len(centres))
+def _products(vectors: pd.Series, others: np.ndarray):
+    """Products of ``vectors`` with all ``others``, in chunks of vectors, so that no matrix grows large."""
+    rows = max(1, 4_000_000 // len(others))
     for start in range(0, len(vectors), rows):
-        yield np.stack(vectors.iloc[start : start + rows]) @ centres.T
+        yield np.stack(vectors.iloc[start : start + rows]) @ others.T
 
 
 def best_unplayed(
     listeners: DataFrame, artists: DataFrame, played: DataFrame, k: int, rank: int, at_least: int = 500
 ) -> DataFrame:
-    """``(user_id_ix, place, artist_id_ix, score)``: ``k`` unplayed artists of high score per listener.
+    """``(user_id_ix, place, artist_id_ix, score)``: the ``k`` unplayed artists of highest score per listener.
 
-    ``listeners`` and ``artists`` hold factors ``(id, features)``. Scoring every pair would grow with the
-    square of the data. Instead artists are put into cells around as many centres as the square root of
-    their number, and each listener scores the artists of their nearest cells alone: as many cells as hold
-    ``at_least`` artists more than the listener has played, so ``k`` are left wherever there are that many."""
+    ``listeners`` and ``artists`` hold factors ``(id, features)``. Artists are put into cells around as many
+    centres as the square root of their number. Each listener first scores the artists of their nearest
+    cells: as many cells as hold ``at_least`` artists more than the listener has played. Of the other cells
+    they then score each whose range of factors allows a score as high as the ``k``-th found so far. The
+    cells left out hold no better artist."""
     # Brought to one length by one more dimension, the artists nearest to a listener score highest.
     square = reduce(lambda x, y: x + y, [F.col("features")[i] * F.col("features")[i] for i in range(rank)])
     sized = artists.withColumn("square", square)
@@ -134,40 +135,68 @@ def best_unplayed(
 
     @F.pandas_udf("int")
     def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([near.argmax(axis=1) for near in _nearest_first(vectors, centres)]))
+        return pd.Series(np.concatenate([near.argmax(axis=1) for near in _products(vectors, centres)]))
 
     celled = even.select("artist_id_ix", "artist", nearest("even").alias("cell")).checkpoint()
     sizes = np.zeros(len(centres), dtype="int64")
-    for row in celled.groupBy("cell").count().collect():
-        sizes[row.cell] = row["count"]
+    low, high = np.zeros((2, len(centres), rank))
+    smallest, largest = (F.array(*[way(F.col("artist")[i]) for i in range(rank)]) for way in (F.min, F.max))
+    for cell, *held in celled.groupBy("cell").agg(F.count(F.lit(1)), smallest, largest).collect():
+        sizes[cell], low[cell], high[cell] = held
+    # Slightly wider than the artists, so that rounding leaves out no cell.
+    margin = 1e-9 * np.maximum(np.abs(low), np.abs(high))
+    # A score is highest with the largest factors where the listener's are positive, else with the smallest.
+    limits = np.hstack([high + margin, low - margin])
 
     @F.pandas_udf("array<int>")
     def cells_to_search(vectors: pd.Series, needed: pd.Series) -> pd.Series:
         found = []
-        for near in _nearest_first(vectors, centres[:, :rank]):
+        for near in _products(vectors, centres[:, :rank]):
             for order in np.argsort(-near, axis=1):
                 enough = np.searchsorted(sizes[order].cumsum(), needed.iloc[len(found)]) + 1
                 found.append(order[:enough])
         return pd.Series(found)
 
+    @F.pandas_udf("array<int>")
+    def cells_left(vectors: pd.Series, searched: pd.Series, reached: pd.Series) -> pd.Series:
+        found = []
+        signed = vectors.map(lambda v: np.concatenate([np.maximum(v, 0), np.minimum(v, 0)]))
+        for highest in _products(signed, limits):
+            for bounds in highest:
+                cells = np.flatnonzero((bounds >= reached.iloc[len(found)]) & (sizes > 0))
+                found.append(np.setdiff1d(cells, searched.iloc[len(found)]))
+        return pd.Series(found)
+
     known = played.join(celled.select("artist_id_ix", "cell"), "artist_id_ix")
     known = known.groupBy("user_id_ix", "cell").agg(F.collect_list("artist_id_ix").alias("known"))
+    score = reduce(lambda x, y: x + y, [F.col("listener")[i].cast("double") * F.col("artist")[i] for i in range(rank)])
+    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "artist_id_ix")
+
+    def scored(searches: DataFrame) -> DataFrame:
+        return (
+            searches.join(known, ["user_id_ix", "cell"], "left")
+            .join(celled, "cell")
+            .where(F.col("known").isNull() | ~F.array_contains("known", F.col("artist_id_ix")))
+            .select("user_id_ix", "artist_id_ix", score.alias("score"))
+        )
+
+    def best(scores: DataFrame) -> DataFrame:
+        return scores.withColumn("place", F.row_number().over(order).cast("int")).where(F.col("place") <= k)
+
     needed = played.groupBy("user_id_ix").agg((F.count(F.lit(1)) + max(k, at_least)).alias("needed"))
-    searches = (
+    near = (
         listeners.select(F.col("id").alias("user_id_ix"), F.col("features").alias("listener"))
         .join(needed, "user_id_ix")
-        .select("user_id_ix", "listener", F.explode(cells_to_search("listener", "needed")).alias("cell"))
-        .join(known, ["user_id_ix", "cell"], "left")
+        .select("user_id_ix", "listener", cells_to_search("listener", "needed").alias("cells"))
+        .checkpoint()
     )
-    score = reduce(lambda x, y: x + y, [F.col("listener")[i].cast("double") * F.col("artist")[i] for i in range(rank)])
-    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "artist_id_ix")
-    return (
-        searches.join(celled, "cell")
-        .where(F.col("known").isNull() | ~F.array_contains("known", F.col("artist_id_ix")))
-        .select("user_id_ix", "artist_id_ix", score.alias("score"))
-        .withColumn("place", F.row_number().over(order).cast("int"))
-        .where(F.col("place") <= k)
+    found = best(scored(near.select("user_id_ix", "listener", F.explode("cells").alias("cell")))).checkpoint()
+    # Who has fewer than k so far has searched every cell.
+    reached = found.where(F.col("place") == k).select("user_id_ix", F.col("score").alias("reached"))
+    rest = near.join(reached, "user_id_ix").select(
+        "user_id_ix", "listener", F.explode(cells_left("listener", "cells", "reached")).alias("cell")
     )
+    return best(found.drop("place").unionByName(scored(rest)))
 
 
 def taste_clusters(plays: DataFrame, clusters: int = 8, slots: int = 4096, seed: int = 42) -> DataFrame:

@@ -209,6 +209,30 @@ def test_recommendations_recover_held_out_artists(spark, odd_dir):
     assert hits / users > 5 * chance
 
 
+def test_best_unplayed_artists_equal_those_of_all_pairs(spark):
+    import numpy as np
+
+    from encore.operators.models import best_unplayed
+
+    chance, rank, k = np.random.default_rng(5), 6, 10
+    artists = chance.normal(size=(3000, rank)).astype("float32")
+    listeners = chance.normal(size=(40, rank)).astype("float32")
+    scores = listeners.astype("float64") @ artists.T.astype("float64")
+    # Each listener has played the five artists that suit them best, and the first one all but four.
+    played = {(u, int(a)) for u in range(40) for a in np.argsort(-scores[u])[:5]} | {(0, a) for a in range(2996)}
+    tables = [
+        spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(t)], "id int, features array<float>")
+        for t in (listeners, artists)
+    ]
+    pairs = spark.createDataFrame(sorted(played), "user_id_ix int, artist_id_ix int")
+    expected = set()
+    for u in range(40):
+        left = [a for a in np.argsort(-scores[u]).tolist() if (u, a) not in played]
+        expected |= {(u, place, a) for place, a in enumerate(left[:k], 1)}
+    rows = best_unplayed(*tables, pairs, k, rank).collect()
+    assert {(r.user_id_ix, r.place, r.artist_id_ix) for r in rows} == expected
+
+
 def test_recommendations_beat_the_popular_artists(spark, sf001):
     """One artist of each member is hidden; the model finds it more often than a list of popular artists."""
     from pyspark.sql import Window
