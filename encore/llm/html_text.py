@@ -74,9 +74,12 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, around, article
         self._count = self._links = self._hidden = 0
+        self._head = False
         self._block: Block | None = None
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag in BLOCKS and self._head and self._hidden == 1:  # the end tag of a head can be left out
+            self._head, self._hidden = False, 0
         if tag in BLOCKS:
             self._block = None
             while self._open[-1][0] in CLOSED_BY_NEXT and (tag == self._open[-1][0] or self._open[-1][0] == "p"):
@@ -85,8 +88,9 @@ class _Blocks(HTMLParser):
             self.handle_data(" ")
         if tag == "a":
             self._links += 1
-        if tag in HIDDEN:
+        if tag in HIDDEN and not (tag == "head" and self._head):
             self._hidden += 1
+            self._head = self._head or tag == "head"
         if tag in BLOCKS and tag not in VOID:
             _, _, around, article = self._open[-1]
             marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "aria-label"))
@@ -98,8 +102,9 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self._links = max(0, self._links - 1)
-        if tag in HIDDEN:
+        if tag in HIDDEN and (tag != "head" or self._head):
             self._hidden = max(0, self._hidden - 1)
+            self._head = self._head and tag != "head"
         if tag in BLOCKS:
             self._block = None
             for i in range(len(self._open) - 1, 0, -1):
@@ -168,12 +173,10 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space within a block becomes one blank.
     """
-    html = html or ""
-    if html.rfind("<!--") > html.rfind("-->"):  # a comment that is never closed runs to the end
-        html = html[: html.rfind("<!--")]
     parser = _Blocks()
-    parser.feed(html)
-    parser.close()
+    parser.feed(html or "")
+    if not parser.rawdata.startswith("<!--"):  # a comment that is never closed runs to the end
+        parser.close()
     blocks = []
     for block in parser.blocks:
         block.text = " ".join("".join(block.parts).split())

@@ -108,3 +108,13 @@ def test_tokens_of_a_column(spark, library):
         assert list(r["ids"]) == library.encode(r["text"] or "", add_bos=True, add_eos=True)
         assert r["back"] == (r["text"] or "")
     assert got.where(F.lit(False)).count() == 0
+
+
+def test_open_heads_and_comment_marks_keep_the_article():
+    # Pages made up for the test.
+    article = "The ferry leaves the harbour at nine and it is back before the evening, as it was in all the years before."
+    body = f"<body><article><p>{article}</p></article>"
+    assert html_text.main_text(f"<html><head><title>Ferry</title>{body}") == article
+    assert html_text.main_text(f"<head><title>Ferry</title></head><script>var a = '<!--';</script>{body}") == article
+    assert html_text.main_text(f'<body><div title="<!--"></div><article><p>{article}</p></article>') == article
+    assert html_text.main_text(f"{body}<!-- never closed <p>{article}</p>") == article
