@@ -1,19 +1,25 @@
-"""The operators of this subpackage over whole tables, each a function of (spark, tables_dir)."""
+"""The operators of this subpackage over whole tables: functions of (spark, tables_dir), or of the table itself
+where a caller may want to change it first."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.llm import (
+    chat,
+    conversation_repair,
     exact_dedup,
+    hard_negatives,
     html_text,
+    line_dedup,
     mixing,
     near_dedup,
     quality_classifier,
     quality_rules,
     substring_dedup,
     tokenizer,
+    url_rules,
 )
 from encore.llm.store import landed
 from encore.sources.tables import table_path
@@ -31,6 +37,52 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def formatted_conversations(rows: DataFrame) -> DataFrame:
+    """Digests of each conversation in ``rows`` (conv_id, turn, role, text), as read back from its formatted text."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    messages = rows.withColumn("node", F.row_number().over(order)).select(
+        F.col("conv_id").alias("tree"),
+        "node",
+        F.when(F.col("node") > 1, F.col("node") - 1).alias("parent"),
+        "role",
+        "text",
+        F.length("text").alias("score"),
+    )
+    said = F.transform("back.turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learned = F.array_join("back.learned", "")
+    return chat.conversations(messages).withColumn("back", chat.read_back()).select(
+        F.col("tree").alias("conv_id"),
+        F.size("back.turns").cast("bigint").alias("n_turns"),
+        F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length(learned).cast("bigint").alias("loss_chars"),
+        F.sha2(learned.cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+def page_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Host, path, rule and verdict of each url in ``pages`` (page_id, url)."""
+    return url_rules.judge(pages.select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repaired_conversations(rows: DataFrame) -> DataFrame:
+    """Faults of each conversation in ``rows`` (conv_id, turn, role, text), and its cheapest repair."""
+    return conversation_repair.repair(rows)
+
+
+def mined_negatives(vectors: DataFrame, is_anchor: Column) -> DataFrame:
+    """The hardest negatives for each anchor and positive in ``vectors`` (vec_id, label, embedding)."""
+    return hard_negatives.mine(vectors, is_anchor)
+
+
+def shared_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What removing lines that many documents share leaves of each: counts of lines and a hash of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    )
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What removing repeated passages leaves of each document: counts of words and a hash of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
