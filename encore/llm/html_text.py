@@ -4,11 +4,15 @@ The first pass decides what it can: blocks inside menus, adverts, comments and t
 are blocks made of links; long blocks with many stop words, or of some length in an article, are text.
 Short blocks stay open. The second pass gives each the label of the nearest decided block, where leaving
 the surrounding element counts as a greater distance than any number of blocks within it.
+
+Some pages wrap their article in what looks like a part around it: a form around the whole page, a widget, a
+layout class. So a mark of that kind is ignored where nearly all the text of the page is inside it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,8 +34,9 @@ STOP_WORDS = frozenset(
 )
 #: Elements whose text is never shown.
 HIDDEN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object", "select", "textarea", "canvas"}
-#: Elements around the article.
-AROUND = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
+#: Elements around the article. Those in the second set may also wrap it.
+AROUND = {"nav", "footer", "menu", "dialog", "button"}
+MAYBE_AROUND = {"aside", "form"}
 #: Elements that begin a block of their own.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "dialog", "div", "dl", "dt",
@@ -42,24 +47,43 @@ BLOCKS = {
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that a block's start closes if they are still open.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th"}
-#: Words in a class, id or role that mark what is not part of the article.
+#: Words in the names of classes, ids and roles that mark what is not part of the article: readers' comments, and
+#: parts of a page that may also wrap the article.
+COMMENTS = re.compile(r"comments?|disqus|replies", re.IGNORECASE)
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|"
-    r"gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|replies|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"ads?|advert\w*|adsense|banner|breadcrumbs?|consent|cookies?|copyright|footer|gdpr|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
+    r"toolbar|widget",
     re.IGNORECASE,
 )
+#: First words of names that tell about the rest of the page, such as has-sidebar.
+ABOUT_OTHERS = {"has", "is", "no", "not", "with", "without"}
+#: Characters of scripts that say in one what others say in about three letters.
+DENSE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 LONG, SHORT = 200, 70
 MANY_LINKS, MANY_STOP_WORDS, SOME_STOP_WORDS = 0.5, 0.25, 0.1
+#: An element with more than this share of the text of a page holds the article.
+MOST = 0.75
+
+
+def _marks(names: str) -> tuple[bool, bool]:
+    """Whether the names mark readers' comments, and whether they mark another part around the article."""
+    words = [re.split("[_-]+", name) for name in names.split()]
+    words = [word for parts in words if parts[0].lower() not in ABOUT_OTHERS for word in parts]
+    return any(map(COMMENTS.fullmatch, words)), any(map(MARKED.fullmatch, words))
 
 
 @dataclass
 class Block:
-    """Text of one block: where it is (``inside``, the numbers of the open elements) and what it is made of."""
+    """Text of one block: where it is (``inside``, the numbers of the open elements) and what it is made of.
+
+    ``marks`` are the numbers of the elements that may be parts around the article."""
 
     inside: tuple[int, ...]
     around: bool
+    marks: frozenset[int]
     article: bool
+    heading: bool
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     good: bool | None = None
@@ -72,7 +96,8 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, number, around, article
+        # tag, number, around, marks, article
+        self._open: list[tuple[str, int, bool, frozenset[int], bool]] = [("", 0, False, frozenset(), False)]
         self._count = self._links = self._hidden = 0
         self._head = False
         self._block: Block | None = None
@@ -92,12 +117,14 @@ class _Blocks(HTMLParser):
             self._hidden += 1
             self._head = self._head or tag == "head"
         if tag in BLOCKS and tag not in VOID:
-            _, _, around, article = self._open[-1]
-            marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "aria-label"))
-            around = around or tag in AROUND or (tag == "header" and not article)
-            around = around or (tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
+            _, _, around, marks, article = self._open[-1]
+            names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "aria-label"))
+            comments, marked = _marks(names) if tag not in ("html", "body", "article", "main") else (False, False)
             self._count += 1
-            self._open.append((tag, self._count, around, article or tag in ("article", "main")))
+            if marked or tag in MAYBE_AROUND or (tag == "header" and not article):
+                marks = marks | {self._count}
+            is_article = article or tag in ("article", "main")
+            self._open.append((tag, self._count, around or comments or tag in AROUND, marks, is_article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -119,8 +146,9 @@ class _Blocks(HTMLParser):
         if self._block is None:
             if not data.strip():
                 return
-            _, _, around, article = self._open[-1]
-            self._block = Block(tuple(number for _, number, _, _ in self._open), around, article)
+            tag, _, around, marks, article = self._open[-1]
+            inside = tuple(element[1] for element in self._open)
+            self._block = Block(inside, around, marks, article, bool(re.fullmatch("h[1-6]", tag)))
             self.blocks.append(self._block)
         self._block.parts.append(data)
         if self._links:
@@ -128,20 +156,42 @@ class _Blocks(HTMLParser):
 
 
 def _decide(block: Block) -> bool | None:
-    """First pass: text, not text, or open."""
+    """First pass: text, not text, or open; marks are not looked at."""
     words = block.text.lower().split()
     stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-    if block.around or block.linked > MANY_LINKS * len(block.text):
+    size = len(block.text) + 2 * len(DENSE.findall(block.text))
+    if block.around:
         return False
+    if block.linked > MANY_LINKS * len(block.text):
+        return None if block.heading else False  # headlines often link to their own page
     if block.article:
-        return True if len(block.text) >= SHORT else None
-    if len(block.text) >= LONG:
-        return stops >= SOME_STOP_WORDS or None
-    if len(block.text) >= SHORT and stops >= MANY_STOP_WORDS:
+        return True if size >= SHORT else None
+    if size >= LONG:
+        return stops >= SOME_STOP_WORDS or stops == 0 or None  # no stop word at all: a language not listed
+    if size >= SHORT and stops >= MANY_STOP_WORDS:
         return True
     return None
 
 
+def _unwrap(blocks: list[Block]) -> None:
+    """Blocks in marked elements are no text, but for elements that hold nearly all the text there is.
+
+    Where an article is outside, only an element within an article can be one of those. An article whose text is
+    all in marked elements, one for each paragraph, keeps them."""
+    found = any(block.article and not block.marks and block.good is not False for block in blocks)
+    total, held = 0, Counter()
+    for block in blocks:
+        if block.good or (block.good is None and not block.marks):
+            total += len(block.text)
+            if block.article or not found:
+                held.update(dict.fromkeys(block.marks, len(block.text)))
+    wrappers = {mark for mark, size in held.items() if size > MOST * total}
+    bare = not wrappers and not any(block.good and not block.marks for block in blocks)
+    for block in blocks:
+        if block.marks - wrappers and not (bare and block.article):
+            block.good = False
+
+
 def _steps(a: tuple[int, ...], b: tuple[int, ...]) -> int:
     """Elements to leave on the way from one block to another, not counting the blocks' own."""
     shared = sum(1 for x, y in zip(a, b, strict=False) if x == y)
@@ -183,6 +233,7 @@ def main_text(html: str | None) -> str:
         if block.text:
             block.good = _decide(block)
             blocks.append(block)
+    _unwrap(blocks)
     _inherit(blocks)
     return "\n".join(block.text for block in blocks if block.good)
 
