@@ -22,7 +22,6 @@ from encore.sources.streams import table_stream, union_streams
 from encore.sources.tables import TABLE_COLUMNS, read_table, table_path
 from encore.streaming import jobs as J
 from encore.streaming.closing import closing_top_tokens
-from encore.streaming.upsert import current
 
 MAX_FILES_PER_TRIGGER = 8
 
@@ -89,21 +88,17 @@ def stream_hot_words(
     return _write_report(spark, report, out)
 
 
-def stream_running_token_counts(
-    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
+def stream_running_token_counts(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Running count of every token since the stream started, kept in the state store."""
-    out, checkpoint = _folders(spark, "stream_running_token_counts", out, checkpoint)
+    _, checkpoint = _folders(spark, "stream_running_token_counts", None, checkpoint)
     words = T.tokens(_stream(spark, tables_dir, "socket_lines"), "line")
-    return J.running_token_counts(words, out, checkpoint)
+    return J.running_token_counts(words, checkpoint)
 
 
-def stream_new_tokens_per_batch(
-    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
-) -> DataFrame:
+def stream_new_tokens_per_batch(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Tokens seen for the first time, per 5-second window."""
-    out, checkpoint = _folders(spark, "stream_new_tokens_per_batch", out, checkpoint)
-    return J.new_tokens_per_window(_stream(spark, tables_dir, "socket_lines"), out, checkpoint)
+    _, checkpoint = _folders(spark, "stream_new_tokens_per_batch", None, checkpoint)
+    return J.new_tokens_per_window(_stream(spark, tables_dir, "socket_lines"), checkpoint)
 
 
 def stream_distinct_tokens_approx(
@@ -206,12 +201,6 @@ def spool_file_manifest(spark: SparkSession, tables_dir: str | None) -> DataFram
 # Topic records ---------------------------------------------------------------------------------
 
 
-def _topics(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Topic names present in the feed (a handful; read from the topic column only)."""
-    rows = read_table(spark, tables_dir, "topic_records").select("topic").where("topic is not null").distinct().collect()
-    return sorted(r.topic for r in rows)
-
-
 def topic_batch_token_counts(
     spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
@@ -225,19 +214,9 @@ def topic_fanin_token_counts(
 ) -> DataFrame:
     """Token counts per 5-second window over all topics.
 
-    Each topic has its own reader, query and checkpoint, so a topic that appears later joins in when the
-    job is called again, and the others resume where they were."""
+    One query reads all topics, so they count side by side while it runs, and a topic that appears later joins in."""
     out, checkpoint = _folders(spark, "topic_fanin_token_counts", out, checkpoint)
-    records = _stream(spark, tables_dir, "topic_records")
-    readers = {t.encode().hex(): records.where(F.col("topic") == F.lit(t)) for t in _topics(spark, tables_dir)}
-    counts = [
-        J.topic_window_counts(reader, f"{out}/{name}", f"{checkpoint}/{name}")
-        for name, reader in (readers or {"none": records}).items()
-    ]
-    return merged_over_topics(union_streams(counts))
-
-
-def merged_over_topics(counts: DataFrame) -> DataFrame:
+    counts = J.topic_window_counts(_stream(spark, tables_dir, "topic_records"), out, checkpoint)
     return counts.groupBy("window_start", "window_end", "word").agg(F.sum("n").alias("n"))
 
 
@@ -370,9 +349,4 @@ def user_artist_totals_upsert(
 ) -> DataFrame:
     """Per-(user, artist) totals maintained by merging micro-batches of listening rows."""
     table, checkpoint = _folders(spark, "user_artist_totals_upsert", table, checkpoint)
-    plays = _stream(spark, tables_dir, "artist_plays")
-    J.user_artist_upserts(plays, table, checkpoint)
-    return current(spark, table, UPSERT_SCHEMA, ["user_id", "artist_id"], ["total_plays", "play_rows"])
-
-
-UPSERT_SCHEMA = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"
+    return J.user_artist_totals(_stream(spark, tables_dir, "artist_plays"), table, checkpoint)

@@ -1,18 +1,17 @@
-"""Top tokens of each window, reported once, when the window closes.
+"""Top tokens of each window of many feeds, reported when the window closes.
 
-The input has one row per message: ``feed``, ``part``, ``number``, ``at`` and ``text``. Messages of a part
-arrive in the order of their numbers; a number that was there before is a copy and does not count. The
-watermark at a message is the latest time among smaller numbers of its part, less a delay. A message is late
-for every window that ends at or before its watermark: it does not count there and goes to an output of its
-own. All this depends on the messages alone, so it does not matter how they fall into micro-batches.
+The input has one row per message: ``feed``, ``part``, ``number``, ``at`` and ``text``. A message whose feed, part and
+number were there before is a copy. The watermark at a message is the latest time among smaller numbers of its part,
+less a delay, and the message is late for every window that ends by then. Put the other way round: for each part and
+window there is a first number whose time is past the window's end by the delay, and messages behind it are late. So
+whether a message counts depends on the messages alone, not on the order in which files or batches bring them.
 
 A feed without parts and numbers (both null) has no late messages: its lines are stamped as they are taken.
 
-A window closes once the watermarks of all parts of its feed seen so far have passed its end. Between batches
-only two small tables are handed on: where each part stands, and the counts of open windows. The work of a
-batch so depends on its own messages and on the open windows, not on the history. Where a message still counts
-in a window that was reported (a part that is new, a line stamped behind the others), the closed counts of
-that window are looked up and its report is put right.
+A window closes once all parts of its feed seen so far have passed its end by the delay. Each batch writes its messages,
+and a summary of them by second. It then works out the windows that it closes, and those closed ones whose messages or
+first late number it changes. A later report of a window replaces the one before. A batch reads the messages of the
+hours in which such windows lie, and the summaries.
 """
 
 from __future__ import annotations
@@ -21,69 +20,71 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators import tokens as T
+from encore.sources.streams import union_streams
+from encore.streaming.batches import read_batches, write_batch
 from encore.streaming.runner import run_available
-from encore.streaming.upsert import current, merge_batch, replace_rows, rows_before
 
 PART = ["feed", "part"]
 WINDOW = ["feed", "window_start", "window_end"]
-PLACES = "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, place INT"
-COUNTS = "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT"
-STANDS = "feed STRING, part INT, last BIGINT, latest TIMESTAMP"
-LATE = "feed STRING, part INT, number BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, at TIMESTAMP, text STRING"
-LATE_KEYS = ["feed", "part", "number", "window_start", "window_end"]
+WINDOWS = "feed STRING, window_start TIMESTAMP, window_end TIMESTAMP"
+MESSAGES = "feed STRING, part INT, number BIGINT, at TIMESTAMP, text STRING, hour BIGINT"
+SECONDS = "feed STRING, part INT, at TIMESTAMP, low BIGINT, high BIGINT, latest TIMESTAMP"
 
-#: Messages per block of the two-level scan that finds the latest earlier time.
-BLOCK_ROWS = 100_000
 
+def _hour(at: str):
+    return F.floor(F.unix_seconds(at) / 3600).cast("bigint")
 
-def _earlier(seconds: int):
-    return F.make_dt_interval(secs=F.lit(seconds))
 
-
-def with_watermark(messages: DataFrame, stands: DataFrame, delay_seconds: int) -> DataFrame:
-    """Numbered ``messages`` with their ``watermark``; null at the first message of a part.
-
-    A part is cut into blocks of numbers. The latest time before a message is that of the blocks before, of
-    its own block up to it, or of ``stands`` (earlier batches), so no task scans a whole part."""
-    spans = messages.groupBy(*PART).agg(
-        F.min("number").alias("low"),
-        (F.max("number") - F.min("number") + 1).alias("width"),
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"),
-    )
-    block = F.floor((F.col("number") - F.col("low")) / F.col("width") * F.col("blocks"))
-    blocked = messages.join(spans, PART).withColumn("block", block).drop("low", "width", "blocks")
-    before = Window.partitionBy(*PART).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    inside = Window.partitionBy(*PART, "block").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        blocked.groupBy(*PART, "block")
-        .agg(F.max("at").alias("latest_at"))
-        .select(*PART, "block", F.max("latest_at").over(before).alias("carried"))
-    )
-    latest = F.greatest("inside", "carried", "latest")
-    return (
-        blocked.withColumn("inside", F.max("at").over(inside))
-        .join(carried, [*PART, "block"])
-        .join(stands.select(*PART, "latest"), PART, "left")
-        .withColumn("watermark", latest - _earlier(delay_seconds))
-        .select(*messages.columns, "watermark")
+def _seconds(messages: DataFrame) -> DataFrame:
+    """Lowest and highest number and latest time of each second of each part."""
+    return messages.groupBy(*PART, F.date_trunc("second", "at").alias("at")).agg(
+        F.min("number").alias("low"), F.max("number").alias("high"), F.max("at").alias("latest")
     )
 
 
-def _new_messages(batch: DataFrame, stands: DataFrame) -> DataFrame:
-    """Numbered messages of ``batch`` without copies."""
-    known = stands.select(*PART, "last")
-    numbered = batch.where(F.col("number").isNotNull()).dropDuplicates([*PART, "number"])
-    return (
-        numbered.join(known, PART, "left")
-        .where(F.col("last").isNull() | (F.col("number") > F.col("last")))
-        .drop("last")
+def first_late_numbers(windows: DataFrame, seconds: DataFrame, delay_seconds: int) -> DataFrame:
+    """For each part and window end in ``windows``, the ``limit`` behind which numbers are late; null if there is none."""
+    asked = windows.select(
+        *PART, "window_end", (F.col("window_end") + F.make_dt_interval(secs=F.lit(delay_seconds))).alias("at")
+    ).distinct()
+    known = seconds.where("low is not null").select(*PART, "at", "low")
+    # From the latest time backwards, the lowest number so far.
+    later = Window.partitionBy(*PART).orderBy(F.desc("at"))
+    both = asked.unionByName(known, allowMissingColumns=True).withColumn("limit", F.min("low").over(later))
+    return both.where("window_end is not null").select(*PART, "window_end", "limit")
+
+
+def judged(messages: DataFrame, seconds: DataFrame, delay_seconds: int, sliding: bool) -> DataFrame:
+    """Each message once in each of its windows, with ``late``."""
+    numbered = messages.where("number is not null").dropDuplicates([*PART, "number"])
+    placed = T.windowed(numbered.unionByName(messages.where("number is null")), "at", sliding)
+    limits = first_late_numbers(placed, seconds, delay_seconds)
+    late = F.coalesce(F.col("number") > F.col("limit"), F.lit(False))
+    return placed.join(limits, [*PART, "window_end"], "left").withColumn("late", late).drop("limit")
+
+
+def _top(placed: DataFrame, k: int) -> DataFrame:
+    counts = T.tokens(placed.where("not late"), "text", WINDOW).groupBy(*WINDOW, "word").agg(F.count(F.lit(1)).alias("n"))
+    return T.top_k(counts, k, WINDOW).select(*WINDOW, "place", "word", "n")
+
+
+def _changed_windows(seconds: DataFrame, batch_id: int, sliding: bool, delay_seconds: int, line_delay_seconds: int) -> DataFrame:
+    """Windows that batch ``batch_id`` has messages for, closes, or may judge anew, and whether they are ``closed``."""
+    delay = F.make_dt_interval(secs=F.when(F.col("part").isNull(), line_delay_seconds).otherwise(delay_seconds))
+    is_new = F.col("batch_id") == batch_id
+    parts = seconds.groupBy(*PART).agg(
+        (F.max("latest") - delay).alias("now"),
+        (F.max(F.when(~is_new, F.col("latest"))) - delay).alias("before"),
+        # Numbers below known ones may turn messages late that were not.
+        (F.min(F.when(is_new, F.col("low"))) < F.max(F.when(~is_new, F.col("high")))).alias("goes_back"),
     )
-
-
-def _closed_until(stands: DataFrame, delay_seconds: int, line_delay_seconds: int, name: str) -> DataFrame:
-    """The time up to which the windows of each feed are closed."""
-    delay = F.when(F.col("part").isNull(), _earlier(line_delay_seconds)).otherwise(_earlier(delay_seconds))
-    return stands.groupBy("feed").agg(F.min(F.col("latest") - delay).alias(name))
+    feeds = parts.groupBy("feed").agg(
+        F.min("now").alias("now"), F.min("before").alias("before"), F.coalesce(F.bool_or("goes_back"), F.lit(False)).alias("goes_back")
+    )
+    windows = T.windowed(seconds, "at", sliding).groupBy(*WINDOW).agg(F.bool_or(is_new).alias("is_new"))
+    closed = F.col("window_end") <= F.col("now")
+    closes = closed & F.coalesce(F.col("window_end") > F.col("before"), F.lit(True))
+    return windows.join(feeds, "feed").where(F.col("is_new") | closes | F.col("goes_back")).select(*WINDOW, closed.alias("closed"))
 
 
 def closing_top_tokens(
@@ -100,72 +101,51 @@ def closing_top_tokens(
     Windows of numbered feeds close ``delay_seconds`` behind the latest time, those of other feeds
     ``line_delay_seconds``.
 
-    Reports are under ``out/reports`` (:func:`reported`) as soon as windows close, late messages under
-    ``out/late`` (:func:`late_messages`). The end of the input closes what is still open: the returned rows
-    hold those windows too. They are not written as reports, so a run that resumes still reports them once."""
+    Reports can be read as soon as windows close (:func:`reported`), late messages as they come
+    (:func:`late_messages`). The end of the input closes what is still open: the returned rows hold those windows too.
+    They are not written as reports, so a run that resumes still reports them once they close."""
     spark = messages.sparkSession
 
+    def placed_in(windows: DataFrame, seconds: DataFrame) -> DataFrame:
+        ends = windows.select(_hour("window_start").alias("a"), _hour("window_end").alias("b"))
+        hours = [r.hour for r in ends.select(F.explode(F.array("a", "b")).alias("hour")).distinct().collect()]
+        held = read_batches(spark, f"{out}/messages", MESSAGES).where(F.col("hour").isin(hours)).drop("hour", "batch_id")
+        return judged(held, seconds, delay_seconds, sliding).join(windows, WINDOW, "left_semi")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stood = rows_before(spark, f"{out}/stands", batch_id, STANDS)
-        still_open = rows_before(spark, f"{out}/open", batch_id, COUNTS)
-        batch = batch.persist()
-        numbered = with_watermark(_new_messages(batch, stood), stood, delay_seconds)
-        plain = batch.where(F.col("number").isNull()).withColumn("watermark", F.lit(None).cast("timestamp"))
-        placed = T.windowed(numbered.unionByName(plain), "at", sliding).persist()
-        is_late = F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False))
-        late = placed.where(is_late).select(*LATE_KEYS, "at", "text")
-        merge_batch(late, f"{out}/late", batch_id, LATE_KEYS, ["at", "text"], combine="max")
-
-        stands = (
-            batch.groupBy(*PART)
-            .agg(F.max("number").alias("last"), F.max("at").alias("latest"))
-            .unionByName(stood)
-            .groupBy(*PART)
-            .agg(F.max("last").alias("last"), F.max("latest").alias("latest"))
-        )
-        fresh = T.tokens(placed.where(~is_late), "text", WINDOW).groupBy(*WINDOW, "word").agg(F.count(F.lit(1)).alias("n"))
-        counts = (
-            fresh.unionByName(still_open)
-            .groupBy(*WINDOW, "word")
-            .agg(F.sum("n").alias("n"))
-            .join(_closed_until(stood, delay_seconds, line_delay_seconds, "before"), "feed", "left")
-            .join(_closed_until(stands, delay_seconds, line_delay_seconds, "now"), "feed", "left")
-            .persist()
-        )
-        closes = F.col("window_end") <= F.col("now")
-        closing = counts.where(closes).select(*WINDOW, "word", "n")
-        again = counts.where(closes & (F.col("window_end") <= F.col("before"))).select(*WINDOW).distinct()
-        final = closing
-        if not again.isEmpty():
-            closed = rows_closed(spark, out).join(again, WINDOW, "left_semi")
-            final = closing.unionByName(closed).groupBy(*WINDOW, "word").agg(F.sum("n").alias("n"))
-        # Of two reports of a place the later one holds.
-        entry = F.struct(F.lit(batch_id).cast("bigint").alias("batch"), "n", "word").alias("entry")
-        report = T.top_k(final, k, WINDOW).select(*WINDOW, "place", entry)
-        merge_batch(report, f"{out}/reports", batch_id, [*WINDOW, "place"], ["entry"], combine="max")
-        merge_batch(closing, f"{out}/closed", batch_id, [*WINDOW, "word"], ["n"])
-        replace_rows(counts.where(~closes).select(*WINDOW, "word", "n"), f"{out}/open", batch_id)
-        replace_rows(stands, f"{out}/stands", batch_id)
-        for kept in (counts, placed, batch):
-            kept.unpersist()
+        write_batch(batch.where("at is not null").withColumn("hour", _hour("at")), f"{out}/messages", batch_id, ["hour"])
+        write_batch(_seconds(batch.where("at is not null")), f"{out}/seconds", batch_id)
+        seconds = read_batches(spark, f"{out}/seconds", SECONDS)
+        changed = _changed_windows(seconds, batch_id, sliding, delay_seconds, line_delay_seconds).persist()
+        placed = placed_in(changed, seconds).persist()
+        write_batch(placed.where("late").select(*PART, "number", "window_start", "window_end", "at", "text"), f"{out}/late", batch_id)
+        write_batch(_top(placed.join(changed.where("closed"), WINDOW, "left_semi"), k), f"{out}/reports", batch_id)
+        # Readers go by this list, so it comes last.
+        write_batch(changed, f"{out}/windows", batch_id)
+        placed.unpersist()
+        changed.unpersist()
 
     run_available(messages.writeStream.foreachBatch(sink), checkpoint)
-    still_open = T.top_k(rows_before(spark, f"{out}/open", None, COUNTS), k, WINDOW)
-    return reported(spark, out).unionByName(still_open.select(*WINDOW, "place", "word", "n"))
+    still_open = _latest_windows(spark, out).where("not closed")
+    top = _top(placed_in(still_open, read_batches(spark, f"{out}/seconds", SECONDS)), k)
+    return union_streams([reported(spark, out), top])
 
 
-def rows_closed(spark: SparkSession, out: str) -> DataFrame:
-    """Token counts of all closed windows."""
-    return current(spark, f"{out}/closed", COUNTS, [*WINDOW, "word"], ["n"])
+def _latest_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The latest batch that worked out each window."""
+    rows = read_batches(spark, f"{out}/windows", f"{WINDOWS}, closed BOOLEAN")
+    return rows.groupBy(*WINDOW).agg(F.max("batch_id").alias("batch_id"), F.bool_or("closed").alias("closed"))
 
 
 def reported(spark: SparkSession, out: str) -> DataFrame:
     """The reports of all windows closed so far."""
-    schema = f"{PLACES}, entry STRUCT<batch: BIGINT, n: BIGINT, word: STRING>"
-    rows = current(spark, f"{out}/reports", schema, [*WINDOW, "place"], ["entry"], combine="max")
-    return rows.select(*WINDOW, "place", "entry.word", "entry.n")
+    rows = read_batches(spark, f"{out}/reports", f"{WINDOWS}, place INT, word STRING, n BIGINT")
+    current = rows.join(_latest_windows(spark, out).where("closed"), [*WINDOW, "batch_id"], "left_semi")
+    return current.select(*WINDOW, "place", "word", "n")
 
 
 def late_messages(spark: SparkSession, out: str) -> DataFrame:
     """Each late message with each window that it missed."""
-    return current(spark, f"{out}/late", LATE, LATE_KEYS, ["at", "text"], combine="max")
+    schema = "feed STRING, part INT, number BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, at TIMESTAMP, text STRING"
+    rows = read_batches(spark, f"{out}/late", schema)
+    return rows.join(_latest_windows(spark, out), [*WINDOW, "batch_id"], "left_semi").select(*[f.split()[0] for f in schema.split(", ")])

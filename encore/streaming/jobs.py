@@ -2,72 +2,41 @@
 (:mod:`encore.streaming.runner`), and publishes its result.
 
 Every job takes a streaming DataFrame (from :mod:`encore.sources.streams`), an output folder and a
-checkpoint folder. Window counts are merged batch by batch into a keyed, log-structured table
-(:mod:`encore.streaming.upsert`), so a late row adds to its window whenever it arrives. Calling a job again with the same folders resumes after the last committed
+checkpoint folder. Window counts are written batch by batch and added up when read
+(:mod:`encore.streaming.batches`), so a late row adds to its window whenever it arrives; running counts are read from
+Spark's state store. Calling a job again with the same folders resumes after the last committed
 micro-batch; the published result then covers the new input as well.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BinaryType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from encore.functions.text import decode_utf8
 from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
+from encore.operators.records import valid_plays
+from encore.sources.streams import union_streams
+from encore.streaming.batches import batch_sink, read_batches, read_or_empty
 from encore.streaming.closing import closing_top_tokens
-from encore.streaming.dedupe import (
-    commit_attempt,
-    committed_ids,
-    committed_rows,
-    first_deliveries,
-    land_keys,
-)
-from encore.streaming.runner import run_available
-from encore.streaming.upsert import current, merge_batch, upsert_sink
-
-WINDOW_COUNT_SCHEMA = StructType(
-    [
-        StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()),
-        StructField("word", StringType()),
-        StructField("n", LongType()),
-    ]
-)
-TOPIC_WINDOW_COUNT_SCHEMA = StructType([StructField("topic", StringType())] + WINDOW_COUNT_SCHEMA.fields)
-RUNNING_SCHEMA = StructType([StructField("word", StringType()), StructField("n", LongType())])
-SEEN_SCHEMA = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("key", StringType()),
-        StructField("first_seen", TimestampType()),
-    ]
-)
-SKETCH_SCHEMA = StructType(
-    [StructField("window_start", TimestampType()), StructField("sketch", BinaryType())]
-)
-SOURCE_COUNT_SCHEMA = StructType(
-    [
-        StructField("source", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("word", StringType()),
-        StructField("n", LongType()),
-    ]
-)
+from encore.streaming.deliveries import first_deliveries
+from encore.streaming.runner import run_available, state
+
+WINDOW_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, word STRING, n BIGINT"
 HLL_LG_K = 14
 WINDOW_KEYS = ["window_start", "window_end", "word"]
-SOURCE_KEYS = ["source", "window_start", "word"]
+
+
+def _batch_counts(
+    stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], out: str, checkpoint: str, schema: str
+) -> DataFrame:
+    """Run ``stream`` and add up what ``reduce_batch`` counts in each batch: ``n`` by all other columns of ``schema``."""
+    run_available(stream.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    rows = read_batches(stream.sparkSession, out, schema).drop("batch_id")
+    return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
 
 # Socket-like line streams: (received_at, line) -------------------------------------------------
@@ -82,9 +51,7 @@ def line_window_counts(
     def reduce_batch(batch: DataFrame) -> DataFrame:
         return T.window_token_counts(T.tokens(batch, text, [ts]), ts, sliding)
 
-    sink = upsert_sink(out, reduce_batch, WINDOW_KEYS, ["n"])
-    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
-    return current(lines.sparkSession, out, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
+    return _batch_counts(lines, reduce_batch, out, checkpoint, WINDOW_COUNTS)
 
 
 def minute_token_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -94,8 +61,7 @@ def minute_token_counts(lines: DataFrame, out: str, checkpoint: str) -> DataFram
         minute = F.window("received_at", "1 minute")["start"].alias("minute")
         return T.tokens(batch.select(minute, "line"), "line", ["minute"]).groupBy("minute", "word").agg(F.count(F.lit(1)).alias("n"))
 
-    run_available(lines.writeStream.foreachBatch(upsert_sink(out, reduce_batch, ["minute", "word"], ["n"])), checkpoint)
-    return current(lines.sparkSession, out, "minute TIMESTAMP, word STRING, n BIGINT", ["minute", "word"], ["n"])
+    return _batch_counts(lines, reduce_batch, out, checkpoint, "minute TIMESTAMP, word STRING, n BIGINT")
 
 
 def closed_window_top_k(
@@ -127,23 +93,20 @@ def closed_window_top_k(
     return top.select("window_start", "window_end", "place", "word", "n")
 
 
-def running_token_counts(words: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running count per token in the state store (never expires). Each micro-batch publishes the
-    updated counts under its batch id; the current count of a token is its latest update."""
+def running_token_counts(words: DataFrame, checkpoint: str) -> DataFrame:
+    """Running count per token, which never expires. The counts are in Spark's state store and are read from there, as
+    they were after the last micro-batch; there is no other copy of them."""
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    # Running counts only grow, so the latest published count of a token is its largest.
-    sink = upsert_sink(out, lambda b: b, ["word"], ["n"], combine="max")
-    run_available(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    return current(words.sparkSession, out, RUNNING_SCHEMA, ["word"], ["n"], combine="max")
+    run_available(counts.writeStream.outputMode("update").format("noop"), checkpoint)
+    return state(words.sparkSession, checkpoint, "word STRING, n BIGINT")
 
 
-def new_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
+def new_tokens_per_window(lines: DataFrame, checkpoint: str) -> DataFrame:
     """Per 5-second window with rows: tokens whose earliest occurrence falls in it.
 
     One streaming aggregation keeps, in checkpointed state, the earliest time of every token and
-    every window that holds rows (keyed by kind and value). Each micro-batch publishes the keys
-    whose earliest time changed; a token's first window is its earliest time over all updates, so
-    a late row can still move a token to an earlier window."""
+    every window that holds rows (keyed by kind and value), so a late row can still move a token to an
+    earlier window."""
     token_keys = T.tokens(lines, "line", ["received_at"]).select(
         F.lit("token").alias("kind"), F.col("word").alias("key"), "received_at"
     )
@@ -157,9 +120,8 @@ def new_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFr
         .groupBy("kind", "key")
         .agg(F.min("received_at").alias("first_seen"))
     )
-    sink = upsert_sink(out, lambda b: b, ["kind", "key"], ["first_seen"], combine="min")
-    run_available(earliest.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-    seen = current(lines.sparkSession, out, SEEN_SCHEMA, ["kind", "key"], ["first_seen"], combine="min")
+    run_available(earliest.writeStream.outputMode("update").format("noop"), checkpoint)
+    seen = state(lines.sparkSession, checkpoint, "kind STRING, key STRING, first_seen TIMESTAMP")
     news = (
         T.windowed(seen.where(F.col("kind") == "token"), "first_seen")
         .groupBy("window_start")
@@ -187,10 +149,10 @@ def distinct_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> D
             .agg(F.hll_sketch_agg(token, HLL_LG_K).alias("sketch"))
         )
 
-    sink = upsert_sink(out, reduce_batch, ["window_start"], ["sketch"], combine="hll_union")
-    run_available(lines.writeStream.foreachBatch(sink), checkpoint)
-    sketches = current(lines.sparkSession, out, SKETCH_SCHEMA, ["window_start"], ["sketch"], combine="hll_union")
-    return sketches.select("window_start", F.hll_sketch_estimate("sketch").alias("approx_distinct"))
+    run_available(lines.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    sketches = read_batches(lines.sparkSession, out, "window_start TIMESTAMP, sketch BINARY")
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
+    return sketches.groupBy("window_start").agg(estimate)
 
 
 # Spooled events: (spooled_at, file_path, body) -------------------------------------------------
@@ -203,9 +165,7 @@ def spool_window_counts(events: DataFrame, out: str, checkpoint: str) -> DataFra
         text = batch.select("spooled_at", decode_utf8("body").alias("text"))
         return T.window_token_counts(T.tokens(text, "text", ["spooled_at"]), "spooled_at")
 
-    sink = upsert_sink(out, reduce_batch, WINDOW_KEYS, ["n"])
-    run_available(events.writeStream.foreachBatch(sink), checkpoint)
-    return current(events.sparkSession, out, WINDOW_COUNT_SCHEMA, WINDOW_KEYS, ["n"])
+    return _batch_counts(events, reduce_batch, out, checkpoint, WINDOW_COUNTS)
 
 
 # Topic records: (key, value, topic, partition, offset, timestamp, timestampType) --------------
@@ -220,92 +180,48 @@ def topic_window_counts(
     records: DataFrame, out: str, checkpoint: str, sliding: bool = False
 ) -> DataFrame:
     """Per-topic token counts per window; each record counts once however often delivered."""
-    spark = records.sparkSession
-    keys = f"{out}/keys"
-    counts = f"{out}/counts"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, keys, batch_id).persist()
-        try:
-            partial = T.window_token_counts(_topic_tokens(fresh), "timestamp", sliding, by=["topic"])
-            # Keys land before the counts commit, so a retried batch finds neither twice.
-            land_keys(fresh, keys, batch_id)
-            merge_batch(partial, counts, batch_id, ["topic", *WINDOW_KEYS], ["n"])
-        finally:
-            fresh.unpersist()
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        return T.window_token_counts(_topic_tokens(batch), "timestamp", sliding, by=["topic"])
 
-    run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    return current(spark, counts, TOPIC_WINDOW_COUNT_SCHEMA, ["topic", *WINDOW_KEYS], ["n"])
+    return _batch_counts(first_deliveries(records), reduce_batch, out, checkpoint, f"topic STRING, {WINDOW_COUNTS}")
 
 
 def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Running token counts over all topics; each record counts once however often delivered.
-
-    Duplicate deliveries are removed by the anti-join against landed keys (only the offset blocks
-    a batch touches are read), not by streaming state, so no per-record state builds up. Each
-    batch adds its per-token counts to a keyed table; the running count is that table's sum."""
-    spark = records.sparkSession
-    keys = f"{out}/keys"
-    counts = f"{out}/counts"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch, keys, batch_id).persist()
-        try:
-            partial = _topic_tokens(fresh).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-            # Keys land before the counts commit, so a retried batch finds neither twice.
-            land_keys(fresh, keys, batch_id)
-            merge_batch(partial, counts, batch_id, ["word"], ["n"])
-        finally:
-            fresh.unpersist()
-
-    run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    return current(spark, counts, RUNNING_SCHEMA, ["word"], ["n"])
+    """Running token counts over all topics; each record counts once however often delivered."""
 
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        return _topic_tokens(batch).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
-ACTIVITY_SCHEMA = "key BINARY, minute BIGINT, topic STRING, first TIMESTAMP, last TIMESTAMP, records BIGINT"
-ACTIVITY_VALUES = {"first": "min", "last": "max", "records": "sum"}
+    return _batch_counts(first_deliveries(records), reduce_batch, out, checkpoint, "word STRING, n BIGINT")
 
 
 def producer_activity(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """First and last time and number of records per producer key, minute since the epoch and topic.
 
     Each record counts once however often delivered; records without a key are left out."""
-    keys, activity, by = f"{out}/keys", f"{out}/activity", ["key", "minute", "topic"]
+    by = ["key", "minute", "topic"]
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(batch.where("key is not null"), keys, batch_id).persist()
-        try:
-            minute = F.floor(F.unix_seconds("timestamp") / 60).cast("bigint").alias("minute")
-            partial = fresh.groupBy("key", minute, "topic").agg(
-                F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")
-            )
-            # Record keys land before the activity commits, so a retried batch finds neither twice.
-            land_keys(fresh, keys, batch_id)
-            merge_batch(partial, activity, batch_id, by, list(ACTIVITY_VALUES), combine=ACTIVITY_VALUES)
-        finally:
-            fresh.unpersist()
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        minute = F.floor(F.unix_seconds("timestamp") / 60).cast("bigint").alias("minute")
+        return batch.groupBy("key", minute, "topic").agg(
+            F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("records")
+        )
 
-    run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    return current(records.sparkSession, activity, ACTIVITY_SCHEMA, by, list(ACTIVITY_VALUES), ACTIVITY_VALUES)
+    fresh = first_deliveries(records.where("key is not null"))
+    run_available(fresh.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    schema = "key BINARY, minute BIGINT, topic STRING, first TIMESTAMP, last TIMESTAMP, records BIGINT"
+    rows = read_batches(records.sparkSession, out, schema)
+    return rows.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
 
 
 def land_topic_records(records: DataFrame, table: str, checkpoint: str) -> DataFrame:
-    """Land records verbatim, once each, into ``table`` partitioned by topic (then partition,
-    offset block and batch). Each batch lands under a fresh attempt id and then commits it;
-    readers see committed attempts only, and a batch already committed is not landed again."""
-    spark = records.sparkSession
-    columns = list(records.columns)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in committed_ids(spark, table):
-            return
-        attempt = uuid.uuid4().hex
-        land_keys(first_deliveries(batch, table, batch_id), table, batch_id, columns, attempt=attempt)
-        commit_attempt(spark, table, batch_id, attempt)
-
-    run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    landed = committed_rows(spark, table, columns)
-    return landed if landed is not None else spark.createDataFrame([], records.schema)
+    """Land records verbatim, once each, into ``table`` partitioned by topic. Spark's file sink notes the files
+    of each finished batch in the table itself, and readers see no others."""
+    landing = first_deliveries(records).writeStream.format("parquet").partitionBy("topic").option("path", table)
+    run_available(landing, checkpoint)
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in records.schema)
+    return read_or_empty(records.sparkSession, table, schema).select(*records.columns)
 
 
 def watermarked_window_counts(
@@ -324,13 +240,7 @@ def watermarked_window_counts(
         )
     )
     run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
-    try:
-        return records.sparkSession.read.schema(WINDOW_COUNT_SCHEMA).parquet(out)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No window has closed yet.
-        return records.sparkSession.createDataFrame([], WINDOW_COUNT_SCHEMA)
+    return read_or_empty(records.sparkSession, out, WINDOW_COUNTS)
 
 
 # Several sources together ----------------------------------------------------------------------
@@ -341,39 +251,24 @@ def all_source_window_counts(
 ) -> DataFrame:
     """Token counts per 5-second window over three sources in one query (one checkpoint tracks
     each source's progress), with per-source counts."""
-    texts = (
-        socket.select(F.lit("socket").alias("source"), F.col("received_at").alias("ts"), F.col("line").alias("text"),
-                      *[F.lit(None).cast(t).alias(c) for c, t in [("topic", "string"), ("partition", "int"), ("offset", "bigint")]])
-        .unionByName(
-            topics.select(F.lit("topic").alias("source"), F.col("timestamp").alias("ts"),
-                          decode_utf8("value").alias("text"), "topic", "partition", "offset")
-        )
-        .unionByName(
-            spool.select(F.lit("spool").alias("source"), F.col("spooled_at").alias("ts"), decode_utf8("body").alias("text"),
-                         *[F.lit(None).cast(t).alias(c) for c, t in [("topic", "string"), ("partition", "int"), ("offset", "bigint")]])
-        )
+
+    def text_of(rows: DataFrame, source: str, at: str, text: Column) -> DataFrame:
+        return rows.select(F.lit(source).alias("source"), F.col(at).alias("at"), text.alias("text"))
+
+    texts = union_streams(
+        [
+            text_of(socket, "socket", "received_at", F.col("line")),
+            text_of(first_deliveries(topics), "topic", "timestamp", decode_utf8("value")),
+            text_of(spool, "spool", "spooled_at", decode_utf8("body")),
+        ]
     )
-    keys = f"{out}/keys"
-    counts = f"{out}/counts"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            fresh_topics = first_deliveries(batch.where(F.col("source") == "topic"), keys, batch_id).persist()
-            rows = batch.where(F.col("source") != "topic").unionByName(fresh_topics)
-            partial = (
-                T.windowed(T.tokens(rows, "text", ["source", "ts"]), "ts")
-                .groupBy("source", "window_start", "word")
-                .agg(F.count(F.lit(1)).alias("n"))
-            )
-            land_keys(fresh_topics, keys, batch_id)
-            merge_batch(partial, counts, batch_id, SOURCE_KEYS, ["n"])
-            fresh_topics.unpersist()
-        finally:
-            batch.unpersist()
-
-    run_available(texts.writeStream.foreachBatch(sink), checkpoint)
-    partials = current(socket.sparkSession, counts, SOURCE_COUNT_SCHEMA, SOURCE_KEYS, ["n"])
+
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        placed = T.windowed(T.tokens(batch, "text", ["source", "at"]), "at")
+        return placed.groupBy("source", "window_start", "word").agg(F.count(F.lit(1)).alias("n"))
+
+    schema = "source STRING, window_start TIMESTAMP, word STRING, n BIGINT"
+    partials = _batch_counts(texts, reduce_batch, out, checkpoint, schema)
 
     def share(name: str):
         return F.coalesce(F.sum(F.when(F.col("source") == name, F.col("n"))), F.lit(0)).cast("bigint")
@@ -388,19 +283,16 @@ def all_source_window_counts(
 # Keyed totals ----------------------------------------------------------------------------------
 
 
-def user_artist_upserts(plays: DataFrame, table: str, checkpoint: str) -> None:
-    """Merge every micro-batch of listening rows into the keyed ``(user_id, artist_id)`` table."""
-    from encore.operators.records import valid_plays
+def user_artist_totals(plays: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Totals per ``(user_id, artist_id)``, kept up by merging every micro-batch of listening rows into ``table``."""
 
     def reduce_batch(batch: DataFrame) -> DataFrame:
-        return (
-            valid_plays(batch)
-            .groupBy("user_id", "artist_id")
-            .agg(
-                F.sum(F.col("play_count").cast("bigint")).alias("total_plays"),
-                F.count(F.lit(1)).alias("play_rows"),
-            )
-        )
-
-    sink = upsert_sink(table, reduce_batch, ["user_id", "artist_id"], ["total_plays", "play_rows"])
-    run_available(plays.writeStream.foreachBatch(sink), checkpoint)
+        total = F.sum(F.col("play_count").cast("bigint")).alias("total_plays")
+        return valid_plays(batch).groupBy("user_id", "artist_id").agg(total, F.count(F.lit(1)).alias("play_rows"))
+
+    run_available(plays.writeStream.foreachBatch(batch_sink(table, reduce_batch)), checkpoint)
+    schema = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"
+    rows = read_batches(plays.sparkSession, table, schema)
+    return rows.groupBy("user_id", "artist_id").agg(
+        F.sum("total_plays").alias("total_plays"), F.sum("play_rows").alias("play_rows")
+    )

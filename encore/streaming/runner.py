@@ -4,35 +4,51 @@ By default a job ends with the input that is there. Where the session sets
 ``spark.encore.trigger.interval`` (such as ``5 seconds``), it runs a micro-batch at that interval until its
 query is stopped, and then returns what it has published.
 
-Stream jobs never keep window state that a late row could miss: each micro-batch is reduced on
-its own and merged into a keyed, log-structured table (:mod:`encore.streaming.upsert`). Source
-progress lives in the query checkpoint, and a retried micro-batch is recognised by its batch id,
-so every input row counts exactly once across stops, crashes and restarts. Running state that
-never expires (running counts, first sightings) uses Spark's state store through a streaming
-aggregation in update mode.
+Each micro-batch is reduced on its own, so a late row counts whenever it comes (:mod:`encore.streaming.batches`). What
+a query must remember for good (running counts, first sightings, delivered offsets) is in Spark's state store, below
+the checkpoint folder, and :func:`state` reads it from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 TRIGGER_INTERVAL = "spark.encore.trigger.interval"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keeps state on disk, not in memory, and is the only one that holds state of several kinds.
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint`` and process everything available now, or, with a trigger
     interval set in the session, whatever arrives until the query is stopped.
 
-    A later call with the same checkpoint resumes after the last committed micro-batch.
+    A later call with the same checkpoint resumes after the last committed micro-batch. A session that names no
+    state store gets RocksDB, for this query and later ones.
     """
     if name:
         writer = writer.queryName(name)
-    interval = SparkSession.active().conf.get(TRIGGER_INTERVAL, None)
+    conf = SparkSession.active().conf
+    interval = conf.get(TRIGGER_INTERVAL, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    if conf.get(STATE_STORE, None) is None:
+        conf.set(STATE_STORE, ROCKS_DB)
     query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
     return query
+
+
+def state(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
+    """The key and value columns that the aggregation of a query holds after its last micro-batch."""
+    try:
+        rows = spark.read.format("statestore").load(checkpoint)
+    except PySparkException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":  # no micro-batch yet
+            raise
+        return spark.createDataFrame([], schema)
+    return rows.select("key.*", "value.*").toDF(*[field.split()[0] for field in schema.split(", ")])

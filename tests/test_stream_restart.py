@@ -1,18 +1,22 @@
 """Streams stopped and restarted from their checkpoints count every row exactly once."""
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from encore.sources.streams import table_stream
 from encore.sources.tables import TABLE_COLUMNS
 from encore.streaming import jobs as J
-from encore.streaming.upsert import committed_batches, current, merge_batch
+from encore.streaming.batches import read_batches, write_batch
 from tests import brute
 
 
+def _batches(table):
+    """Batches that have written rows to ``table``."""
+    return sorted(int(name.split("=")[1]) for name in os.listdir(f"{table}/rows"))
+
+
 def _write_parts(table, folder, parts, first, last):
     os.makedirs(folder, exist_ok=True)
     size = table.num_rows // parts
@@ -30,7 +34,7 @@ def test_window_counts_survive_restart(spark, odd_dir, scratch):
     got = J.line_window_counts(table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1), out, ck)
     want = brute.window_counts((None, r["received_at"], r["line"]) for r in table.to_pylist())
     assert {(None, brute.micros(r.window_start), r.word): r.n for r in got.collect()} == dict(want)
-    assert committed_batches(spark, out) == [0, 1, 2, 3]
+    assert _batches(out) == [0, 1, 2, 3]
 
 
 def test_running_counts_survive_restart(spark, odd_dir, scratch):
@@ -42,9 +46,9 @@ def test_running_counts_survive_restart(spark, odd_dir, scratch):
     def words():
         return tokens(table_stream(spark, src, TABLE_COLUMNS["socket_lines"], 1), "line")
 
-    J.running_token_counts(words(), out, ck)
+    J.running_token_counts(words(), ck)
     _write_parts(table, src, 3, 1, 3)
-    got = {r.word: r.n for r in J.running_token_counts(words(), out, ck).collect()}
+    got = {r.word: r.n for r in J.running_token_counts(words(), ck).collect()}
     want = Counter()
     for r in table.to_pylist():
         want.update(brute.jvm_split(r["line"]))
@@ -80,34 +84,35 @@ def test_topic_running_counts_survive_restart_and_redelivery(spark, odd_dir, scr
         if r["value"] is not None:
             want.update(brute.jvm_split(brute.decode(r["value"])))
     assert {r.word: r.n for r in got.collect()} == dict(want)
-    # Five files, five batches merged; the batch of copies adds nothing.
-    assert committed_batches(spark, f"{out}/counts") == [0, 1, 2, 3, 4]
-
-
-def test_upsert_batches_and_retry(spark, odd_dir, scratch):
-    plays = spark.read.parquet(os.path.join(odd_dir, "artist_plays.parquet"))
-    table = f"{scratch}/totals"
-    valid = plays.where(F.col("user_id").isNotNull() & F.col("artist_id").isNotNull() & F.col("play_count").isNotNull())
-
-    def totals(df):
-        return df.groupBy("user_id", "artist_id").agg(
-            F.sum(F.col("play_count").cast("bigint")).alias("total_plays"), F.count(F.lit(1)).alias("play_rows")
-        )
-
-    keys, sums = ["user_id", "artist_id"], ["total_plays", "play_rows"]
-    schema = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"
-    parts = valid.randomSplit([0.2] * 5, seed=7)
-    want = sorted(tuple(r) for r in totals(valid).collect())
-    for batch_id, part in enumerate(parts):
-        assert merge_batch(totals(part), table, batch_id, keys, sums, fan=2)
-        # A retry of the batch just merged changes nothing.
-        assert not merge_batch(totals(part), table, batch_id, keys, sums, fan=2)
-    got = sorted(tuple(r) for r in current(spark, table, schema, keys, sums).collect())
-    assert got == want
-    # With a fan of two, the second batch fills level 0 and the fourth fills level 1 as well.
-    commits = spark.read.parquet(f"{table}/_commits")
-    levels = {b: sorted(r.level for r in commits.where(F.col("batch_id") == b).collect()) for b in range(5)}
-    assert levels == {0: [0], 1: [1], 2: [0, 1], 3: [2], 4: [0, 2]}
+    # Five files, five batches; the batch of copies adds nothing.
+    assert _batches(out) == [0, 1, 2, 3, 4]
+
+
+def test_totals_merge_batches_once(spark, odd_dir, scratch):
+    table = pq.read_table(os.path.join(odd_dir, "artist_plays.parquet"))
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    for first, last in ((0, 2), (2, 5)):
+        _write_parts(table, src, 5, first, last)
+        got = J.user_artist_totals(table_stream(spark, src, TABLE_COLUMNS["artist_plays"], 1), out, ck)
+    want = defaultdict(lambda: (0, 0))
+    for r in table.to_pylist():
+        if None not in (r["user_id"], r["artist_id"], r["play_count"]):
+            total, rows = want[r["user_id"], r["artist_id"]]
+            want[r["user_id"], r["artist_id"]] = total + r["play_count"], rows + 1
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got.collect()} == want
+
+
+def test_batch_written_again_counts_once(spark, scratch):
+    def rows(*values):
+        return spark.createDataFrame([(v,) for v in values], "n int")
+
+    write_batch(rows(1, 2), scratch, 0)
+    write_batch(rows(3), scratch, 1)
+    write_batch(rows(3), scratch, 1)
+    # An attempt that failed before it was marked as done.
+    rows(4).write.parquet(f"{scratch}/rows/batch_id=2/attempt=a")
+    assert sorted(map(tuple, read_batches(spark, scratch, "n int").collect())) == [(1, 0), (2, 0), (3, 1)]
+    assert read_batches(spark, f"{scratch}/none", "n int").collect() == []
 
 
 def test_restart_with_a_late_row(spark, scratch):
@@ -136,36 +141,33 @@ def test_restart_with_a_late_row(spark, scratch):
 
     from encore.operators.tokens import tokens
 
-    J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run", f"{scratch}/run_ck")
-    J.new_tokens_per_window(lines(), f"{scratch}/new", f"{scratch}/new_ck")
+    J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run_ck")
+    J.new_tokens_per_window(lines(), f"{scratch}/new_ck")
     first = J.line_window_counts(lines(), f"{scratch}/win", f"{scratch}/win_ck")
     assert {(int(r.window_end.timestamp()), r.word): r.n for r in first.collect()} == {
         (5, "a"): 2, (5, "b"): 1, (5, "c"): 1, (10, "b"): 2, (10, "d"): 1, (20, "a"): 1,
     }
     drop(late, 3)
-    running = J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run", f"{scratch}/run_ck")
+    running = J.running_token_counts(tokens(lines(), "line"), f"{scratch}/run_ck")
     assert {r.word: r.n for r in running.collect()} == {"a": 3, "b": 3, "c": 1, "d": 1, "end": 1, "z": 1}
-    news = J.new_tokens_per_window(lines(), f"{scratch}/new", f"{scratch}/new_ck")
+    news = J.new_tokens_per_window(lines(), f"{scratch}/new_ck")
     assert {int(r.window_start.timestamp()): r.new_tokens for r in news.collect()} == {0: 4, 5: 1, 15: 0, 30: 1}
     counts = J.line_window_counts(lines(), f"{scratch}/win", f"{scratch}/win_ck")
     got = {(int(r.window_end.timestamp()), r.word): r.n for r in counts.collect()}
     assert got[(5, "z")] == 1 and got[(35, "end")] == 1 and got[(5, "a")] == 2
 
 
-def test_landing_retried_batch_keeps_one_copy(spark, odd_dir, scratch):
-    from encore.streaming.dedupe import commit_attempt, committed_rows, first_deliveries, land_keys
-
-    records = spark.read.parquet(os.path.join(odd_dir, "topic_records.parquet"))
-    table = f"{scratch}/landed"
-    columns = records.columns
-    # Batch 0 is landed by an attempt that fails before its commit, then by one that commits.
-    land_keys(first_deliveries(records, table, 0), table, 0, columns, attempt="a-failed")
-    land_keys(first_deliveries(records, table, 0), table, 0, columns, attempt="b-ok")
-    commit_attempt(spark, table, 0, "b-ok")
-    # Batch 1 delivers everything again: all of it is already landed.
-    assert first_deliveries(records, table, 1).count() == 0
-    landed = committed_rows(spark, table, columns)
-    assert landed.count() == records.dropDuplicates(["topic", "partition", "offset"]).count()
+def test_landed_records_survive_restart_and_redelivery(spark, odd_dir, scratch):
+    table = pq.read_table(os.path.join(odd_dir, "topic_records.parquet"))
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _write_parts(table, src, 4, 0, 2)
+    J.land_topic_records(table_stream(spark, src, TABLE_COLUMNS["topic_records"], 1), out, ck)
+    _write_parts(table, src, 4, 2, 4)
+    pq.write_table(table.slice(0, table.num_rows // 4), os.path.join(src, "part-again.parquet"))
+    landed = J.land_topic_records(table_stream(spark, src, TABLE_COLUMNS["topic_records"], 1), out, ck)
+    want = spark.read.parquet(os.path.join(odd_dir, "topic_records.parquet")).dropDuplicates(["topic", "partition", "offset"])
+    assert landed.columns == table.column_names
+    assert landed.exceptAll(want.select(*landed.columns)).isEmpty() and landed.count() == want.count()
 
 
 def test_hot_words_job_resumes_with_the_same_folders(spark, odd_dir, scratch):
@@ -195,7 +197,7 @@ def test_watermark_closed_hot_words_on_time_ordered_input(spark, odd_dir, scratc
     con, sql = _hot_words_sql(odd_dir)
     # In time order no row is late, so ranking each window when it closes gives the exact report.
     assert_same_bag(got, con, sql)
-    assert len(committed_batches(spark, f"{scratch}/out/reports")) >= 2
+    assert len(_batches(f"{scratch}/out/reports")) >= 2
 
 
 def test_late_lines_put_a_reported_window_right(spark, odd_dir, scratch):
