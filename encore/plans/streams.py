@@ -22,6 +22,7 @@ from encore.sources.streams import table_stream, union_streams
 from encore.sources.tables import TABLE_COLUMNS, read_table, table_path
 from encore.streaming import jobs as J
 from encore.streaming.closing import closing_top_tokens
+from encore.streaming.ordered import ordered_top_tokens
 
 MAX_FILES_PER_TRIGGER = 8
 
@@ -123,16 +124,12 @@ def stream_hot_words_final(
     spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Top 3 tokens per sliding window of the relayed lines, reported once when a watermark 10 seconds behind
-    closes the window. Lines too late for a window are under ``out/late`` with the window they missed."""
+    closes the window. Lines too late for a window are under ``out/kind=late`` with the window they missed."""
     out, checkpoint = _folders(spark, "stream_hot_words_final", out, checkpoint)
-    messages = _stream(spark, tables_dir, "relayed_lines").select(
-        F.lit("relay").alias("feed"),
-        F.lit(0).alias("part"),
-        F.col("line_id").alias("number"),
-        F.col("received_at").alias("at"),
-        F.col("line").alias("text"),
+    lines = _stream(spark, tables_dir, "relayed_lines").select(
+        F.col("line_id").alias("number"), F.col("received_at").alias("at"), F.col("line").alias("text")
     )
-    return closing_top_tokens(messages, out, checkpoint, 3, sliding=True).drop("feed")
+    return ordered_top_tokens(lines, out, checkpoint, 3)
 
 
 def stream_batch_totals(spark: SparkSession, tables_dir: str | None) -> DataFrame:
@@ -319,9 +316,9 @@ def live_top_tokens(
 ) -> DataFrame:
     """Top 30 tokens per 5-second window of the spooled lines and of each topic, reported when it closes.
 
-    With ``spark.encore.trigger.interval`` set, the job runs until its query is stopped; the reports are under
-    ``out/reports`` meanwhile. Topic records more than 10 seconds behind their partition miss windows that
-    are over; they are under ``out/late``."""
+    With ``spark.encore.trigger.interval`` set, the job runs until its query is stopped;
+    :func:`encore.streaming.closing.reported` reads the reports meanwhile. Topic records more than 10 seconds behind
+    their partition miss windows that are over; :func:`encore.streaming.closing.late_messages` reads those."""
     out, checkpoint = _folders(spark, "live_top_tokens", out, checkpoint)
     spool = _stream(spark, tables_dir, "spool_events").select(
         F.lit("spool").alias("feed"),

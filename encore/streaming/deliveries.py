@@ -39,7 +39,7 @@ class _FirstDeliveries(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._seen = handle.getValueState("seen", "first array<bigint>, last array<bigint>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timers: object) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
         first, last = (np.array(ends, dtype=np.int64) for ends in self._seen.get() or ([], []))
         for part in rows:
             part = part.drop_duplicates("offset")

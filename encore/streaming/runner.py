@@ -45,10 +45,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
 
 def state(spark: SparkSession, checkpoint: str, schema: str) -> DataFrame:
     """The key and value columns that the aggregation of a query holds after its last micro-batch."""
+    return _state(spark, checkpoint, schema, {}, "value.*")
+
+
+def state_variable(spark: SparkSession, checkpoint: str, name: str, operator: int, schema: str) -> DataFrame:
+    """The keys and elements of a list in the state of a query's stateful operator number ``operator``."""
+    return _state(spark, checkpoint, schema, {"stateVarName": name, "operatorId": operator}, "list_element.*")
+
+
+def _state(spark: SparkSession, checkpoint: str, schema: str, options: dict, value: str) -> DataFrame:
     try:
-        rows = spark.read.format("statestore").load(checkpoint)
+        rows = spark.read.format("statestore").options(**options).load(checkpoint)
     except PySparkException as error:
         if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":  # no micro-batch yet
             raise
         return spark.createDataFrame([], schema)
-    return rows.select("key.*", "value.*").toDF(*[field.split()[0] for field in schema.split(", ")])
+    return rows.select("key.*", value).toDF(*[field.split()[0] for field in schema.split(", ")])

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 
 from encore.plans import streams
-from encore.streaming import closing
+from encore.streaming import closing, ordered
 from tests.compare import spark_rows
 
 
@@ -80,7 +80,7 @@ def test_batches_and_restarts_change_nothing(spark, sf0001, scratch, monkeypatch
     for name in held:
         os.remove(f"{folder}/{name}")
     streams.stream_hot_words_final(spark, scratch, **where)
-    early = spark_rows(closing.reported(spark, where["out"]))
+    early = spark_rows(ordered.reported(spark, where["out"]))
     for name, data in held.items():
         with open(f"{folder}/{name}", "wb") as file:
             file.write(data)
@@ -88,10 +88,23 @@ def test_batches_and_restarts_change_nothing(spark, sf0001, scratch, monkeypatch
         os.utime(f"{folder}/{name}", (1_800_000_000 + number, 1_800_000_000 + number))
     resumed = streams.stream_hot_words_final(spark, scratch, **where)
     assert spark_rows(resumed) == spark_rows(whole)
-    late = closing.late_messages(spark, where["out"])
-    assert spark_rows(late) == spark_rows(closing.late_messages(spark, f"{scratch}/whole"))
+    late = ordered.late_lines(spark, where["out"])
+    assert spark_rows(late) == spark_rows(ordered.late_lines(spark, f"{scratch}/whole"))
     # What was reported before the stop still stands.
-    assert early and set(early) <= set(spark_rows(closing.reported(spark, where["out"])))
+    assert early and set(early) <= set(spark_rows(ordered.reported(spark, where["out"])))
+
+
+def test_order_of_files_changes_nothing(spark, sf0001, scratch, monkeypatch):
+    """Files that arrive in the wrong order bring smaller offsets later: those messages are new, not copies."""
+    monkeypatch.setattr(streams, "MAX_FILES_PER_TRIGGER", 1)
+    for name in ("topic_records", "spool_events"):
+        _in_files(sf0001, scratch, name, 3)
+        for i, name_in in enumerate(("002", "000", "001")):
+            os.utime(f"{scratch}/{name}.parquet/{name_in}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    expected, missed = _plain_top_tokens(sf0001)
+    top = streams.live_top_tokens(spark, scratch, out=f"{scratch}/out")
+    assert _rows(top) == expected
+    assert closing.late_messages(spark, f"{scratch}/out").count() == missed
 
 
 def test_line_stamped_behind_the_others_mends_a_report(spark, scratch):

@@ -46,3 +46,31 @@ def test_job_runs_until_stopped_and_resumes(spark, scratch):
     _add(spark, scratch, 2, "b")
     resumed = streams.stream_batch_token_counts(spark, scratch, **where)
     assert sorted((r.word, r.n) for r in resumed.collect()) == [("a", 3), ("b", 2)]
+
+
+def _add_record(spark, folder, topic, offset, text):
+    at = START + datetime.timedelta(seconds=offset)
+    rows = [(None, text.encode(), topic, 0, offset, at, 0)]
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+
+
+def test_topics_count_side_by_side_and_later_ones_join(spark, scratch):
+    where = {"out": f"{scratch}/out", "checkpoint": f"{scratch}/check"}
+    _add_record(spark, scratch, "web", 0, "a,b")
+    _add_record(spark, scratch, "app", 0, "a")
+    spark.conf.set(TRIGGER_INTERVAL, "1 second")
+    try:
+        later = threading.Timer(8, _add_record, (spark, scratch, "kiosk", 1, "a,c"))
+        stop = threading.Thread(target=_batches_done, args=(spark, 2))
+        later.start()
+        stop.start()
+        live = streams.topic_fanin_token_counts(spark, scratch, **where)
+        stop.join()
+        assert sorted((r.word, r.n) for r in live.collect()) == [("a", 3), ("b", 1), ("c", 1)]
+    finally:
+        spark.conf.unset(TRIGGER_INTERVAL)
+    _add_record(spark, scratch, "web", 0, "a,b")  # delivered again
+    _add_record(spark, scratch, "web", 2, "b")
+    resumed = streams.topic_fanin_token_counts(spark, scratch, **where)
+    assert sorted((r.word, r.n) for r in resumed.collect()) == [("a", 3), ("b", 2), ("c", 1)]
