@@ -53,6 +53,10 @@ def _records(lines: DataFrame, names: list[str], keep_line: bool) -> DataFrame:
     return cut.select(*cols)
 
 
+#: Goods ids are collected by so many of their first characters: two hex digits make 256 lists of a category.
+ID_START = 2
+
+
 def goods_records(lines: DataFrame, keep_line: bool = False) -> DataFrame:
     """Goods lines with at least 12 fields as the 12 named string fields."""
     return _records(lines, GOODS_FIELDS, keep_line)
@@ -75,14 +79,18 @@ def category_multiplicity(categories: DataFrame) -> DataFrame:
 
 def category_members(goods: DataFrame, categories: DataFrame) -> DataFrame:
     """``(category_id, goods_ids)``: per category with pairs, the goods ids of every pair, sorted by
-    code point with duplicates kept (a goods record pairs once per category record of its key)."""
+    code point with duplicates kept (a goods record pairs once per category record of its key).
+
+    Ids are first collected and sorted by their first characters, in as many tasks as there are of those. The lists
+    of a category then follow each other in order, so a category with most of the goods is never sorted as a whole."""
     keyed = goods_records(goods).select(F.col("grade_two_id").alias("category_id"), "goods_id")
-    m = category_multiplicity(categories)
-    grouped = keyed.join(m, "category_id", "inner").groupBy("category_id", "m").agg(
-        F.collect_list("goods_id").alias("ids")
+    parts = keyed.groupBy("category_id", F.left("goods_id", F.lit(ID_START)).alias("start")).agg(
+        F.array_sort(F.collect_list("goods_id")).alias("ids")
     )
     repeated = F.flatten(F.transform("ids", lambda g: F.array_repeat(g, F.col("m").cast("int"))))
-    return grouped.select("category_id", F.array_sort(repeated).alias("goods_ids"))
+    lists = parts.join(category_multiplicity(categories), "category_id").select("category_id", F.struct("start", repeated.alias("ids")).alias("part"))
+    ordered = F.array_sort(F.collect_list("part"))
+    return lists.groupBy("category_id").agg(F.flatten(ordered["ids"]).alias("goods_ids"))
 
 
 def category_counts(goods: DataFrame, categories: DataFrame) -> DataFrame:

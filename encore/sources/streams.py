@@ -51,6 +51,18 @@ def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
+def topic_options(
+    bootstrap_servers: str,
+    topics: list[str] | str,
+    starting_offsets: str = "latest",
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of the Kafka source: a list of topics is read as it is, a text is a pattern that topics may match later."""
+    chosen = {"subscribePattern": topics} if isinstance(topics, str) else {"subscribe": ",".join(topics)}
+    split = {"minPartitions": str(min_partitions)} if min_partitions else {}
+    return {"kafka.bootstrap.servers": bootstrap_servers, "startingOffsets": starting_offsets, **chosen, **split}
+
+
 def topic_stream(
     spark: SparkSession,
     bootstrap_servers: str,
@@ -59,16 +71,11 @@ def topic_stream(
     min_partitions: int | None = None,
 ) -> DataFrame:
     """Records of message-log topics with the source schema ``key, value, topic, partition,
-    offset, timestamp, timestampType``; offsets are tracked in the query checkpoint."""
-    reader = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", bootstrap_servers)
-        .option("subscribe", topics if isinstance(topics, str) else ",".join(topics))
-        .option("startingOffsets", starting_offsets)
-    )
-    if min_partitions:
-        reader = reader.option("minPartitions", min_partitions)
-    return reader.load()
+    offset, timestamp, timestampType``; offsets are tracked in the query checkpoint.
+
+    ``topics`` is a list of names, or a pattern: topics that match it join in when they appear."""
+    options = topic_options(bootstrap_servers, topics, starting_offsets, min_partitions)
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def spool_directory_stream(

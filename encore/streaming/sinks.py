@@ -1,15 +1,21 @@
-"""Stream sinks for operators and people: console previews, printed top-k reports, no-op runs,
+"""Stream sinks for operators and people: console previews, top-k reports, no-op runs,
 and a long-running start with a processing-time trigger."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import os
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
+from heapq import nsmallest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCommitMessage
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from encore.functions.windows import BATCH_INTERVAL
-from encore.operators.tokens import top_k
 
 
 def console_preview(stream: DataFrame, rows: int = 10, output_mode: str = "update") -> DataStreamWriter:
@@ -27,20 +33,64 @@ def noop(stream: DataFrame, output_mode: str = "append") -> DataStreamWriter:
     return stream.writeStream.format("noop").outputMode(output_mode)
 
 
-def top_k_report(k: int, per: list[str], title: str = "top") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function printing the ``k`` best tokens of each window of a batch of
-    ``(..., word, n)`` counts, one row to a line.
+class TopReport(DataSource):
+    """A sink that reports the most frequent tokens of each window of a batch, once the whole batch is in.
 
-    A batch must hold all counts of its windows, as in append mode behind a watermark; in update mode
-    it would rank the changed words alone. Rows reach the driver one partition at a time."""
+    Takes rows with ``word``, ``n`` and any other columns, which tell the windows apart. Options are ``k`` and ``path``,
+    a folder for one text file per batch; without it reports are printed. A batch must hold all counts of its
+    windows, as in append mode behind a watermark. Each task hands on its best ``k`` rows of each window, and a
+    batch that fails midway reports nothing until it is run again."""
 
-    def report(counts: DataFrame, batch_id: int) -> None:
-        ranked = top_k(counts, k, per).orderBy(*per, "place")
-        print(f"{title} {k}, batch {batch_id}: {', '.join(ranked.columns)}")
-        for row in ranked.toLocalIterator():
-            print("  " + " | ".join(str(value) for value in row))
+    @classmethod
+    def name(cls) -> str:
+        return "top_report"
 
-    return report
+    def streamWriter(self, schema: StructType, overwrite: bool) -> DataSourceStreamWriter:
+        return _ReportWriter(schema.names, int(self.options["k"]), self.options.get("path"))
+
+
+@dataclass
+class _Best(WriterCommitMessage):
+    rows: list[tuple]
+
+
+class _ReportWriter(DataSourceStreamWriter):
+    def __init__(self, columns: list[str], k: int, path: str | None) -> None:
+        self._columns, self._k, self._path = columns, k, path
+
+    def _best(self, rows: Iterable[tuple]) -> list[tuple]:
+        """The first ``k`` rows of each window, by count and then by token."""
+        word, n = self._columns.index("word"), self._columns.index("n")
+        windows = defaultdict(list)
+        for row in rows:
+            window = windows[tuple(v for i, v in enumerate(row) if i not in (word, n))]
+            window.append(row)
+            if len(window) > 100 * self._k:
+                window[:] = nsmallest(self._k, window, key=lambda r: (-r[n], r[word]))
+        return [r for w in sorted(windows) for r in nsmallest(self._k, windows[w], key=lambda r: (-r[n], r[word]))]
+
+    def write(self, iterator: Iterator[Row]) -> WriterCommitMessage:
+        return _Best(self._best(map(tuple, iterator)))
+
+    def commit(self, messages: list[WriterCommitMessage | None], batchId: int) -> None:
+        rows = self._best(row for message in messages if message for row in message.rows)
+        lines = [f"top {self._k}, batch {batchId}: {', '.join(self._columns)}", *(" | ".join(map(str, row)) for row in rows)]
+        if self._path is None:
+            print("\n".join(lines))
+            return
+        os.makedirs(self._path, exist_ok=True)
+        with suppress(FileExistsError), open(f"{self._path}/{batchId}.txt", "x", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+
+    def abort(self, messages: list[WriterCommitMessage | None], batchId: int) -> None:
+        """Nothing was reported yet."""
+
+
+def top_report(counts: DataFrame, k: int, path: str | None = None) -> DataStreamWriter:
+    """Report the ``k`` most frequent tokens of each window of ``counts`` as :class:`TopReport` does."""
+    counts.sparkSession.dataSource.register(TopReport)
+    writer = counts.writeStream.format(TopReport.name()).outputMode("append").option("k", k)
+    return writer.option("path", path) if path else writer
 
 
 def start_continuous(

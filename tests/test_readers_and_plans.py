@@ -1,16 +1,21 @@
 """Live-source readers build without connecting, and the core plans stay on the JVM."""
 
 import io
+import os
+import subprocess
+import sys
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from encore.operators.tokens import tokens, window_token_counts
+from encore.operators.tokens import tokens
 from encore.plans import catalogue, listening, streams
-from encore.sources.streams import socket_stream, spool_directory_stream, table_stream, topic_stream
+from encore.sources.streams import socket_stream, spool_directory_stream, table_stream, topic_options
 from encore.sources.tables import TABLE_COLUMNS, table_path
 from encore.streaming.runner import run_available
-from encore.streaming.sinks import console_preview, noop, top_k_report
+from encore.streaming.sinks import console_preview, noop, top_report
 
 
 def test_socket_reader_shape(spark):
@@ -19,20 +24,20 @@ def test_socket_reader_shape(spark):
     assert df.columns == ["received_at", "line"]
 
 
-def test_topic_reader_needs_the_connector_or_builds(spark):
-    try:
-        df = topic_stream(spark, "broker:9092", ["wordfeed.web", "wordfeed.app"], min_partitions=6)
-    except Exception as exc:  # the Kafka connector jar is not on this classpath
-        assert "kafka" in str(exc).lower()
-    else:
-        assert df.isStreaming
-        assert df.columns[:3] == ["key", "value", "topic"]
+def test_topic_options():
+    assert topic_options("broker:9092", ["wordfeed.web", "wordfeed.app"], min_partitions=6) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "wordfeed.web,wordfeed.app",
+        "startingOffsets": "latest",
+        "minPartitions": "6",
+    }
+    pattern = topic_options("broker:9092", "wordfeed[.].*", "earliest")
+    assert pattern["subscribePattern"] == "wordfeed[.].*" and pattern["startingOffsets"] == "earliest"
+    assert "subscribe" not in pattern and "minPartitions" not in pattern
 
 
 def test_spool_directory_reader(spark, scratch):
     folder = f"{scratch}/spool"
-    import os
-
     os.makedirs(folder)
     # Two made-up spool lines.
     with open(f"{folder}/a.log", "w") as f:
@@ -45,15 +50,43 @@ def test_spool_directory_reader(spark, scratch):
     assert all(r.file_path.endswith("a.log") for r in rows)
 
 
-def test_console_noop_and_report_sinks(spark, odd_dir, scratch):
+def test_noop_sink(spark, odd_dir, scratch):
     lines = table_stream(spark, table_path(odd_dir, "socket_lines"), TABLE_COLUMNS["socket_lines"])
     run_available(noop(tokens(lines, "line")), f"{scratch}/noop")
-    counts = window_token_counts(tokens(lines, "line", ["received_at"]), "received_at")
-    buffer = io.StringIO()
-    with redirect_stdout(buffer):
-        run_available(counts.writeStream.outputMode("update").foreachBatch(top_k_report(3, ["window_start"])), f"{scratch}/rep")
-    assert "top 3, batch 0: window_start, window_end, word, n, place\n" in buffer.getvalue()
-    assert console_preview(counts) is not None
+
+
+CONSOLE = """
+import sys
+from pyspark.sql import SparkSession
+from encore.streaming.runner import run_available
+from encore.streaming.sinks import console_preview
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+spark.createDataFrame([("made-up token",)] * 3, "word string").write.parquet(sys.argv[1] + "/in")
+run_available(console_preview(spark.readStream.schema("word string").parquet(sys.argv[1] + "/in"), 2), sys.argv[1] + "/check")
+"""
+
+
+def test_console_shows_rows(scratch):
+    # Spark prints from its own process, so the text is read from outside.
+    shown = subprocess.run([sys.executable, "-c", CONSOLE, scratch], capture_output=True, text=True, check=True).stdout
+    assert shown.count("|made-up token|") == 2 and "only showing top 2 rows" in shown
+
+
+def test_report_comes_once_and_whole(spark, scratch):
+    """A task of the first run fails after other tasks have written; the batch is then run again."""
+    schema = "window int, word string, n bigint"
+    rows = [(w, f"t{i:02}", i % 7) for w in (1, 2) for i in range(40)]
+    spark.createDataFrame(rows, schema).repartition(4).write.parquet(f"{scratch}/in")
+    counts = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    fails = F.when(F.col("word") == "t39", F.raise_error(F.lit("made to fail"))).otherwise(F.col("word"))
+    with pytest.raises(StreamingQueryException):
+        run_available(top_report(counts.withColumn("word", fails), 3, f"{scratch}/out"), f"{scratch}/check")
+    assert not os.path.exists(f"{scratch}/out")
+    run_available(top_report(counts, 3, f"{scratch}/out"), f"{scratch}/check")
+    assert os.listdir(f"{scratch}/out") == ["0.txt"]
+    with open(f"{scratch}/out/0.txt") as file:
+        best = [f"{w} | {word} | 6" for w in (1, 2) for word in ("t06", "t13", "t20")]
+        assert file.read().splitlines() == ["top 3, batch 0: window, word, n", *best]
 
 
 PLANS = [
