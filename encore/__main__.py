@@ -7,6 +7,15 @@
 ``insights`` (``python -m encore --list`` prints them). The result is written as Parquet to
 ``--out`` (a folder that must not exist yet) and/or its first rows are printed with ``--show``.
 ``--lateness-seconds`` goes to jobs that rank windows as the watermark closes them.
+
+Stream jobs can read live sources in place of a tables folder:
+
+    python -m encore spool_top_tokens --spool /data/spool --interval "5 seconds" --job-folder /shared/top
+    python -m encore topic_hot_words --brokers host:9092 --topics "wordfeed[.].*" --job-folder /shared/hot
+    python -m encore stream_batch_token_counts --socket host:9999 --interval "5 seconds"
+
+With ``--interval`` a job runs until its query is stopped, else to the end of what is there. ``--job-folder`` keeps its
+progress and results, so the same command resumes it. Topics need Spark's Kafka connector on the classpath.
 """
 
 from __future__ import annotations
@@ -15,7 +24,12 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from encore.plans import catalogue, insights, listening, streams
+from encore.session import configure
+from encore.sources.streams import socket_stream, spool_directory_stream, topic_stream
+from encore.streaming.runner import TRIGGER_INTERVAL
 
 MODULES = [listening, catalogue, streams, insights]
 
@@ -32,6 +46,19 @@ def jobs() -> dict:
     return found
 
 
+def live_sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    """Streams for the live sources named on the command line, by the table that each stands for."""
+    found = {}
+    if args.spool:
+        found["spool_events"] = spool_directory_stream(spark, args.spool)
+    if args.topics:
+        found["topic_records"] = topic_stream(spark, args.brokers, args.topics, "earliest")
+    if args.socket:
+        host, port = args.socket.rsplit(":", 1)
+        found["socket_lines"] = socket_stream(spark, host, int(port))
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m encore", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -40,18 +67,23 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=0)
     parser.add_argument("--checkpoint-dir")
     parser.add_argument("--lateness-seconds", type=int)
+    parser.add_argument("--spool", help="folder that files of lines are dropped into")
+    parser.add_argument("--brokers", help="Kafka servers")
+    parser.add_argument("--topics", help="pattern of topic names")
+    parser.add_argument("--socket", help="host:port that sends lines")
+    parser.add_argument("--interval", help="run a batch at this interval until stopped")
+    parser.add_argument("--job-folder", help="progress and results of a stream job")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     available = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return 0
-    if args.job not in available or not args.tables_dir:
-        parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
-    from pyspark.sql import SparkSession
-
-    from encore.session import configure
-
+    is_live = bool(args.spool or args.topics or args.socket)
+    if args.job not in available or bool(args.tables_dir) == is_live:
+        parser.error(f"unknown job {args.job!r}, or not one of a tables folder and live sources; see --list")
+    if args.topics and not args.brokers:
+        parser.error("--topics needs --brokers")
     builder = SparkSession.builder.appName(f"encore-{args.job}")
     if args.checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", args.checkpoint_dir)
@@ -62,7 +94,12 @@ def main(argv: list[str] | None = None) -> int:
         if "lateness_seconds" not in inspect.signature(job).parameters:
             parser.error(f"{args.job} takes no --lateness-seconds")
         options["lateness_seconds"] = args.lateness_seconds
-    result = job(spark, args.tables_dir, **options)
+    if args.job_folder:
+        named = [name for name in inspect.signature(job).parameters if name in ("out", "table", "checkpoint")]
+        options |= {name: f"{args.job_folder}/{name}" for name in named}
+    if args.interval:
+        spark.conf.set(TRIGGER_INTERVAL, args.interval)
+    result = job(spark, live_sources(spark, args) if is_live else args.tables_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

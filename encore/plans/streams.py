@@ -1,5 +1,8 @@
 """Stream jobs over the replayed feeds: ``socket_lines``, ``spool_events`` and ``topic_records``.
 
+Where a job takes the tables folder, it also takes live sources: a mapping from table names to streams with the
+columns of those tables (:mod:`encore.sources.streams` has readers for sockets, topics and spool folders).
+
 Each job reads its table as a file stream (every file once, progress in the checkpoint), runs to
 the end of the available input, and returns the published result. Output and checkpoint folders
 are new folders below ``spark.checkpoint.dir`` unless given; passing the same folders again resumes
@@ -9,6 +12,7 @@ the stream where it stopped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +36,9 @@ def _folders(spark: SparkSession, job: str, out: str | None, checkpoint: str | N
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _stream(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    if isinstance(tables_dir, Mapping):
+        return tables_dir[name].select(*TABLE_COLUMNS[name])
     return table_stream(
         spark, table_path(tables_dir, name), TABLE_COLUMNS[name], MAX_FILES_PER_TRIGGER
     )
