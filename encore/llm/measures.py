@@ -57,6 +57,11 @@ def _lines(w: Words) -> tuple[np.ndarray, np.ndarray]:
     start, end = start[full], end[full]
     row = np.searchsorted(w.offsets, start, side="right") - 1
     order, same = _seen_before(row, w.span_hashes(start, end))
+    # Lines with one hash count as equal only if they are.
+    data, at = w.data.tobytes(), order.tolist()
+    for i in np.flatnonzero(same).tolist():
+        a, b = at[i - 1], at[i]
+        same[i] = data[start[a] : end[a]] == data[start[b] : end[b]]
     texts = len(w.offsets) - 1
     return np.bincount(row, minlength=texts), np.bincount(row[order][same], minlength=texts)
 

@@ -9,11 +9,14 @@ carries a record for every dozen words instead of one for every word:
 * where paths with one anchor differ, the graph branches: they are opened, and their windows compared;
 * an anchor that occurs once proves its windows unique.
 
-The places of repeated windows then return to their texts, and the words they cover are removed.
+The places of repeated windows then return to their texts, where the words found at those places are compared with
+the repeated ones before they are removed. Words are compared by a cryptographic hash with a key drawn for each run,
+so no text can be made up to pass for another.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 from itertools import compress
 
@@ -25,15 +28,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.llm.store import landed
-from encore.llm.words import Words, run_hashes, slices, window_hashes, words_of
+from encore.llm.words import Words, digest_of, slices, window_hashes, words_of
 
 WINDOW = 35
 ANCHOR = 8
 
 
-def _text_keys(w: Words) -> np.ndarray:
+def _text_keys(w: Words, key: bytes) -> np.ndarray:
     """A hash of each whole text; rows with one text have the same windows, hence the same result."""
-    return w.span_hashes(w.offsets[:-1], w.offsets[1:])
+    text, bounds = memoryview(w.data), w.offsets.tolist()
+    found = [digest_of(text[a:b], key) for a, b in zip(bounds, bounds[1:], strict=False)]
+    return np.frombuffer(b"".join(found), dtype=np.int64)
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -45,12 +50,12 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[: len(values) - width + 1], low[width - reach :])
 
 
-def _paths(w: Words) -> tuple[np.ndarray, ...]:
+def _paths(w: Words, key: bytes) -> tuple[np.ndarray, ...]:
     """Paths of a slice: text, first word, windows, anchor, hash of its words, whether the anchor recurs in it."""
     hashes = w.hashes()
     n = len(hashes)
     if n < WINDOW:
-        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
+        return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64, bool))
     grams = window_hashes(hashes, ANCHOR)
     anchor = _lowest(grams, WINDOW - ANCHOR + 1)
     row = w.rows
@@ -61,7 +66,7 @@ def _paths(w: Words) -> tuple[np.ndarray, ...]:
     ends = whole.copy()
     ends[:-1] &= ~whole[1:] | begins[1:]
     last = np.flatnonzero(ends)
-    body = run_hashes(hashes, first, last + WINDOW)
+    body = w.digests(first, last + WINDOW, key)
     # Does the anchor occur again further on in the path? Then windows of the path may equal each other.
     longest = last + WINDOW - ANCHOR - first + 1
     owner = np.repeat(np.arange(len(first)), longest)
@@ -70,83 +75,101 @@ def _paths(w: Words) -> tuple[np.ndarray, ...]:
     return row[first], first - w.first[row[first]], last - first + 1, anchor[first], body, hits > 1
 
 
-def _list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            w = words_of(part.column("text"))
-            text, first, windows, anchor, body, loops = _paths(w)
-            yield pa.record_batch(
-                [
-                    pa.array(anchor.view(np.int64)),
-                    pa.array(body.view(np.int64)),
-                    pa.array(_text_keys(w)[text].view(np.int64)),
-                    pa.array(first.astype(np.int32)),
-                    pa.array(windows.astype(np.int32)),
-                    pa.array(loops),
-                ],
-                names=["anchor", "body", "text_key", "first", "windows", "loops"],
-            )
-
-
-def _open_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_paths(key: bytes):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                w = words_of(part.column("text"))
+                text, first, windows, anchor, body, loops = _paths(w, key)
+                yield pa.record_batch(
+                    [
+                        pa.array(anchor.view(np.int64)),
+                        pa.array(body),
+                        pa.array(_text_keys(w, key)[text]),
+                        pa.array(first.astype(np.int32)),
+                        pa.array(windows.astype(np.int32)),
+                        pa.array(loops),
+                    ],
+                    names=["anchor", "body", "text_key", "first", "windows", "loops"],
+                )
+
+    return run
+
+
+def _open_paths(key: bytes):
     """The single windows of the listed paths of each text, with their places."""
-    for batch in batches:
-        for part in slices(batch):
-            w = words_of(part.column("text"))
-            hashes = window_hashes(w.hashes(), WINDOW)
-            paths = part.column("paths")
-            held = paths.flatten()
-            first, windows = np.asarray(held.field("first")), np.asarray(held.field("windows"))
-            path = np.repeat(np.arange(len(first)), windows)
-            start = first[path] + np.arange(len(path)) - np.repeat(np.cumsum(windows) - windows, windows)
-            text = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(paths)))[path]
-            yield pa.record_batch(
-                [
-                    pa.array(hashes[w.first[text] + start].view(np.int64)),
-                    pa.array(np.asarray(part.column("text_key"))[text]),
-                    pa.array(start.astype(np.int32)),
-                    pc.take(held.field("whole"), pa.array(path)),
-                ],
-                names=["window", "text_key", "first", "whole"],
-            )
-
-
-def _key_of(texts: pa.Array) -> pa.Array:
-    parts = slices(pa.record_batch([texts], names=["text"]))
-    keys = [_text_keys(words_of(part.column(0))).view(np.int64) for part in parts]
-    return pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
-
-
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                w = words_of(part.column("text"))
+                paths = part.column("paths")
+                held = paths.flatten()
+                first, windows = np.asarray(held.field("first")), np.asarray(held.field("windows"))
+                path = np.repeat(np.arange(len(first)), windows)
+                start = first[path] + np.arange(len(path)) - np.repeat(np.cumsum(windows) - windows, windows)
+                text = np.repeat(np.arange(len(part)), np.asarray(pc.list_value_length(paths)))[path]
+                word = w.first[text] + start
+                yield pa.record_batch(
+                    [
+                        pc.take(held.field("anchor"), pa.array(path)),
+                        pa.array(w.digests(word, word + WINDOW, key)),
+                        pa.array(np.asarray(part.column("text_key"))[text]),
+                        pa.array(start.astype(np.int32)),
+                        pc.take(held.field("whole"), pa.array(path)),
+                    ],
+                    names=["anchor", "window", "text_key", "first", "whole"],
+                )
+
+    return run
+
+
+def _key_of(key: bytes):
+    def run(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch([texts], names=["text"]))
+        keys = [_text_keys(words_of(part.column(0)), key) for part in parts]
+        return pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
+
+    return run
+
+
+def _remove(key: bytes):
     """Drop the covered words; what is left is joined by single blanks."""
-    for whole in batches:
-        rest = [c for c in whole.schema.names if c not in ("text", "spans")]
-        for batch in slices(whole):
-            texts, counts, removed = [], [], []
-            for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
-                words = value.as_py().encode().split()
-                kept = words
-                if spans.is_valid:
-                    keep = np.ones(len(words), dtype=bool)
-                    for span in spans.as_py():
-                        keep[span["first"] : span["first"] + span["windows"] + WINDOW - 1] = False
-                    kept = list(compress(words, keep))
-                texts.append(b" ".join(kept).decode())
-                counts.append(len(words))
-                removed.append(len(words) - len(kept))
-            added = [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.record_batch(
-                [*(batch.column(c) for c in rest), *added], names=[*rest, "text", "n_words", "n_removed"]
-            )
-
-
-def repeated_spans(keyed: DataFrame) -> DataFrame:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            rest = [c for c in whole.schema.names if c not in ("text", "spans")]
+            for batch in slices(whole):
+                texts, counts, removed = [], [], []
+                for value, spans in zip(batch.column("text"), batch.column("spans"), strict=True):
+                    words = value.as_py().encode().split()
+                    kept = words
+                    if spans.is_valid:
+                        keep = np.ones(len(words), dtype=bool)
+                        for span in spans.as_py():
+                            a, b = span["first"], span["first"] + span["windows"] + WINDOW - 1
+                            said = b" ".join(words[a:b]) + b" "
+                            if digest_of(said, key) == span["words"].to_bytes(8, "little", signed=True):
+                                keep[a:b] = False
+                        kept = list(compress(words, keep))
+                    texts.append(b" ".join(kept).decode())
+                    counts.append(len(words))
+                    removed.append(len(words) - len(kept))
+                added = [pa.array(texts, pa.string()), pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
+                yield pa.record_batch(
+                    [*(batch.column(c) for c in rest), *added], names=[*rest, "text", "n_words", "n_removed"]
+                )
+
+    return run
+
+
+def repeated_spans(keyed: DataFrame, key: bytes) -> DataFrame:
     """Runs of windows that also start elsewhere, for ``keyed`` (text, text_key).
 
-    One row per text that has any: text_key and ``spans``, a list of (first word, windows).
+    One row per text that has any: text_key and ``spans``, a list of (first word, windows, hash of their words).
     """
     paths = keyed.select("text").mapInArrow(
-        _list_paths, "anchor bigint, body bigint, text_key bigint, first int, windows int, loops boolean"
+        _list_paths(key), "anchor bigint, body bigint, text_key bigint, first int, windows int, loops boolean"
     )
     # Counts are combined before each shuffle, so a passage in a third of all texts is a few rows per task.
     anchors = (
@@ -171,26 +194,26 @@ def repeated_spans(keyed: DataFrame) -> DataFrame:
         marked.where("branches")
         .dropDuplicates(["anchor", "body"])
         .groupBy(F.col("text_key").alias("k"))
-        .agg(F.collect_list(F.struct("first", "windows", "whole")).alias("paths"))
+        .agg(F.collect_list(F.struct("first", "windows", "whole", "anchor")).alias("paths"))
     )
     windows = landed(
         keyed.join(opened, F.col("text_key") == F.col("k"))
         .select("text", "text_key", "paths")
-        .mapInArrow(_open_paths, "window bigint, text_key bigint, first int, whole boolean"),
+        .mapInArrow(_open_paths(key), "anchor bigint, window bigint, text_key bigint, first int, whole boolean"),
         "windows",
     )
-    again = windows.groupBy(F.col("window").alias("w")).count().where("count > 1").drop("count")
+    again = windows.groupBy(F.col("anchor").alias("a"), F.col("window").alias("w")).count().where("count > 1").drop("count")
     single = (
         windows.where("not whole")
-        .join(again, F.col("window") == F.col("w"))
-        .select("text_key", "first", F.lit(1).alias("windows"))
+        .join(again, (F.col("anchor") == F.col("a")) & (F.col("window") == F.col("w")))
+        .select("text_key", "first", F.lit(1).alias("windows"), F.col("window").alias("words"))
     )
     return (
         marked.where("whole")
-        .select("text_key", "first", "windows")
+        .select("text_key", "first", "windows", F.col("body").alias("words"))
         .unionByName(single)
         .groupBy("text_key")
-        .agg(F.collect_set(F.struct("first", "windows")).alias("spans"))
+        .agg(F.collect_set(F.struct("first", "windows", "words")).alias("spans"))
     )
 
 
@@ -204,11 +227,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed", "text_key", "spans_of", "spans")]
     docs = docs.select(*[F.col(f"`{c}`") for c in rest], F.coalesce("text", F.lit("")).alias("text"))
-    keyed = docs.withColumn("text_key", F.arrow_udf(_key_of, "bigint")("text"))
-    spans = repeated_spans(keyed.select("text", "text_key"))
+    key = secrets.token_bytes(16)
+    keyed = docs.withColumn("text_key", F.arrow_udf(_key_of(key), "bigint")("text"))
+    spans = repeated_spans(keyed.select("text", "text_key"), key)
     joined = keyed.join(spans.withColumnRenamed("text_key", "spans_of"), F.col("text_key") == F.col("spans_of"), "left")
     out = T.StructType(
         [*docs.select(*[F.col(f"`{c}`") for c in rest]).schema.fields]
         + T.StructType.fromDDL("text string, n_words bigint, n_removed bigint").fields
     )
-    return joined.select(*[F.col(f"`{c}`") for c in rest], "text", "spans").mapInArrow(_remove, out)
+    return joined.select(*[F.col(f"`{c}`") for c in rest], "text", "spans").mapInArrow(_remove(key), out)

@@ -7,6 +7,7 @@ on the words alone: every task on every machine gives the same word the same has
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,29 +15,41 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_BASE = np.uint64(0x9E3779B97F4A7C15 | 5)
-_WINDOW_BASE = np.uint64(0xC2B2AE3D27D4EB4D)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Hashes are polynomials modulo this prime, taken at two points each: texts can be made up whose polynomials agree
+#: modulo a power of two whatever the point is.
+PRIME = 2**31 - 1
+_BYTE_POINTS, _WORD_POINTS = (1_281_703_423, 962_514_701), (731_882_137, 2_005_193_861)
+_BYTE_VALUES = np.random.default_rng(20240229).integers(1, PRIME, (2, 256), dtype=np.uint64)
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
 SLICE_BYTES = 1_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
 
-def _powers_of(base: np.uint64, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; kept for the next slice."""
-    have = _powers.get(int(base))
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Smaller numbers with the same remainders."""
+    return (x & np.uint64(PRIME)) + (x >> np.uint64(31))
+
+
+def _powers_of(point: int, n: int) -> np.ndarray:
+    """point ** 0 .. point ** (n - 1), modulo the prime; kept for the next slice."""
+    have = _powers.get(point)
     if have is None or len(have) < n:
-        have = np.full(max(n, 1 << 16), base, dtype=np.uint64)
-        have[0] = 1
-        np.cumprod(have, out=have)
+        have = np.ones(1, dtype=np.uint64)
+        while len(have) < max(n, 1 << 16):
+            have = np.concatenate([have, have * np.uint64(pow(point, len(have), PRIME)) % np.uint64(PRIME)])
         if n <= 4 * SLICE_BYTES:
-            _powers[int(base)] = have
+            _powers[point] = have
     return have[:n]
 
 
-def _inverse(base: np.uint64) -> np.uint64:
-    return np.uint64(pow(int(base), -1, 2**64))
+def _run_values(values: np.ndarray, point: int, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """The polynomial of each run ``values[start[i]:stop[i]]``, of values below the prime."""
+    n = len(values)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(_folded(values * _powers_of(point, n)), out=sums[1:])
+    back = _powers_of(pow(point, -1, PRIME), n + 1)
+    return _folded(_folded(sums[stop] - sums[start])) * back[start] % np.uint64(PRIME)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -68,34 +81,46 @@ class Words:
 
     def span_hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """A hash of the bytes of each span."""
-        n = len(self.data)
-        sums = np.zeros(n + 1, dtype=np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _powers_of(_BASE, n), out=sums[1:])
-        back = _powers_of(_inverse(_BASE), n + 1)
-        return mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
+        low, high = (
+            _run_values(values[self.data], point, start, end) for values, point in zip(_BYTE_VALUES, _BYTE_POINTS, strict=True)
+        )
+        return _joined(low, high, end - start)
+
+    def digests(self, start: np.ndarray, stop: np.ndarray, key: bytes) -> np.ndarray:
+        """A keyed cryptographic hash of the words ``start[i]:stop[i]`` for each ``i``, whatever is between them."""
+        sizes = self.end - self.start + 1
+        begins = np.concatenate([[0], np.cumsum(sizes)])
+        source = np.repeat(self.start - begins[:-1], sizes) + np.arange(begins[-1])
+        plain = np.append(self.data, np.uint8(32))[source]
+        plain[begins[1:] - 1] = 32
+        text = memoryview(plain)
+        found = [digest_of(text[a:b], key) for a, b in zip(begins[start].tolist(), begins[stop].tolist(), strict=True)]
+        return np.frombuffer(b"".join(found), dtype=np.int64)
 
     def hashes(self) -> np.ndarray:
         return self.span_hashes(self.start, self.end)
 
 
-def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive words; run ``i`` begins at word ``i``."""
-    n = len(hashes)
-    if n < size:
-        return np.zeros(0, dtype=np.uint64)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(hashes * _powers_of(_WINDOW_BASE, n), out=sums[1:])
-    back = _powers_of(_inverse(_WINDOW_BASE), n)
-    return mix((sums[size:] - sums[:-size]) * back[: n - size + 1])
+def digest_of(text: bytes | memoryview, key: bytes) -> bytes:
+    """Eight bytes that nobody can foresee without the key."""
+    return hashlib.blake2b(text, digest_size=8, key=key).digest()
+
+
+def _joined(low: np.ndarray, high: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+    return mix(mix(low | (high << np.uint64(31))) + np.asarray(length).astype(np.uint64))
 
 
 def run_hashes(hashes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """A hash of the words ``start[i]:stop[i]`` for each ``i``."""
-    n = len(hashes)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(hashes * _powers_of(_WINDOW_BASE, n), out=sums[1:])
-    back = _powers_of(_inverse(_WINDOW_BASE), n + 1)
-    return mix((sums[stop] - sums[start]) * back[start] + (stop - start).astype(np.uint64))
+    halves = hashes & np.uint64(PRIME), (hashes >> np.uint64(31)) & np.uint64(PRIME)
+    low, high = (_run_values(half, point, start, stop) for half, point in zip(halves, _WORD_POINTS, strict=True))
+    return _joined(low, high, stop - start)
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of each run of ``size`` consecutive words; run ``i`` begins at word ``i``."""
+    first = np.arange(max(0, len(hashes) - size + 1))
+    return run_hashes(hashes, first, first + size)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 
 from encore.llm import exact_dedup, near_dedup, substring_dedup
+from encore.llm.measures import measures
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -128,3 +129,21 @@ def test_empty_tables(docs):
     assert exact_dedup.membership(none).count() == 0
     assert near_dedup.near_duplicates(none).count() == 0
     assert substring_dedup.remove_repeats(none).count() == 0
+
+
+def _alike(pair, length):
+    """Two different words of the letters in ``pair`` whose hashes would agree, were they taken modulo a power of two."""
+    first = "".join(pair[i.bit_count() % 2] for i in range(length))
+    return first, first.translate(str.maketrans(pair, pair[::-1]))
+
+
+def test_texts_made_to_collide_are_told_apart(spark):
+    one, other = _alike("ab", 2048)
+    texts = [" ".join([word] + [f"w{i}" for i in range(40)][:n]) for word in (one, other) for n in (34, 3)]
+    texts.append(f"{one}\n{other}\n{one}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    groups = near_dedup.near_duplicates(docs).orderBy("doc_id").collect()
+    assert [r.component_id for r in groups] == [0, 1, 0, 3, 4]  # one word of 35 differs, so 30 of 32 shingles agree
+    assert {r.n_removed for r in substring_dedup.remove_repeats(docs).collect()} == {0}
+    measured = docs.where("doc_id = 4").select(measures("text").alias("m")).first().m
+    assert (measured.n_lines, measured.n_dup_lines, measured.n_distinct_words) == (3, 1, 2)
