@@ -22,8 +22,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Encoded stretches of text that a process remembers before it starts anew.
-REMEMBERED = 500_000
+#: Memory in bytes for encoded stretches of text that a process remembers before it starts anew, what Python needs for
+#: each besides its characters and ids, and the length from which none is remembered: few of those come again.
+REMEMBERED, ENTRY, LONGEST = 100_000_000, 180, 100
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,7 @@ class PrefixTable:
         self._made_of: dict[int, tuple[int, int] | bool | None] = {}
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}  # what was remembered before, so that frequent words stay
+        self._held = 0  # bytes that the known stretches take
         self._out = [
             b"" if kind == "c" else bytes([int(piece[3:5], 16)]) if kind == "b" else piece.replace(SPACE, " ").encode()
             for piece, kind in zip(vocabulary.pieces, vocabulary.kinds, strict=True)
@@ -206,8 +208,8 @@ class PrefixTable:
 
     def encode(self, text: str) -> bytes:
         """Ids with begin and end, each as four bytes, the lowest first."""
-        if len(self._known) > REMEMBERED:
-            self._known, self._older = {}, self._known
+        if self._held > REMEMBERED:
+            self._known, self._older, self._held = {}, self._known, 0
         known = self._known
         begin, end = (self._packed[i] for i in self._frame)
         if not text:
@@ -218,9 +220,11 @@ class PrefixTable:
             for i, ids in enumerate(out):
                 if ids is None:
                     stretch = stretches[i]
-                    out[i] = known[stretch] = (
-                        known.get(stretch) or self._older.get(stretch) or self._stretch(stretch)
-                    )
+                    ids = known.get(stretch) or self._older.get(stretch) or self._stretch(stretch)
+                    if len(stretch) < LONGEST and stretch not in known:
+                        known[stretch] = ids
+                        self._held += ENTRY + 4 * len(stretch) + len(ids)
+                    out[i] = ids
         return begin + b"".join(out) + end
 
     def decode(self, ids: bytes) -> str:

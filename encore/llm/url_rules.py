@@ -114,8 +114,9 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame
     urls = pages.select(F.struct("*").alias("page"), host_of("url").alias("host"), path_of("url").alias("path"))
     urls = urls.select("page", "host", "path", F.concat(host_key("host"), "path").alias("key"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The smallest of a hash are a random sample of fixed size.
-    picked = urls.select("key", F.xxhash64("page").alias("h")).orderBy("h").limit(n * SAMPLED_PER_RANGE)
+    # Rows whose hash is low enough are a random sample, of about the same size for any number of rows.
+    share = min(1.0, n * SAMPLED_PER_RANGE / max(1, pages.count()))
+    picked = urls.where(F.pmod(F.xxhash64("page"), F.lit(1 << 40)) < int(share * (1 << 40))).select("key")
     sample = sorted(row["key"] for row in picked.collect())
     bounds = [sample[i * len(sample) // n] for i in range(1, n)] if sample else []
     range_of = _range_of(bounds)

@@ -118,3 +118,15 @@ def test_open_heads_and_comment_marks_keep_the_article():
     assert html_text.main_text(f"<head><title>Ferry</title></head><script>var a = '<!--';</script>{body}") == article
     assert html_text.main_text(f'<body><div title="<!--"></div><article><p>{article}</p></article>') == article
     assert html_text.main_text(f"{body}<!-- never closed <p>{article}</p>") == article
+
+
+def test_memory_of_stretches_is_bounded(library, monkeypatch):
+    """Texts without blanks are one stretch each, and longer ones are not kept."""
+    monkeypatch.setattr(tokenizer, "REMEMBERED", 20_000)
+    table = tokenizer.PrefixTable(tokenizer.read_vocabulary())
+    rng = random.Random(8)
+    for i in range(400):
+        text = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(rng.choice([5, 50, 500])))
+        assert np.frombuffer(table.encode(text), dtype="<u4").tolist() == library.encode(text, add_bos=True, add_eos=True)
+        kept = [*table._known, *table._older]
+        assert sum(map(len, kept)) < 20_000 and all(len(stretch) < tokenizer.LONGEST for stretch in kept)
