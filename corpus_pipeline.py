@@ -28,10 +28,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents that the quality classifier accepts; it learns from the labels beside the documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     used = "doc_id", "text", "source", "lang"
-    judged = quality_classifier.with_pattern(_packed(docs, *used))
-    patterns = landed(judged.select("doc_id", "source", "lang", "pattern"), "patterns")
-    evidence = quality_classifier.fit(patterns, labels)
-    return _unpacked(quality_classifier.classify(judged, evidence, counted=patterns).where("kept"), docs, *used)
+    judged = landed(quality_classifier.with_pattern(_packed(docs, *used)), "judged")
+    evidence = quality_classifier.fit(judged, labels)
+    sites = judged.select("source", "lang", "pattern")
+    return _unpacked(quality_classifier.classify(judged, evidence, counted=sites).where("kept"), docs, *used)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
