@@ -91,7 +91,7 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     Returns tree, leaf, score (the sum along the path), place (from 1), formatted, and loss (start and
     stop of each assistant text in ``formatted``, in code points). Ties go to the smaller leaf. A message
     whose parent is missing is a root; one whose parents form a circle is on no path and is left out.
-    Null roles and texts count as empty, null scores as 0, and a null tree is a tree like others.
+    Null roles and texts count as empty, scores that are null or not finite as 0, and a null tree is a tree like others.
     """
     nodes = landed(
         messages.select(
@@ -99,7 +99,7 @@ def conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
             F.when(F.col("parent").isNotNull(), F.struct("tree", F.col("parent").alias("node"))).alias("parent"),
             F.coalesce("role", F.lit("")).alias("role"),
             F.coalesce("text", F.lit("")).alias("text"),
-            F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+            F.when(F.abs("score") < float("inf"), F.col("score").cast("double")).otherwise(0.0).alias("score"),
         ),
         "messages",
     )

@@ -62,8 +62,12 @@ def sample(
     ``sized`` has source, size and ``order`` (a number that settles the place among rows of like size);
     it is read several times, so it should be a stored table. Rows without words, and sources without
     any, are never taken. Repeated rows each have a place of their own. Reruns with one seed agree.
-    ``splits`` cuts each size class of a source so that no task has to order a large source alone.
+    ``splits`` cuts each size class of a source so that no task has to order a large source alone. Other columns stay
+    as they are; any with the name of an added one are replaced.
     """
+    others = [c for c in sized.columns if c not in ("source", "size", "order", "source_size", "target", "copies")]
+    # Other columns travel under numbers, so that their names clash with none used here.
+    sized = sized.select("source", "size", "order", *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
     sources = targets(
         sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most
     )
@@ -90,5 +94,7 @@ def sample(
         .withColumn("at", F.struct("source", "block"))
         .join(starts, "at")
         .withColumn("copies", F.when(F.col("size") > 0, crossed).otherwise(0).cast("bigint"))
-        .drop("at", "block", "rank", "before")
+        .select(
+            "source", "size", "order", *[F.col(f"c{i}").alias(c) for i, c in enumerate(others)], "source_size", "target", "copies"
+        )
     )

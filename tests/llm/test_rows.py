@@ -124,6 +124,15 @@ def test_mix_meets_its_targets(docs, spark):
     assert mixing.sample(sized.limit(0)).count() == 0
 
 
+def test_mix_keeps_columns_of_any_name(spark):
+    names = ["rank", "block", "before", "at", "of", "target", "source_size"]
+    rows = [(f"s{i % 2}", i % 5 + 1, i, *range(i, i + 7)) for i in range(50)]
+    sized = spark.createDataFrame(rows, ["source", "size", "order", *names])
+    mixed = mixing.sample(sized)
+    assert mixed.columns == ["source", "size", "order", *names[:5], "source_size", "target", "copies"]
+    assert all([r[c] for c in names[:5]] == list(range(r["order"], r["order"] + 5)) for r in mixed.collect())
+
+
 def test_url_rules(spark):
     rng = random.Random(12)
     labels = ["com", "net", "example", "www", "a", "b", ""]

@@ -79,6 +79,14 @@ def test_best_branches_of_reply_trees(spark):
     assert chat.conversations(messages.limit(0)).count() == 0
 
 
+def test_scores_that_are_no_numbers_leave_branches_whole(spark):
+    scores = [float("nan"), float("inf"), float("-inf"), 1.0]
+    rows = [(1, i, i - 1 if i else None, "user", f"m{i}", score) for i, score in enumerate(scores)]
+    messages = spark.createDataFrame(rows, "tree int, node int, parent int, role string, text string, score double")
+    (branch,) = chat.conversations(messages).collect()
+    assert branch.score == 1.0 and [text for _, text in chat.parse_turns(branch.formatted)] == ["m0", "m1", "m2", "m3"]
+
+
 @pytest.fixture(scope="module")
 def library():
     sentencepiece = pytest.importorskip("sentencepiece")
