@@ -112,8 +112,10 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, by a classifier fitted on all labels: doc_id, quality, kept."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", "lang")
-    patterns = landed(quality_classifier.with_pattern(docs).drop("text"), "patterns")
-    evidence = quality_classifier.fit(patterns, _table(spark, tables_dir, "labels"))
+    labels = _table(spark, tables_dir, "labels")
+    weights = quality_classifier.word_weights(docs, labels)
+    patterns = landed(quality_classifier.with_pattern(docs, weights).drop("text"), "patterns")
+    evidence = quality_classifier.fit(patterns, labels)
     return quality_classifier.classify(patterns, evidence)
 
 

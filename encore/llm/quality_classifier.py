@@ -1,7 +1,9 @@
 """Hierarchical empirical Bayes quality classifier.
 
-A document's own evidence is the log-likelihood ratio of its pattern of warning signs, estimated from
-labelled documents. Its site adds a prior: the share of good documents under its path, shrunk toward
+A document's own evidence is the log-likelihood ratio of its pattern, estimated from labelled documents. The pattern
+holds warning signs, such as many symbols or repeated lines, and how far the words themselves are those of good or of
+bad documents. Word weights come from one half of the labelled documents and patterns are judged on the other half, so
+that words seen once do not count as proof. Its site adds a prior: the share of good documents under its path, shrunk toward
 that of its host, which is shrunk toward the whole corpus. Sparse sites thus lean on the levels above
 them. Everything is estimated by grouped aggregation over all rows.
 """
@@ -9,12 +11,17 @@ them. Everything is estimated by grouped aggregation over all rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.measures import measures
+from encore.llm.words import slices, words_of
 
 #: Warning signs, as SQL conditions over the measurements ``m``. A document's pattern is the set it shows.
 SIGNS = [
@@ -25,8 +32,14 @@ SIGNS = [
     "100 * m.n_stutters > 15 * m.n_words",
     "100 * m.n_distinct_words < 40 * m.n_words",
 ]
-PATTERNS = 2 ** len(SIGNS)
-#: Labelled documents that a pattern's prior guess, the product of its signs' rates, counts for.
+#: Mean weight of a document's words, as log-likelihood ratio, that separates the levels of the pattern.
+WORD_LEVELS = (-1.0, -0.3, 0.3)
+PATTERNS = 2 ** len(SIGNS) * (len(WORD_LEVELS) + 1)
+#: Words share this many weights by their hash.
+WEIGHTS = 2**16
+#: Labelled documents that word weights are estimated from, about; a random sample where there are more.
+WORD_SAMPLE = 200_000
+#: Labelled documents that a pattern's prior guess, the product of the rates of its signs and level, counts for.
 GUESS_WEIGHT = 1.0
 #: Documents that the level above counts for in a site's share of good documents.
 SITE_WEIGHT = 20.0
@@ -40,10 +53,76 @@ class Evidence:
     good: float
 
 
-def with_pattern(docs: DataFrame, text: str = "text", name: str = "pattern") -> DataFrame:
-    """Add each document's pattern of warning signs, a number under ``PATTERNS``; 0 for no text."""
-    row = docs.select(F.struct("*").alias("doc"), measures(F.col(f"`{text}`")).alias("m"))
-    pattern = F.lit(0)
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the weight number of each distinct word of each text, A-Z lower-cased."""
+    w = words_of(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    keys = w.rows * WEIGHTS + (w.hashes() % np.uint64(WEIGHTS)).astype(np.int64)
+    return np.divmod(np.unique(keys), WEIGHTS)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Good and bad documents with each word, for all rows of a task."""
+    counts = np.zeros((2, WEIGHTS), dtype=np.int64)
+    for batch in batches:
+        for part in slices(batch):
+            text, bucket = _buckets(part.column("text"))
+            good = np.asarray(part.column("good").cast(pa.int8()))[text]
+            np.add.at(counts, (good, bucket), 1)
+    held = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([pa.array(held), *map(pa.array, counts[:, held])], names=["bucket", "bad", "good"])
+
+
+def _verdicts(labels: DataFrame) -> DataFrame:
+    """``(doc_id, good)`` of labelled documents."""
+    known = labels.where("doc_id is not null and quality is not null")
+    return known.groupBy("doc_id").agg((F.avg("quality") >= 0.5).alias("good"))
+
+
+def _for_words() -> Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(2)) == 0
+
+
+def word_weights(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Log-likelihood ratios of the words of ``docs`` (doc_id, text), by the number of their hash.
+
+    They come from half of the labelled documents, ``WORD_SAMPLE`` at most but for chance. Rare words weigh little."""
+    judged = _verdicts(labels).where(_for_words())
+    share = min(1.0, WORD_SAMPLE / max(1, judged.count()))
+    sample = judged.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    # The sample has a fixed size, so its ids go to the texts, not the texts to the ids.
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "good")
+    counts = texts.mapInArrow(_count_words, "bucket bigint, bad bigint, good bigint").groupBy("bucket")
+    bad, good = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
+    for row in counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).collect():  # WEIGHTS at most
+        bad[row.bucket], good[row.bucket] = row.bad, row.good
+    n_bad, n_good = (max(1.0, float(n)) for n in (bad.max(), good.max()))
+    # Each class has one more document for every word, in which the word is as frequent as overall.
+    overall = (bad + good + 1e-9) / (n_bad + n_good)
+    return np.log(((good + 2 * overall) / (n_good + 2)) / ((bad + 2 * overall) / (n_bad + 2))).astype(np.float32)
+
+
+def _word_level(weights: np.ndarray, text: Column) -> Column:
+    """0 for the words of bad documents, up to ``len(WORD_LEVELS)`` for those of good ones."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        levels = []
+        for part in slices(pa.record_batch([texts], names=["text"])):
+            row, bucket = _buckets(part.column(0))
+            n = np.bincount(row, minlength=len(part))
+            mean = np.bincount(row, weights=weights[bucket], minlength=len(part)) / np.maximum(n, 1)
+            levels.append(np.searchsorted(WORD_LEVELS, mean))
+        return pa.array(np.concatenate(levels) if levels else [], pa.int32())
+
+    return F.arrow_udf(run, "int")(text)
+
+
+def with_pattern(docs: DataFrame, weights: np.ndarray, text: str = "text", name: str = "pattern") -> DataFrame:
+    """Add each document's pattern, a number under ``PATTERNS``: its warning signs and the level of its words.
+
+    A document without text has no signs and middling words."""
+    column = F.col(f"`{text}`")
+    row = docs.select(F.struct("*").alias("doc"), measures(column).alias("m"), _word_level(weights, column).alias("level"))
+    pattern = F.col("level") * 2 ** len(SIGNS)
     for bit, sign in enumerate(SIGNS):
         pattern = pattern + F.when(F.expr(sign), F.lit(1 << bit)).otherwise(0)
     return row.select("doc", pattern.alias(name)).select(
@@ -55,13 +134,9 @@ def fit(patterns: DataFrame, labels: DataFrame) -> Evidence:
     """Estimate the evidence from ``patterns`` (doc_id, pattern) and ``labels`` (doc_id, quality 0 or 1).
 
     Labels without an id or quality are left out; several labels of one document count by their mean,
-    a mean of one half as good. Without labels of either kind no pattern speaks for or against a text.
+    a mean of one half as good. The half of them that gave the word weights has no say here. Without labels of either kind no pattern speaks for or against a text.
     """
-    judged = (
-        labels.where("doc_id is not null and quality is not null")
-        .groupBy("doc_id")
-        .agg((F.avg("quality") >= 0.5).alias("good"))
-    )
+    judged = _verdicts(labels).where(~_for_words())
     counts = patterns.select("doc_id", "pattern").join(judged, "doc_id").groupBy("pattern", "good").count()
     seen = {(row["pattern"], row["good"]): row["count"] for row in counts.collect()}  # 2 * PATTERNS at most
 
@@ -71,8 +146,13 @@ def fit(patterns: DataFrame, labels: DataFrame) -> Evidence:
             (sum(n for (p, g), n in seen.items() if g == good and p >> bit & 1) + 0.5) / (total + 1)
             for bit in range(len(SIGNS))
         ]
+        levels = [
+            (sum(n for (p, g), n in seen.items() if g == good and p >> len(SIGNS) == level) + 0.5) / (total + 2)
+            for level in range(len(WORD_LEVELS) + 1)
+        ]
         guess = [
-            math.prod(r if p >> bit & 1 else 1 - r for bit, r in enumerate(rates)) for p in range(PATTERNS)
+            levels[p >> len(SIGNS)] * math.prod(r if p >> bit & 1 else 1 - r for bit, r in enumerate(rates))
+            for p in range(PATTERNS)
         ]
         return [
             (seen.get((p, good), 0) + GUESS_WEIGHT * guess[p]) / (total + GUESS_WEIGHT) for p in range(PATTERNS)

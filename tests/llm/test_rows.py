@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,7 +69,8 @@ def labelled(spark):
 
 def test_classifier_on_held_out_documents(labelled):
     docs, labels = labelled
-    patterns = quality_classifier.with_pattern(docs)
+    weights = quality_classifier.word_weights(docs, labels)
+    patterns = quality_classifier.with_pattern(docs, weights)
     evidence = quality_classifier.fit(patterns, labels)
     judged = quality_classifier.classify(patterns, evidence)
     held_out = judged.join(labels, "doc_id", "left_anti")
@@ -77,9 +79,33 @@ def test_classifier_on_held_out_documents(labelled):
     assert quality_classifier.classify(patterns.limit(0), evidence).count() == 0
 
 
+def test_fluent_documents_are_judged_by_their_words(spark):
+    """Made-up offers and reports in the same sentences: no warning sign tells them apart, only some of the words."""
+    rng = random.Random(12)
+    common = [f"common{i}" for i in range(300)]
+    topics = {True: [f"report{i}" for i in range(60)], False: [f"offer{i}" for i in range(60)]}
+    rows = []
+    for i in range(1500):
+        good = rng.random() < 0.7
+        words = [rng.choice(topics[good]) if rng.random() < 0.4 else rng.choice(common) for _ in range(rng.randrange(60, 200))]
+        rows.append((i, " ".join(words), "host", "path", good))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, lang string, good boolean")
+    labels = spark.createDataFrame([(r[0], int(r[4])) for r in rows[:700]], "doc_id int, quality int")
+
+    def right(weights):
+        patterns = quality_classifier.with_pattern(docs, weights)
+        judged = quality_classifier.classify(patterns, quality_classifier.fit(patterns, labels))
+        return judged.where("doc_id >= 700").agg(F.avg((F.col("kept") == F.col("good")).cast("int"))).first()[0]
+
+    assert right(quality_classifier.word_weights(docs, labels)) > 0.97
+    # By the warning signs alone all documents pass.
+    assert right(np.zeros(quality_classifier.WEIGHTS, dtype=np.float32)) < 0.75
+
+
 def test_without_labels_documents_stay(labelled):
     docs, labels = labelled
-    patterns = quality_classifier.with_pattern(docs)
+    weights = quality_classifier.word_weights(docs, labels.limit(0))
+    patterns = quality_classifier.with_pattern(docs, weights)
     evidence = quality_classifier.fit(patterns, labels.limit(0))
     assert quality_classifier.classify(patterns, evidence).where("not kept").count() == 0
 
