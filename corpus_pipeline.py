@@ -28,7 +28,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents that the quality classifier accepts; it learns from the labels beside the documents."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
     used = "doc_id", "text", "source", "lang"
-    judged = landed(quality_classifier.with_pattern(_packed(docs, *used)), "judged")
+    weights = quality_classifier.word_weights(docs, labels)
+    judged = landed(quality_classifier.with_pattern(_packed(docs, *used), weights), "judged")
     evidence = quality_classifier.fit(judged, labels)
     sites = judged.select("source", "lang", "pattern")
     return _unpacked(quality_classifier.classify(judged, evidence, counted=sites).where("kept"), docs, *used)
