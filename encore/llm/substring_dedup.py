@@ -32,6 +32,7 @@ from encore.llm.words import Words, digest_of, slices, window_hashes, words_of
 
 WINDOW = 35
 ANCHOR = 8
+COMMON, SPREAD = 10_000, 64
 
 
 def _text_keys(w: Words, key: bytes) -> np.ndarray:
@@ -163,6 +164,19 @@ def _remove(key: bytes):
     return run
 
 
+def _with_keys(paths: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    """Join ``paths`` with ``keys``, which has each key once and the number of its ``places``.
+
+    The paths of a very common key are spread over ``SPREAD`` tasks. A key is very common if it has more than one in
+    ``COMMON`` of all places, so there are no more such keys than that."""
+    total = keys.agg(F.sum("places")).first()[0] or 0
+    common = F.col("places") * COMMON > total
+    part = F.when(F.col("common"), F.pmod(F.xxhash64("text_key", "first"), F.lit(SPREAD))).otherwise(0)
+    spread = paths.join(F.broadcast(keys.where(common).select(*on, F.lit(True).alias("common"))), on, "left")
+    copies = keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.when(common, SPREAD - 1).otherwise(0)).cast("array<bigint>")))
+    return spread.withColumn("part", part).join(copies.drop("places"), [*on, "part"], how).drop("common", "part")
+
+
 def repeated_spans(keyed: DataFrame, key: bytes) -> DataFrame:
     """Runs of windows that also start elsewhere, for ``keyed`` (text, text_key).
 
@@ -172,7 +186,7 @@ def repeated_spans(keyed: DataFrame, key: bytes) -> DataFrame:
         _list_paths(key), "anchor bigint, body bigint, text_key bigint, first int, windows int, loops boolean"
     )
     # Counts are combined before each shuffle, so a passage in a third of all texts is a few rows per task.
-    anchors = (
+    anchors = landed(
         paths.groupBy("anchor")
         .agg(
             F.count(F.lit(1)).alias("places"),
@@ -180,15 +194,15 @@ def repeated_spans(keyed: DataFrame, key: bytes) -> DataFrame:
             F.max("loops").alias("loops"),
         )
         .where("places > 1 or loops")
-        .select(F.col("anchor").alias("shared"), (F.col("branches") | F.col("loops")).alias("branches"))
-    )
-    shared = landed(paths.join(anchors, F.col("anchor") == F.col("shared")).drop("shared", "loops"), "paths")
-    twice = (
-        shared.groupBy(F.col("anchor").alias("a"), F.col("body").alias("b")).count().where("count > 1").drop("count")
+        .select("anchor", "places", (F.col("branches") | F.col("loops")).alias("branches")),
+        "anchors",
     )
-    marked = shared.join(twice, (F.col("anchor") == F.col("a")) & (F.col("body") == F.col("b")), "left").withColumn(
-        "whole", F.col("a").isNotNull()
+    shared = landed(_with_keys(paths.drop("loops"), anchors, ["anchor"], "inner"), "paths")
+    twice = landed(
+        shared.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("places")).where("places > 1").withColumn("whole", F.lit(True)),
+        "repeated",
     )
+    marked = _with_keys(shared, twice, ["anchor", "body"], "left").fillna(False, ["whole"])
     # Of paths with the same words one is opened, to be compared with those that differ.
     opened = (
         marked.where("branches")

@@ -104,7 +104,9 @@ def test_links_by_matrix_and_by_pairs_agree():
     assert parts(near_dedup.similar_links(sets, 75)) == [joined.root(i) for i in range(len(sets))]
 
 
-def test_repeated_passages(docs, corpus):
+@pytest.mark.parametrize("common", [substring_dedup.COMMON, 20])
+def test_repeated_passages(docs, corpus, common, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
     size = substring_dedup.WINDOW
     texts = [WORD.findall(text or "") for _, text, *_ in corpus]
     places = defaultdict(int)
