@@ -21,7 +21,7 @@ PRIME = 2**31 - 1
 _BYTE_POINTS, _WORD_POINTS = (1_281_703_423, 962_514_701), (731_882_137, 2_005_193_861)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, PRIME, (2, 256), dtype=np.uint64)
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -35,9 +35,10 @@ def _powers_of(point: int, n: int) -> np.ndarray:
     """point ** 0 .. point ** (n - 1), modulo the prime; kept for the next slice."""
     have = _powers.get(point)
     if have is None or len(have) < n:
-        have = np.ones(1, dtype=np.uint64)
-        while len(have) < max(n, 1 << 16):
-            have = np.concatenate([have, have * np.uint64(pow(point, len(have), PRIME)) % np.uint64(PRIME)])
+        have, wanted = np.ones(1, dtype=np.uint32), max(n, 1 << 16)
+        while len(have) < wanted:
+            more = have[: wanted - len(have)] * np.uint64(pow(point, len(have), PRIME)) % np.uint64(PRIME)
+            have = np.concatenate([have, more.astype(np.uint32)])
         if n <= 4 * SLICE_BYTES:
             _powers[point] = have
     return have[:n]
