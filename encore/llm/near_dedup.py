@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.store import landed
-from encore.llm.words import Words, mix, slices, window_hashes, words_of
+from encore.llm.words import lower_cased, mix, slices, window_hashes, words_of
 from encore.operators.graph import connected
 
 SHINGLE = 5
@@ -33,14 +33,11 @@ _random = np.random.default_rng(72)
 _FACTORS = (_random.integers(0, 2**31, CHUNKS * CHUNK, dtype=np.uint32) * 2 + 1).astype(np.uint32)[:, None]
 _SHIFTS = _random.integers(0, 2**32, CHUNKS * CHUNK, dtype=np.uint32)[:, None]
 _PLACES = _random.integers(0, 2**63, (CHUNKS, CHUNK), dtype=np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
 
 
 def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text; of a shorter text, one for all its words."""
-    w = words_of(texts)
-    w = Words(_LOWER[w.data], w.offsets, w.start, w.end, w.first)
+    w = lower_cased(words_of(texts))
     hashes = w.hashes()
     shingles = window_hashes(hashes, SHINGLE)
     for begin, end in zip(w.first[:-1].tolist(), w.first[1:].tolist(), strict=True):

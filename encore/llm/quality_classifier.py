@@ -16,12 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.measures import measures
-from encore.llm.words import slices, words_of
+from encore.llm.words import lower_cased, slices, words_of
 
 #: Warning signs, as SQL conditions over the measurements ``m``. A document's pattern is the set it shows.
 SIGNS = [
@@ -55,7 +54,7 @@ class Evidence:
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the weight number of each distinct word of each text, A-Z lower-cased."""
-    w = words_of(pc.ascii_lower(texts.cast(pa.large_string()).fill_null("")))
+    w = lower_cased(words_of(texts))
     keys = w.rows * WEIGHTS + (w.hashes() % np.uint64(WEIGHTS)).astype(np.int64)
     return np.divmod(np.unique(keys), WEIGHTS)
 

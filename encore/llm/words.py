@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 PRIME = 2**31 - 1
 _BYTE_POINTS, _WORD_POINTS = (1_281_703_423, 962_514_701), (731_882_137, 2_005_193_861)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, PRIME, (2, 256), dtype=np.uint64)
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
 #: Texts are handled in slices of about this many bytes, which bounds the memory of a task.
 SLICE_BYTES = 500_000
 
@@ -124,6 +126,11 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return run_hashes(hashes, first, first + size)
 
 
+def lower_cased(w: Words) -> Words:
+    """The same words with A-Z in lower case."""
+    return Words(_LOWER[w.data], w.offsets, w.start, w.end, w.first)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
