@@ -231,6 +231,12 @@ def records_by_id(goods: DataFrame) -> DataFrame:
     )
 
 
+def whole_number(text: Column | str) -> Column:
+    """The text as a 64-bit integer; null unless it is ASCII digits, with or without a minus sign, and fits."""
+    c = F.col(text) if isinstance(text, str) else text
+    return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
+
+
 def typed_goods(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Goods records with prices as decimals, sales and stock as integers (null where malformed or too
     large), and ``category_known``."""
@@ -241,7 +247,7 @@ def typed_goods(records: DataFrame, categories: DataFrame) -> DataFrame:
         if name in price:
             return F.when(text.rlike(PRICE_PATTERN), text.try_cast("decimal(18,2)")).alias(name)
         if name in whole:
-            return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint")).alias(name)
+            return whole_number(text).alias(name)
         return text
 
     known = category_multiplicity(categories).select(F.col("category_id").alias("grade_two_id"), F.lit(True).alias("known"))

@@ -9,10 +9,10 @@ folder, which keeps lineage flat and lets a lost executor recompute from the las
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.catalogue import category_records, goods_records
+from encore.operators.catalogue import category_records, goods_records, records_by_id, whole_number
 from encore.session import ensure_rdd_checkpoint_dir
 
 
@@ -65,6 +65,15 @@ def parent_cycles(categories: DataFrame) -> DataFrame:
     )
 
 
+def with_descendants(categories: DataFrame) -> DataFrame:
+    """``(category_id, member_id)``: each category with itself and every category below it, once each."""
+    below = ancestry(categories).select(
+        F.col("ancestor_id").alias("category_id"), F.col("category_id").alias("member_id")
+    )
+    itself = category_records(categories).select("category_id", F.col("category_id").alias("member_id"))
+    return below.unionByName(itself).distinct()
+
+
 def rollup_counts(goods: DataFrame, categories: DataFrame) -> DataFrame:
     """Per category id: goods keyed to it and goods keyed to it or any of its descendants."""
     ids = category_records(categories).select("category_id").distinct()
@@ -73,13 +82,8 @@ def rollup_counts(goods: DataFrame, categories: DataFrame) -> DataFrame:
         .groupBy(F.col("grade_two_id").alias("member_id"))
         .agg(F.count(F.lit(1)).alias("goods"))
     )
-    below = ancestry(categories).select(
-        F.col("ancestor_id").alias("category_id"), F.col("category_id").alias("member_id")
-    )
-    itself = ids.select("category_id", F.col("category_id").alias("member_id"))
-    members = below.unionByName(itself).distinct()
     totals = (
-        members.join(direct, "member_id", "inner")
+        with_descendants(categories).join(direct, "member_id", "inner")
         .groupBy("category_id")
         .agg(F.sum("goods").alias("total_goods"))
     )
@@ -95,6 +99,27 @@ def rollup_counts(goods: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def bestsellers(goods: DataFrame, categories: DataFrame, k: int = 10) -> DataFrame:
+    """``(category_id, place, goods_id, name, sales)``: the ``k`` best-selling goods of each category and all below it.
+
+    Goods whose records contradict each other are left out, and so are those without a positive whole number of sales.
+    Equal sales are ordered by goods id. A goods record names one category, so what isn't among the first ``k`` there
+    can't be among them further up: only ``k`` goods of each category climb the tree, however many it has."""
+
+    def first(rows: DataFrame, by: str) -> DataFrame:
+        order = Window.partitionBy(by).orderBy(F.desc("sales"), "goods_id")
+        return rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+
+    sold = (
+        records_by_id(goods)
+        .where("lowest = highest")
+        .select(F.col("lowest.grade_two_id").alias("member_id"), "goods_id", "lowest.name", whole_number("lowest.sales").alias("sales"))
+        .where("sales > 0")
+    )
+    climbing = with_descendants(categories).join(first(sold, "member_id").drop("place"), "member_id")
+    return first(climbing, "category_id").select("category_id", "place", "goods_id", "name", "sales")
+
+
 def level_mismatches(categories: DataFrame) -> DataFrame:
     """Category records whose declared level disagrees with their place in the tree.
 

@@ -162,6 +162,11 @@ def category_rollup_counts(spark: SparkSession, tables_dir: str | None) -> DataF
     return H.rollup_counts(_goods(spark, tables_dir), _categories(spark, tables_dir))
 
 
+def category_bestsellers(spark: SparkSession, tables_dir: str | None) -> DataFrame:
+    """The ten best-selling goods of each category, with all categories below it."""
+    return H.bestsellers(_goods(spark, tables_dir), _categories(spark, tables_dir))
+
+
 def category_level_mismatches(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Categories whose declared level contradicts their depth in the parent tree."""
     return H.level_mismatches(_categories(spark, tables_dir))

@@ -8,6 +8,7 @@ from tests.compare import assert_same_bag, duck
 
 JOBS = {
     "artist_association_rules": insights.artist_association_rules,
+    "category_bestsellers": catalogue.category_bestsellers,
     "goods_master_load": catalogue.goods_master_load,
     "producer_sessions": streams.producer_sessions,
     "stream_hot_words_final": streams.stream_hot_words_final,
