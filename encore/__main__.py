@@ -13,6 +13,7 @@ Stream jobs can read live sources in place of a tables folder:
     python -m encore spool_top_tokens --spool /data/spool --interval "5 seconds" --job-folder /shared/top
     python -m encore topic_hot_words --brokers host:9092 --topics "wordfeed[.].*" --job-folder /shared/hot
     python -m encore stream_batch_token_counts --socket host:9999 --interval "5 seconds"
+    python -m encore live_artist_mentions --brokers host:9092 --topics "chat[.].*" --artists /data/artist_names.parquet
 
 With ``--interval`` a job runs until its query is stopped, else to the end of what is there. ``--job-folder`` keeps its
 progress and results, so the same command resumes it. Topics need Spark's Kafka connector on the classpath.
@@ -56,6 +57,8 @@ def live_sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, Dat
     if args.socket:
         host, port = args.socket.rsplit(":", 1)
         found["socket_lines"] = socket_stream(spark, host, int(port))
+    if args.artists:
+        found["artist_names"] = spark.read.parquet(args.artists)
     return found
 
 
@@ -71,6 +74,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--brokers", help="Kafka servers")
     parser.add_argument("--topics", help="pattern of topic names")
     parser.add_argument("--socket", help="host:port that sends lines")
+    parser.add_argument("--artists", help="Parquet table of the artist directory, for live jobs that need it")
     parser.add_argument("--interval", help="run a batch at this interval until stopped")
     parser.add_argument("--job-folder", help="progress and results of a stream job")
     parser.add_argument("--list", action="store_true")

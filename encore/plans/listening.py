@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import pair_text
+from encore.operators import artists as A
 from encore.operators import listening as L
 from encore.operators.records import ARTIST_COLUMNS, PLAY_COLUMNS, quarantine_missing
 from encore.session import fresh_folder
@@ -129,3 +130,20 @@ def user_listening_profile(spark: SparkSession, tables_dir: str | None) -> DataF
 def user_total_distribution(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Listeners by order of magnitude of their total plays."""
     return L.user_total_distribution(_plays(spark, tables_dir))
+
+
+def artist_master_load(spark: SparkSession, tables_dir: str | None, out: str | None = None) -> DataFrame:
+    """One clean row per artist, with the ids that share its names merged, written to ``out/artists``.
+
+    ``out/merged_ids`` leads from every directory id to its artist, and ``out/quarantine`` has the directory rows
+    without an id or a name."""
+    out = out or fresh_folder(spark, "artist_master_load")
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return _written(spark, rows, name, f"{out}/{name}")
+
+    directory = _artists(spark, tables_dir)
+    keep(quarantine_missing(directory, ARTIST_COLUMNS), "quarantine")
+    keyed = keep(A.named_keys(directory), "names")
+    merged = keep(A.merged_ids(keyed, keep), "merged_ids")
+    return keep(A.artist_master(keyed, merged, _plays(spark, tables_dir)), "artists")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import decode_utf8
 from encore.operators import messages as M
 from encore.operators import tokens as T
+from encore.operators.artists import named_keys
 from encore.session import fresh_folder
 from encore.sinks import write_new_table
 from encore.sources.streams import table_stream, union_streams
@@ -270,6 +271,23 @@ def producer_sessions(
     return M.sessions(activity)
 
 
+def live_artist_mentions(
+    spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """How often tokens of all topics name artists of the directory, per 5-second window and name.
+
+    Names agree if they differ only in case, white space and Unicode form. The directory is read when the job starts;
+    a resumed job counts names that were added meanwhile from then on, and leaves out names that are gone. With live
+    sources, ``tables_dir["artist_names"]`` is a DataFrame of the directory."""
+    out, checkpoint = _folders(spark, "live_artist_mentions", out, checkpoint)
+    live = isinstance(tables_dir, Mapping)
+    directory = tables_dir["artist_names"] if live else read_table(spark, tables_dir, "artist_names")
+    names = f"{out}/names/{uuid.uuid4().hex}"
+    by_name = named_keys(directory).where("name_key != ''").groupBy("name_key")
+    write_new_table(by_name.agg(F.countDistinct("artist_id").alias("artists")), names)
+    return J.artist_mentions(_stream(spark, tables_dir, "topic_records"), names, f"{out}/mentions", checkpoint)
+
+
 def topic_value_decode(spark: SparkSession, tables_dir: str | None) -> DataFrame:
     """Each distinct record's value decoded once, flagged when not valid UTF-8."""
     return M.decoded_records(read_table(spark, tables_dir, "topic_records"))

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.functions.names import name_key
 from encore.functions.text import decode_utf8
 from encore.operators import tokens as T
 from encore.operators.messages import RECORD_KEY
@@ -196,6 +197,29 @@ def topic_running_token_counts(records: DataFrame, out: str, checkpoint: str) ->
     return _batch_counts(first_deliveries(records), reduce_batch, out, checkpoint, "word STRING, n BIGINT")
 
 
+def artist_mentions(records: DataFrame, names: str, out: str, checkpoint: str) -> DataFrame:
+    """Count how often topic records name artists. ``names`` is a Parquet folder of ``(name_key, artists)``.
+
+    Each batch writes its mentions alone, not all of its tokens. :func:`mentions` reads them, also while this runs."""
+
+    def reduce_batch(batch: DataFrame) -> DataFrame:
+        counts = T.window_token_counts(_topic_tokens(batch), "timestamp", by=["topic"])
+        # Keys are made for the different tokens of a window, not for each occurrence.
+        keyed = counts.withColumn("name_key", name_key("word")).groupBy("window_start", "topic", "name_key")
+        known = batch.sparkSession.read.parquet(names).select("name_key")
+        return keyed.agg(F.sum("n").alias("n")).join(known, "name_key", "left_semi")
+
+    run_available(first_deliveries(records).writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    return mentions(records.sparkSession, names, out)
+
+
+def mentions(spark: SparkSession, names: str, out: str) -> DataFrame:
+    """``(window_start, name_key, mentions, topics, artists)`` of the batches that :func:`artist_mentions` has written."""
+    rows = read_batches(spark, out, "window_start TIMESTAMP, topic STRING, name_key STRING, n BIGINT")
+    counts = rows.groupBy("window_start", "name_key").agg(F.sum("n").alias("mentions"), F.countDistinct("topic").alias("topics"))
+    return counts.join(spark.read.parquet(names), "name_key").select("window_start", "name_key", "mentions", "topics", "artists")
+
+
 def producer_activity(records: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """First and last time and number of records per producer key, minute since the epoch and topic.
 

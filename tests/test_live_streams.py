@@ -74,3 +74,25 @@ def test_topics_count_side_by_side_and_later_ones_join(spark, scratch):
     _add_record(spark, scratch, "web", 2, "b")
     resumed = streams.topic_fanin_token_counts(spark, scratch, **where)
     assert sorted((r.word, r.n) for r in resumed.collect()) == [("a", 3), ("b", 2), ("c", 1)]
+
+
+def test_artists_named_in_topics_that_appear_while_the_job_runs(spark, scratch):
+    where = {"out": f"{scratch}/out", "checkpoint": f"{scratch}/check"}
+    directory = [(1, "The Band"), (2, "the  band"), (1, "The Band"), (3, "Solo"), (4, " "), (None, "b")]  # made up
+    spark.createDataFrame(directory, "artist_id bigint, artist_name string").write.parquet(f"{scratch}/artist_names.parquet")
+    _add_record(spark, scratch, "web", 0, "THE BAND,b, ,the band")
+    spark.conf.set(TRIGGER_INTERVAL, "1 second")
+    try:
+        later = threading.Timer(8, _add_record, (spark, scratch, "kiosk", 1, "The Band,solo"))
+        stop = threading.Thread(target=_batches_done, args=(spark, 2))
+        later.start()
+        stop.start()
+        live = streams.live_artist_mentions(spark, scratch, **where)
+        stop.join()
+        assert sorted(r[1:] for r in live.collect()) == [("solo", 1, 1, 1), ("the band", 3, 2, 2)]
+    finally:
+        spark.conf.unset(TRIGGER_INTERVAL)
+    _add_record(spark, scratch, "web", 0, "THE BAND,b, ,the band")  # delivered again
+    _add_record(spark, scratch, "web", 2, "SOLO")
+    resumed = streams.live_artist_mentions(spark, scratch, **where)
+    assert sorted(r[1:] for r in resumed.collect()) == [("solo", 2, 2, 1), ("the band", 3, 2, 2)]
