@@ -1,7 +1,7 @@
 """Model-based listening jobs built on Spark MLlib.
 
 * recommendations: implicit-feedback ALS on per-(listener, artist) play totals; each listener gets
-  the best-scoring artists they have not played. Only groups of artists that cannot reach a listener's
+  the best-scoring artists they have not played. Only artists that cannot reach a listener's
   best ``k`` are left unscored, so the result is that of scoring every pair.
 * taste clusters: k-means on each listener's normalised play profile over all artists, hashed to a
   fixed number of dimensions.
@@ -102,101 +102,115 @@ def recommend(
     )
 
 
-def _products(vectors: pd.Series, others: np.ndarray):
-    """Products of ``vectors`` with all ``others``, in chunks of vectors, so that no matrix grows large."""
-    rows = max(1, 4_000_000 // len(others))
-    for start in range(0, len(vectors), rows):
-        yield np.stack(vectors.iloc[start : start + rows]) @ others.T
+def _best_of(listeners: pd.DataFrame, artists: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of ``artists`` that each listener has not played, without those below the score already ``reached``.
+
+    Artists are scored from the longest factors down, in growing blocks, as long as a listener's score can still rise."""
+    artists = artists.sort_values(["length", "artist_id_ix"], ascending=[False, True])
+    ids, lengths = artists["artist_id_ix"].to_numpy(), artists["length"].to_numpy()
+    vectors, users = (np.stack(rows).astype("float64") for rows in (artists["artist"], listeners["listener"]))
+    user_lengths = listeners["length"].to_numpy()
+    reached = listeners["reached"].fillna(-np.inf).to_numpy(dtype="float64", copy=True)
+    # Pairs already played, by the artist's position.
+    known = np.concatenate([np.asarray(held, dtype="int64") for held in listeners["known"]])
+    who = np.repeat(np.arange(len(users)), listeners["known"].map(len))
+    by_id = np.argsort(ids)
+    place = by_id[np.minimum(np.searchsorted(ids, known, sorter=by_id), len(ids) - 1)]
+    who, place = who[ids[place] == known], place[ids[place] == known]
+    who, place = who[order := np.argsort(place, kind="stable")], place[order]
+
+    best, best_ids = np.full((len(users), k), -np.inf), np.full((len(users), k), INT_MAX, dtype="int64")
+    start, width = 0, 500
+    while start < len(ids):
+        end = min(start + width, len(ids))
+        # No score exceeds the product of both lengths; the margins here cover rounding.
+        most = user_lengths * lengths[start] * (1 + 1e-9)
+        searching = np.flatnonzero(most >= reached)
+        if not len(searching):
+            break
+        pairs = slice(*np.searchsorted(place, [start, end]))
+        step = max(1, 2_000_000 // (end - start))
+        for first in range(0, len(searching), step):
+            rows = searching[first : first + step]
+            scores = users[rows] @ vectors[start:end].T
+            row_of = np.full(len(users), -1)
+            row_of[rows] = np.arange(len(rows))
+            here = row_of[who[pairs]]
+            scores[here[here >= 0], place[pairs][here >= 0] - start] = -np.inf
+            least = reached[rows]
+            new = np.isinf(least)
+            if new.any() and end - start > k:
+                least[new] = np.partition(scores[new], -k, axis=1)[:, -k]
+            row, column = np.nonzero((scores >= (least - 1e-9 * most[rows])[:, None]) & (scores > -np.inf))
+            # Summed in one order, so that equal factors give equal scores.
+            exact = sum(users[rows[row], i] * vectors[start + column, i] for i in range(users.shape[1]))
+            row = np.concatenate([np.repeat(np.arange(len(rows)), k), row])
+            score = np.concatenate([best[rows].ravel(), exact])
+            artist = np.concatenate([best_ids[rows].ravel(), ids[start + column]])
+            order = np.lexsort((artist, -score, row))
+            chosen = order[np.searchsorted(row[order], np.arange(len(rows)))[:, None] + np.arange(k)]
+            best[rows], best_ids[rows] = score[chosen], artist[chosen]
+            reached[rows] = np.maximum(reached[rows], best[rows, -1])
+        start, width = end, min(2 * width, 4000)
+    row, column = np.nonzero(best > -np.inf)
+    return pd.DataFrame(
+        {"user_id_ix": listeners["user_id_ix"].to_numpy()[row], "artist_id_ix": best_ids[row, column], "score": best[row, column]}
+    )
 
 
-def best_unplayed(
-    listeners: DataFrame, artists: DataFrame, played: DataFrame, k: int, rank: int, at_least: int = 500
-) -> DataFrame:
+def best_unplayed(listeners: DataFrame, artists: DataFrame, played: DataFrame, k: int, rank: int) -> DataFrame:
     """``(user_id_ix, place, artist_id_ix, score)``: the ``k`` unplayed artists of highest score per listener.
 
-    ``listeners`` and ``artists`` hold factors ``(id, features)``. Artists are put into cells around as many
-    centres as the square root of their number. Each listener first scores the artists of their nearest
-    cells: as many cells as hold ``at_least`` artists more than the listener has played. Of the other cells
-    they then score each whose range of factors allows a score as high as the ``k``-th found so far. The
-    cells left out hold no better artist."""
-    # Brought to one length by one more dimension, the artists nearest to a listener score highest.
-    square = reduce(lambda x, y: x + y, [F.col("features")[i] * F.col("features")[i] for i in range(rank)])
-    sized = artists.withColumn("square", square)
-    count, longest = sized.agg(F.count(F.lit(1)), F.max("square")).first()
-    if not count:
-        return artists.sparkSession.createDataFrame([], "user_id_ix int, place int, artist_id_ix int, score double")
-    even = sized.select(
-        F.col("id").alias("artist_id_ix"),
-        F.col("features").alias("artist"),
-        F.concat("features", F.array(F.sqrt(F.greatest(F.lit(longest) - F.col("square"), F.lit(0.0))).cast("float"))).alias("even"),
-    )
-    chosen = even.orderBy(F.xxhash64("artist_id_ix"), "artist_id_ix").limit(math.ceil(math.sqrt(count))).select("even")
-    centres = np.array([row.even for row in chosen.collect()], dtype="float32")
-
-    @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([near.argmax(axis=1) for near in _products(vectors, centres)]))
-
-    celled = even.select("artist_id_ix", "artist", nearest("even").alias("cell")).checkpoint()
-    sizes = np.zeros(len(centres), dtype="int64")
-    low, high = np.zeros((2, len(centres), rank))
-    smallest, largest = (F.array(*[way(F.col("artist")[i]) for i in range(rank)]) for way in (F.min, F.max))
-    for cell, *held in celled.groupBy("cell").agg(F.count(F.lit(1)), smallest, largest).collect():
-        sizes[cell], low[cell], high[cell] = held
-    # Slightly wider than the artists, so that rounding leaves out no cell.
-    margin = 1e-9 * np.maximum(np.abs(low), np.abs(high))
-    # A score is highest with the largest factors where the listener's are positive, else with the smallest.
-    limits = np.hstack([high + margin, low - margin])
-
-    @F.pandas_udf("array<int>")
-    def cells_to_search(vectors: pd.Series, needed: pd.Series) -> pd.Series:
-        found = []
-        for near in _products(vectors, centres[:, :rank]):
-            for order in np.argsort(-near, axis=1):
-                enough = np.searchsorted(sizes[order].cumsum(), needed.iloc[len(found)]) + 1
-                found.append(order[:enough])
-        return pd.Series(found)
-
-    @F.pandas_udf("array<int>")
-    def cells_left(vectors: pd.Series, searched: pd.Series, reached: pd.Series) -> pd.Series:
-        found = []
-        signed = vectors.map(lambda v: np.concatenate([np.maximum(v, 0), np.minimum(v, 0)]))
-        for highest in _products(signed, limits):
-            for bounds in highest:
-                cells = np.flatnonzero((bounds >= reached.iloc[len(found)]) & (sizes > 0))
-                found.append(np.setdiff1d(cells, searched.iloc[len(found)]))
-        return pd.Series(found)
-
-    known = played.join(celled.select("artist_id_ix", "cell"), "artist_id_ix")
-    known = known.groupBy("user_id_ix", "cell").agg(F.collect_list("artist_id_ix").alias("known"))
-    score = reduce(lambda x, y: x + y, [F.col("listener")[i].cast("double") * F.col("artist")[i] for i in range(rank)])
-    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "artist_id_ix")
-
-    def scored(searches: DataFrame) -> DataFrame:
-        return (
-            searches.join(known, ["user_id_ix", "cell"], "left")
-            .join(celled, "cell")
-            .where(F.col("known").isNull() | ~F.array_contains("known", F.col("artist_id_ix")))
-            .select("user_id_ix", "artist_id_ix", score.alias("score"))
-        )
-
-    def best(scores: DataFrame) -> DataFrame:
-        return scores.withColumn("place", F.row_number().over(order).cast("int")).where(F.col("place") <= k)
-
-    needed = played.groupBy("user_id_ix").agg((F.count(F.lit(1)) + max(k, at_least)).alias("needed"))
-    near = (
-        listeners.select(F.col("id").alias("user_id_ix"), F.col("features").alias("listener"))
-        .join(needed, "user_id_ix")
-        .select("user_id_ix", "listener", cells_to_search("listener", "needed").alias("cells"))
+    ``listeners`` and ``artists`` hold factors ``(id, features)``. A score is at most the product of both factors'
+    lengths. So listeners first score the artists with the longest factors, and go on to the next, larger group
+    only if its longest factors allow a score as high as the ``k``-th found so far. Artists left out are no better.
+    Tasks pair a part of the listeners with a part of the group, and pass on their best ``k`` alone."""
+    spark = artists.sparkSession
+    length = F.sqrt(reduce(lambda x, y: x + y, [F.col("features")[i].cast("double") * F.col("features")[i] for i in range(rank)]))
+    sized = artists.select(F.col("id").alias("artist_id_ix"), F.col("features").alias("artist"), length.alias("length")).checkpoint()
+    known = played.groupBy("user_id_ix").agg(F.collect_list("artist_id_ix").alias("known"))
+    everyone = (
+        listeners.select(F.col("id").alias("user_id_ix"), F.col("features").alias("listener"), length.alias("length"))
+        .join(known, "user_id_ix")
         .checkpoint()
     )
-    found = best(scored(near.select("user_id_ix", "listener", F.explode("cells").alias("cell")))).checkpoint()
-    # Who has fewer than k so far has searched every cell.
-    reached = found.where(F.col("place") == k).select("user_id_ix", F.col("score").alias("reached"))
-    rest = near.join(reached, "user_id_ix").select(
-        "user_id_ix", "listener", F.explode(cells_left("listener", "cells", "reached")).alias("cell")
-    )
-    return best(found.drop("place").unionByName(scored(rest)))
+    order = Window.partitionBy("user_id_ix").orderBy(F.desc("score"), "artist_id_ix")
+    result = "user_id_ix int, artist_id_ix int, score double"
+    found = spark.createDataFrame([], result)
+
+    def best() -> DataFrame:
+        return found.withColumn("place", F.row_number().over(order).cast("int")).where(F.col("place") <= k)
+
+    longest = math.inf
+    for least in [*sized.approxQuantile("length", [1 - 1 / 64, 1 - 1 / 16, 1 - 1 / 4], 0.001), 0.0]:
+        group = sized.where((F.col("length") < longest) & (F.col("length") >= least))
+        reached = best().where(F.col("place") == k).select("user_id_ix", F.col("score").alias("reached"))
+        can_rise = F.col("reached").isNull() | (F.col("length") * longest * (1 + 1e-9) >= F.col("reached"))
+        searching = everyone.join(reached, "user_id_ix", "left").where(can_rise).checkpoint()
+        longest = least
+        users, held = searching.count(), group.count()
+        if not users or not held:
+            continue
+        # As few copies of both sides as give every core some tasks of bounded size.
+        tasks = 4 * spark.sparkContext.defaultParallelism
+        parts = max(math.ceil(users / 100_000), min(tasks, math.ceil(math.sqrt(tasks * users / held))))
+        cuts = max(math.ceil(held / 200_000), math.ceil(tasks / parts))
+
+        def dealt(rows: DataFrame, own: str, shares: int, others: int) -> DataFrame:
+            """Each row in one of ``shares``, with every one of the ``others``."""
+            share, other = ("part", "cut") if own == "user_id_ix" else ("cut", "part")
+            placed = rows.withColumn(share, F.pmod(F.xxhash64(own), F.lit(shares)))
+            copies = placed.withColumn(other, F.expr(f"explode(sequence(0L, {others - 1}L))"))
+            return copies.repartition(parts * cuts, "part", "cut").groupBy("part", "cut")
+
+        def search(some_listeners: pd.DataFrame, some_artists: pd.DataFrame) -> pd.DataFrame:
+            if some_listeners.empty or some_artists.empty:
+                return pd.DataFrame({"user_id_ix": [], "artist_id_ix": [], "score": []})
+            return _best_of(some_listeners, some_artists, k)
+
+        pairs = dealt(searching, "user_id_ix", parts, cuts).cogroup(dealt(group, "artist_id_ix", cuts, parts))
+        found = found.unionByName(pairs.applyInPandas(search, result).checkpoint())
+    return best()
 
 
 def taste_clusters(plays: DataFrame, clusters: int = 8, slots: int = 4096, seed: int = 42) -> DataFrame:

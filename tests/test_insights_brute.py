@@ -233,6 +233,17 @@ def test_best_unplayed_artists_equal_those_of_all_pairs(spark):
     assert {(r.user_id_ix, r.place, r.artist_id_ix) for r in rows} == expected
 
 
+def test_ranking_takes_the_best_rows_of_each_task_alone(spark):
+    """Listeners are not joined with artists one by one below the ranking, which would shuffle every scored pair."""
+    from encore.operators.models import best_unplayed
+
+    factors = spark.range(1, 200).selectExpr("cast(id as int) id", "array(float(id % 7), float(id % 11)) features")
+    played = spark.range(1, 200).selectExpr("cast(id as int) user_id_ix", "cast(id as int) artist_id_ix")
+    best = best_unplayed(factors, factors, played, 3, 2)
+    assert best.count() == 199 * 3
+    assert "Join" not in best._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_recommendations_beat_the_popular_artists(spark, sf001):
     """One artist of each member is hidden; the model finds it more often than a list of popular artists."""
     from pyspark.sql import Window
