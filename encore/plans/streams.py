@@ -29,7 +29,10 @@ from encore.streaming import jobs as J
 from encore.streaming.closing import closing_top_tokens
 from encore.streaming.ordered import ordered_top_tokens
 
-MAX_FILES_PER_TRIGGER = 8
+#: Input of a micro-batch. Each one has costs of its own for every partition of the state, so small files go together.
+MAX_BYTES_PER_TRIGGER = 1 << 30
+#: Files of a micro-batch instead, where a number is set.
+MAX_FILES_PER_TRIGGER: int | None = None
 
 
 def _folders(spark: SparkSession, job: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
@@ -37,11 +40,13 @@ def _folders(spark: SparkSession, job: str, out: str | None, checkpoint: str | N
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
-def _stream(spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+def _stream(
+    spark: SparkSession, tables_dir: str | Mapping[str, DataFrame], name: str, max_bytes: int = MAX_BYTES_PER_TRIGGER
+) -> DataFrame:
     if isinstance(tables_dir, Mapping):
         return tables_dir[name].select(*TABLE_COLUMNS[name])
     return table_stream(
-        spark, table_path(tables_dir, name), TABLE_COLUMNS[name], MAX_FILES_PER_TRIGGER
+        spark, table_path(tables_dir, name), TABLE_COLUMNS[name], MAX_FILES_PER_TRIGGER, max_bytes
     )
 
 
@@ -133,7 +138,8 @@ def stream_hot_words_final(
     """Top 3 tokens per sliding window of the relayed lines, reported once when a watermark 10 seconds behind
     closes the window. Lines too late for a window are under ``out/kind=late`` with the window they missed."""
     out, checkpoint = _folders(spark, "stream_hot_words_final", out, checkpoint)
-    lines = _stream(spark, tables_dir, "relayed_lines").select(
+    # One task sees all lines of a batch, in their order.
+    lines = _stream(spark, tables_dir, "relayed_lines", 64 << 20).select(
         F.col("line_id").alias("number"), F.col("received_at").alias("at"), F.col("line").alias("text")
     )
     return ordered_top_tokens(lines, out, checkpoint, 3)

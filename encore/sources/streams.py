@@ -1,7 +1,8 @@
 """Stream readers.
 
 * :func:`table_stream` replays a landed table as a file stream: every new file is consumed once,
-  progress is kept in the query's checkpoint, and ``max_files_per_trigger`` bounds a micro-batch.
+  progress is kept in the query's checkpoint, and ``max_bytes_per_trigger`` or ``max_files_per_trigger``
+  bounds a micro-batch.
   This is the replayable form of the socket, topic and spool feeds.
 * :func:`socket_stream`, :func:`topic_stream` and :func:`spool_directory_stream` read the live
   sources. The socket source is not replayable, so production jobs read topics or spool folders.
@@ -28,12 +29,18 @@ def table_stream(
     path: str,
     columns: list[str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files at ``path`` (a folder or one file) as a streaming DataFrame."""
+    """Parquet files at ``path`` (a folder or one file) as a streaming DataFrame.
+
+    A micro-batch takes files of ``max_bytes_per_trigger`` together, or ``max_files_per_trigger``
+    files where that is given."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     source = path if not os.path.isfile(path) else _single_file_glob(path)
     df = reader.parquet(source)
     return df.select(*columns) if columns else df

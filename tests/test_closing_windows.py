@@ -117,3 +117,10 @@ def test_line_stamped_behind_the_others_mends_a_report(spark, scratch):
         stream = spark.readStream.schema(schema).parquet(folder)
         top = closing.closing_top_tokens(stream, f"{scratch}/out", f"{scratch}/check", 1)
     assert [(r.word, r.n) for r in top.orderBy("window_start").collect()] == [("a", 3), ("c", 1), ("d", 1)]
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    spark.range(40).selectExpr("timestamp_seconds(id) received_at", "'a' line").repartition(20).write.parquet(f"{scratch}/socket_lines.parquet")
+    counts = streams.stream_running_token_counts(spark, scratch, checkpoint=f"{scratch}/check")
+    assert [tuple(r) for r in counts.collect()] == [("a", 40)]
+    assert [name for name in os.listdir(f"{scratch}/check/commits") if name.isdigit()] == ["0"]
