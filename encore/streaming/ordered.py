@@ -3,17 +3,18 @@
 Lines carry growing numbers and arrive in their order; a number that was there before is a copy. The watermark at a
 line is the latest time of the lines before it, less a delay, and the line is late for windows that end by then.
 
-All this is in Spark's own keyed state. A first processor knows which numbers were delivered and the latest time, and
-places each line in its windows. A second one holds the counts of each open window and a timer for its end. Spark's
+All this is in Spark's own keyed state. Spark drops copies, by the numbers seen. A first processor knows the latest time
+and places each line in its windows; it has all lines of a batch at once, so batches must be bounded. A second one holds the counts of each open window and a timer for its end. Spark's
 watermark never runs ahead of that of the next line, so when the timer goes off, all lines to come are late. Reports and
 late lines go to one table, whose files Spark notes batch by batch, so each is there once whatever fails.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,6 @@ from encore.functions.fields import split_fields
 from encore.functions.windows import WINDOW_LENGTH, WINDOW_SLIDE
 from encore.operators import tokens as T
 from encore.streaming.batches import read_or_empty
-from encore.streaming.deliveries import merged, not_within
 from encore.streaming.runner import run_available, state_variable
 
 PLACED = "window_start TIMESTAMP, window_end TIMESTAMP, clock TIMESTAMP, late BOOLEAN, number BIGINT, at TIMESTAMP, text STRING"
@@ -35,7 +35,7 @@ LENGTH, SLIDE = pd.Timedelta(WINDOW_LENGTH), pd.Timedelta(WINDOW_SLIDE)
 
 
 class _Clock(StatefulProcessor):
-    """Drops copies, and gives each line its windows and whether it is late for them.
+    """Gives each line its windows and whether it is late for them.
 
     ``clock`` is a time that Spark does not take for late: a window's end while lines still count in it."""
 
@@ -43,15 +43,11 @@ class _Clock(StatefulProcessor):
         self._delay = pd.Timedelta(seconds=delay_seconds)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._seen = handle.getValueState("seen", "first array<bigint>, last array<bigint>, latest timestamp")
+        self._latest = handle.getValueState("latest", "latest timestamp")
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
-        *ends, latest = self._seen.get() or ([], [], None)
-        first, last = (np.array(e, dtype=np.int64) for e in ends)
-        lines = pd.concat(list(rows)).drop_duplicates("number").sort_values("number")
-        lines = lines[not_within(lines["number"].to_numpy(), first, last)]
-        if not len(lines):
-            return
+        (latest,) = self._latest.get() or (None,)
+        lines = pd.concat(list(rows)).sort_values("number")
         before = lines["at"].cummax().shift()
         if latest is not None:
             before = before.fillna(pd.Timestamp(latest)).clip(lower=pd.Timestamp(latest))
@@ -60,9 +56,8 @@ class _Clock(StatefulProcessor):
             late = start + LENGTH <= before - self._delay
             times = {"window_start": start, "window_end": start + LENGTH, "clock": before.where(late, start + LENGTH)}
             yield pd.DataFrame(times | {"late": late, "number": lines["number"], "at": lines["at"], "text": lines["text"]})
-        first, last = merged(first, last, lines["number"].to_numpy())
         newest = max(t for t in (before.iloc[-1], lines["at"].iloc[-1]) if not pd.isna(t))
-        self._seen.update((first.tolist(), last.tolist(), newest.to_pydatetime()))
+        self._latest.update((newest.to_pydatetime(),))
 
     def close(self) -> None:
         pass
@@ -83,10 +78,10 @@ class _OpenWindow(StatefulProcessor):
             late = part[part["late"]]
             if len(late):
                 yield late.assign(kind="late", place=None, word=None, n=None)[_names(RESULT)]
-            counts = part[~part["late"]].groupby("word").size()
-            if len(counts):
+            counts = Counter(chain.from_iterable(part.loc[~part["late"], "words"].dropna()))
+            if counts:
                 self._handle.registerTimer(int((key[0] + LENGTH.to_pytimedelta()).timestamp() * 1000))
-                self._counts.appendList([(word, int(n)) for word, n in counts.items()])
+                self._counts.appendList(list(counts.items()))
 
     def handleExpiredTimer(self, key: tuple, timerValues: object, expiredTimerInfo: object) -> Iterator[pd.DataFrame]:
         counts = pd.DataFrame(list(self._counts.get()), columns=["word", "n"]).groupby("word", as_index=False)["n"].sum()
@@ -115,15 +110,16 @@ def ordered_top_tokens(lines: DataFrame, out: str, checkpoint: str, k: int, dela
     them (:func:`late_lines`). The end of the input closes what is still open: the returned rows hold those windows
     too, while their counts stay in the state for a run that resumes."""
     placed = (
-        lines.withWatermark("at", f"{delay_seconds} seconds")
+        lines.dropDuplicates(["number"])  # before the watermark, as Spark would drop late lines with it
+        .withWatermark("at", f"{delay_seconds} seconds")
         .withColumn("source", F.lit(0))
         .groupBy("source")
         .transformWithStateInPandas(_Clock(delay_seconds), PLACED, "Append", "None", eventTimeColumnName="clock")
     )
-    # A late line stays one row; others become a row per token.
-    words = F.when(F.col("late"), F.array(F.lit(None).cast("string"))).otherwise(split_fields("text", T.TOKEN_SEPARATOR))
+    # Late lines are passed on as they are; of the others, only the tokens count.
+    words = F.when(~F.col("late"), split_fields("text", T.TOKEN_SEPARATOR))
     results = (
-        placed.withColumn("word", F.explode(words))
+        placed.withColumns({"words": words, "text": F.when(F.col("late"), F.col("text"))})
         .groupBy("window_start")
         .transformWithStateInPandas(_OpenWindow(k), RESULT, "Append", "EventTime")
     )

@@ -119,6 +119,16 @@ def test_line_stamped_behind_the_others_mends_a_report(spark, scratch):
     assert [(r.word, r.n) for r in top.orderBy("window_start").collect()] == [("a", 3), ("c", 1), ("d", 1)]
 
 
+def test_clock_of_ordered_lines_keeps_one_time_whatever_the_gaps(spark, scratch):
+    rows = spark.range(50).selectExpr("id * 1000 number", "timestamp_seconds(id) at", "'a,b' text")
+    rows.write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")
+    ordered.ordered_top_tokens(stream, f"{scratch}/out", f"{scratch}/check", 1)
+    options = {"stateVarName": "latest", "operatorId": 1}
+    held = spark.read.format("statestore").options(**options).load(f"{scratch}/check").selectExpr("double(value.latest)").collect()
+    assert [tuple(r) for r in held] == [(49.0,)]
+
+
 def test_small_files_share_a_batch(spark, scratch):
     spark.range(40).selectExpr("timestamp_seconds(id) received_at", "'a' line").repartition(20).write.parquet(f"{scratch}/socket_lines.parquet")
     counts = streams.stream_running_token_counts(spark, scratch, checkpoint=f"{scratch}/check")
