@@ -123,15 +123,9 @@ def new_tokens_per_window(lines: DataFrame, checkpoint: str) -> DataFrame:
     )
     run_available(earliest.writeStream.outputMode("update").format("noop"), checkpoint)
     seen = state(lines.sparkSession, checkpoint, "kind STRING, key STRING, first_seen TIMESTAMP")
-    news = (
-        T.windowed(seen.where(F.col("kind") == "token"), "first_seen")
-        .groupBy("window_start")
-        .agg(F.count(F.lit(1)).alias("new_tokens"))
-    )
-    windows = seen.where(F.col("kind") == "window").select(F.col("first_seen").alias("window_start"))
-    return windows.join(news, "window_start", "left").select(
-        "window_start", F.coalesce("new_tokens", F.lit(0)).cast("bigint").alias("new_tokens")
-    )
+    # A window with rows has its own key, so one pass over the state finds it even where no token is new.
+    new_tokens = F.count(F.when(F.col("kind") == "token", F.lit(1))).alias("new_tokens")
+    return T.windowed(seen, "first_seen").groupBy("window_start").agg(new_tokens)
 
 
 def distinct_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:

@@ -134,3 +134,11 @@ def test_small_files_share_a_batch(spark, scratch):
     counts = streams.stream_running_token_counts(spark, scratch, checkpoint=f"{scratch}/check")
     assert [tuple(r) for r in counts.collect()] == [("a", 40)]
     assert [name for name in os.listdir(f"{scratch}/check/commits") if name.isdigit()] == ["0"]
+
+
+def test_new_tokens_come_from_one_pass_over_the_state(spark, scratch):
+    rows = "values (1, 'a,b'), (6, 'b'), (11, ',') as t(at, line)"
+    spark.sql(f"select timestamp_seconds(at) received_at, line from {rows}").write.parquet(f"{scratch}/socket_lines.parquet")
+    news = streams.stream_new_tokens_per_batch(spark, scratch, checkpoint=f"{scratch}/check")
+    assert [r.new_tokens for r in news.orderBy("window_start").collect()] == [2, 0, 0]
+    assert news._jdf.queryExecution().optimizedPlan().toString().count("StateTable") == 1
