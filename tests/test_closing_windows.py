@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from encore.plans import streams
 from encore.streaming import closing, ordered
@@ -142,3 +143,29 @@ def test_new_tokens_come_from_one_pass_over_the_state(spark, scratch):
     news = streams.stream_new_tokens_per_batch(spark, scratch, checkpoint=f"{scratch}/check")
     assert [r.new_tokens for r in news.orderBy("window_start").collect()] == [2, 0, 0]
     assert news._jdf.queryExecution().optimizedPlan().toString().count("StateTable") == 1
+
+
+def _write_small_files(spark, folder):
+    """Ten files for each feed and one artist, made up for the test."""
+    at = "timestamp_seconds(id) "
+    feeds = {
+        "socket_lines": [at + "received_at", "'a' line"],
+        "spool_events": [at + "spooled_at", "'f' file_path", "binary('a') body"],
+        "topic_records": ["binary('k') key", "binary('a') value", "'t' topic", "0 partition", "id offset", at + "timestamp", "0 timestampType"],
+    }
+    for name, columns in feeds.items():
+        spark.range(20).selectExpr(*columns).repartition(10).write.parquet(f"{folder}/{name}.parquet")
+    spark.sql("select 1L artist_id, 'A' artist_name").write.parquet(f"{folder}/artist_names.parquet")
+
+
+@pytest.mark.parametrize(
+    ("job", "count", "total"),
+    [
+        ("live_artist_mentions", "mentions", 20),
+    ],
+)
+def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
+    _write_small_files(spark, scratch)
+    rows = getattr(streams, job)(spark, scratch, out=f"{scratch}/out", checkpoint=f"{scratch}/check").collect()
+    assert sum(r[count] for r in rows) == total
+    assert [name for name in os.listdir(f"{scratch}/check/commits") if name.isdigit()] == ["0"]
