@@ -162,6 +162,7 @@ def _write_small_files(spark, folder):
     ("job", "count", "total"),
     [
         ("live_artist_mentions", "mentions", 20),
+        ("live_top_tokens", "n", 40),
     ],
 )
 def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
