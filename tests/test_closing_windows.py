@@ -165,6 +165,7 @@ def _write_small_files(spark, folder):
         ("live_top_tokens", "n", 40),
         ("all_sources_token_counts", "n", 60),
         ("topic_running_token_counts", "n", 20),
+        ("producer_sessions", "records", 20),
     ],
 )
 def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
