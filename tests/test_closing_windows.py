@@ -168,6 +168,7 @@ def _write_small_files(spark, folder):
         ("producer_sessions", "records", 20),
         ("topic_hot_words", "n", 40),
         ("topic_batch_token_counts", "n", 20),
+        ("topic_fanin_token_counts", "n", 20),
     ],
 )
 def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
