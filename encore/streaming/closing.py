@@ -125,7 +125,7 @@ def closing_top_tokens(
         placed.unpersist()
         changed.unpersist()
 
-    run_available(messages.writeStream.foreachBatch(sink), checkpoint)
+    run_available(messages.writeStream.foreachBatch(sink), checkpoint, spark=spark)
     still_open = _latest_windows(spark, out).where("not closed")
     top = _top(placed_in(still_open, read_batches(spark, f"{out}/seconds", SECONDS)), k)
     return union_streams([reported(spark, out), top])

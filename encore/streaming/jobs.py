@@ -35,7 +35,7 @@ def _batch_counts(
     stream: DataFrame, reduce_batch: Callable[[DataFrame], DataFrame], out: str, checkpoint: str, schema: str
 ) -> DataFrame:
     """Run ``stream`` and add up what ``reduce_batch`` counts in each batch: ``n`` by all other columns of ``schema``."""
-    run_available(stream.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    run_available(stream.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint, spark=stream.sparkSession)
     rows = read_batches(stream.sparkSession, out, schema).drop("batch_id")
     return rows.groupBy(*[c for c in rows.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
@@ -98,7 +98,7 @@ def running_token_counts(words: DataFrame, checkpoint: str) -> DataFrame:
     """Running count per token, which never expires. The counts are in Spark's state store and are read from there, as
     they were after the last micro-batch; there is no other copy of them."""
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    run_available(counts.writeStream.outputMode("update").format("noop"), checkpoint)
+    run_available(counts.writeStream.outputMode("update").format("noop"), checkpoint, spark=words.sparkSession)
     return state(words.sparkSession, checkpoint, "word STRING, n BIGINT")
 
 
@@ -121,7 +121,7 @@ def new_tokens_per_window(lines: DataFrame, checkpoint: str) -> DataFrame:
         .groupBy("kind", "key")
         .agg(F.min("received_at").alias("first_seen"))
     )
-    run_available(earliest.writeStream.outputMode("update").format("noop"), checkpoint)
+    run_available(earliest.writeStream.outputMode("update").format("noop"), checkpoint, spark=lines.sparkSession)
     seen = state(lines.sparkSession, checkpoint, "kind STRING, key STRING, first_seen TIMESTAMP")
     # A window with rows has its own key, so one pass over the state finds it even where no token is new.
     new_tokens = F.count(F.when(F.col("kind") == "token", F.lit(1))).alias("new_tokens")
@@ -144,7 +144,7 @@ def distinct_tokens_per_window(lines: DataFrame, out: str, checkpoint: str) -> D
             .agg(F.hll_sketch_agg(token, HLL_LG_K).alias("sketch"))
         )
 
-    run_available(lines.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    run_available(lines.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint, spark=lines.sparkSession)
     sketches = read_batches(lines.sparkSession, out, "window_start TIMESTAMP, sketch BINARY")
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
     return sketches.groupBy("window_start").agg(estimate)
@@ -203,7 +203,7 @@ def artist_mentions(records: DataFrame, names: str, out: str, checkpoint: str) -
         known = batch.sparkSession.read.parquet(names).select("name_key")
         return keyed.agg(F.sum("n").alias("n")).join(known, "name_key", "left_semi")
 
-    run_available(first_deliveries(records).writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    run_available(first_deliveries(records).writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint, spark=records.sparkSession)
     return mentions(records.sparkSession, names, out)
 
 
@@ -227,7 +227,7 @@ def producer_activity(records: DataFrame, out: str, checkpoint: str) -> DataFram
         )
 
     fresh = first_deliveries(records.where("key is not null"))
-    run_available(fresh.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint)
+    run_available(fresh.writeStream.foreachBatch(batch_sink(out, reduce_batch)), checkpoint, spark=records.sparkSession)
     schema = "key BINARY, minute BIGINT, topic STRING, first TIMESTAMP, last TIMESTAMP, records BIGINT"
     rows = read_batches(records.sparkSession, out, schema)
     return rows.groupBy(*by).agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("records").alias("records"))
@@ -237,7 +237,7 @@ def land_topic_records(records: DataFrame, table: str, checkpoint: str) -> DataF
     """Land records verbatim, once each, into ``table`` partitioned by topic. Spark's file sink notes the files
     of each finished batch in the table itself, and readers see no others."""
     landing = first_deliveries(records).writeStream.format("parquet").partitionBy("topic").option("path", table)
-    run_available(landing, checkpoint)
+    run_available(landing, checkpoint, spark=records.sparkSession)
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in records.schema)
     return read_or_empty(records.sparkSession, table, schema).select(*records.columns)
 
@@ -257,7 +257,7 @@ def watermarked_window_counts(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"
         )
     )
-    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint, spark=records.sparkSession)
     return read_or_empty(records.sparkSession, out, WINDOW_COUNTS)
 
 
@@ -308,7 +308,7 @@ def user_artist_totals(plays: DataFrame, table: str, checkpoint: str) -> DataFra
         total = F.sum(F.col("play_count").cast("bigint")).alias("total_plays")
         return valid_plays(batch).groupBy("user_id", "artist_id").agg(total, F.count(F.lit(1)).alias("play_rows"))
 
-    run_available(plays.writeStream.foreachBatch(batch_sink(table, reduce_batch)), checkpoint)
+    run_available(plays.writeStream.foreachBatch(batch_sink(table, reduce_batch)), checkpoint, spark=plays.sparkSession)
     schema = "user_id BIGINT, artist_id BIGINT, total_plays BIGINT, play_rows BIGINT"
     rows = read_batches(plays.sparkSession, table, schema)
     return rows.groupBy("user_id", "artist_id").agg(

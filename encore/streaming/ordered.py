@@ -123,8 +123,8 @@ def ordered_top_tokens(lines: DataFrame, out: str, checkpoint: str, k: int, dela
         .groupBy("window_start")
         .transformWithStateInPandas(_OpenWindow(k), RESULT, "Append", "EventTime")
     )
-    run_available(results.writeStream.format("parquet").partitionBy("kind").option("path", out), checkpoint)
     spark = lines.sparkSession
+    run_available(results.writeStream.format("parquet").partitionBy("kind").option("path", out), checkpoint, spark=spark)
     counts = state_variable(spark, checkpoint, "counts", 0, "window_start TIMESTAMP, word STRING, n BIGINT")
     length = F.expr(f"INTERVAL {WINDOW_LENGTH}")
     still_open = (

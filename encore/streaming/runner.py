@@ -16,26 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 TRIGGER_INTERVAL = "spark.encore.trigger.interval"
+#: Most partitions that a query starts with, where the session has more for its shuffles. A micro-batch is bounded, so a
+#: longer input needs no more of them, and what their tasks report to Spark's driver grows with their square.
+STREAM_PARTITIONS = "spark.encore.stream.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 #: Keeps state on disk, not in memory, and is the only one that holds state of several kinds.
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+def run_available(
+    writer: DataStreamWriter, checkpoint: str, name: str | None = None, spark: SparkSession | None = None
+) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint`` and process everything available now, or, with a trigger
     interval set in the session, whatever arrives until the query is stopped.
 
     A later call with the same checkpoint resumes after the last committed micro-batch. A session that names no
-    state store gets RocksDB, for this query and later ones.
+    state store gets RocksDB, for this query and later ones. The query shuffles into 64 partitions at most, or as many as
+    ``spark.encore.stream.partitions`` says; a resumed one keeps those of its first start. ``spark`` is the session of the
+    stream, where that may not be the active one.
     """
     if name:
         writer = writer.queryName(name)
-    conf = SparkSession.active().conf
+    conf = (spark or SparkSession.active()).conf
     interval = conf.get(TRIGGER_INTERVAL, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     if conf.get(STATE_STORE, None) is None:
         conf.set(STATE_STORE, ROCKS_DB)
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    partitions = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(min(int(partitions), int(conf.get(STREAM_PARTITIONS, "64")))))
+    try:  # the query takes a copy of the settings when it starts
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, partitions)
     query.awaitTermination()
     error = query.exception()
     if error is not None:

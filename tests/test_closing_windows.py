@@ -176,3 +176,16 @@ def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
     rows = getattr(streams, job)(spark, scratch, out=f"{scratch}/out", checkpoint=f"{scratch}/check").collect()
     assert sum(r[count] for r in rows) == total
     assert [name for name in os.listdir(f"{scratch}/check/commits") if name.isdigit()] == ["0"]
+
+
+@pytest.mark.parametrize("job", ["live_artist_mentions"])
+def test_topic_jobs_do_not_keep_state_for_every_shuffle_partition(spark, scratch, job):
+    _write_small_files(spark, scratch)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.encore.stream.partitions", "2")
+    try:
+        getattr(streams, job)(spark, scratch, checkpoint=f"{scratch}/check").collect()
+    finally:
+        spark.conf.unset("spark.encore.stream.partitions")
+    assert sorted(name for name in os.listdir(f"{scratch}/check/state/0") if name.isdigit()) == ["0", "1"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
