@@ -11,7 +11,7 @@ A feed without parts and numbers (both null) has no late messages: its lines are
 A window closes once all parts of its feed seen so far have passed its end by the delay. Each batch writes its messages,
 and a summary of them by second. It then works out the windows that it closes, and those closed ones whose messages or
 first late number it changes. A later report of a window replaces the one before. A batch reads the messages of the
-hours in which such windows lie, and the summaries.
+hours in which such windows lie, and the summaries; only the messages of these windows are shuffled.
 """
 
 from __future__ import annotations
@@ -54,10 +54,11 @@ def first_late_numbers(windows: DataFrame, seconds: DataFrame, delay_seconds: in
     return both.where("window_end is not null").select(*PART, "window_end", "limit")
 
 
-def judged(messages: DataFrame, seconds: DataFrame, delay_seconds: int, sliding: bool) -> DataFrame:
-    """Each message once in each of its windows, with ``late``."""
-    numbered = messages.where("number is not null").dropDuplicates([*PART, "number"])
-    placed = T.windowed(numbered.unionByName(messages.where("number is null")), "at", sliding)
+def judged(messages: DataFrame, windows: DataFrame, seconds: DataFrame, delay_seconds: int, sliding: bool) -> DataFrame:
+    """Each message once in each of its windows that is in ``windows``, with ``late``."""
+    asked = T.windowed(messages, "at", sliding).join(windows, WINDOW, "left_semi")
+    numbered = asked.where("number is not null").dropDuplicates([*PART, "number", "window_end"])
+    placed = numbered.unionByName(asked.where("number is null"))
     limits = first_late_numbers(placed, seconds, delay_seconds)
     late = F.coalesce(F.col("number") > F.col("limit"), F.lit(False))
     return placed.join(limits, [*PART, "window_end"], "left").withColumn("late", late).drop("limit")
@@ -68,6 +69,17 @@ def _top(placed: DataFrame, k: int) -> DataFrame:
     return T.top_k(counts, k, WINDOW).select(*WINDOW, "place", "word", "n")
 
 
+def _turned_late(seconds: DataFrame, batch_id: int, sliding: bool, delay_seconds: int) -> DataFrame:
+    """Windows with messages from before batch ``batch_id`` that its numbers may turn late."""
+    earlier = seconds.where(F.col("batch_id") != batch_id)
+    held = T.windowed(earlier, "at", sliding).groupBy(*PART, "window_start", "window_end").agg(F.max("high").alias("high"))
+    limits = first_late_numbers(held, seconds, delay_seconds)
+    limits_before = first_late_numbers(held, earlier, delay_seconds).withColumnRenamed("limit", "limit_before")
+    both = held.join(limits, [*PART, "window_end"]).join(limits_before, [*PART, "window_end"])
+    lower = F.col("limit") < F.coalesce("limit_before", F.col("high"))
+    return both.where(lower & (F.col("limit") < F.col("high"))).select(*WINDOW).distinct()
+
+
 def _changed_windows(seconds: DataFrame, batch_id: int, sliding: bool, delay_seconds: int, line_delay_seconds: int) -> DataFrame:
     """Windows that batch ``batch_id`` has messages for, closes, or may judge anew, and whether they are ``closed``."""
     delay = F.make_dt_interval(secs=F.when(F.col("part").isNull(), line_delay_seconds).otherwise(delay_seconds))
@@ -75,16 +87,14 @@ def _changed_windows(seconds: DataFrame, batch_id: int, sliding: bool, delay_sec
     parts = seconds.groupBy(*PART).agg(
         (F.max("latest") - delay).alias("now"),
         (F.max(F.when(~is_new, F.col("latest"))) - delay).alias("before"),
-        # Numbers below known ones may turn messages late that were not.
-        (F.min(F.when(is_new, F.col("low"))) < F.max(F.when(~is_new, F.col("high")))).alias("goes_back"),
-    )
-    feeds = parts.groupBy("feed").agg(
-        F.min("now").alias("now"), F.min("before").alias("before"), F.coalesce(F.bool_or("goes_back"), F.lit(False)).alias("goes_back")
     )
+    feeds = parts.groupBy("feed").agg(F.min("now").alias("now"), F.min("before").alias("before"))
     windows = T.windowed(seconds, "at", sliding).groupBy(*WINDOW).agg(F.bool_or(is_new).alias("is_new"))
     closed = F.col("window_end") <= F.col("now")
     closes = closed & F.coalesce(F.col("window_end") > F.col("before"), F.lit(True))
-    return windows.join(feeds, "feed").where(F.col("is_new") | closes | F.col("goes_back")).select(*WINDOW, closed.alias("closed"))
+    turned = _turned_late(seconds, batch_id, sliding, delay_seconds).withColumn("turned", F.lit(True))
+    known = windows.join(feeds, "feed").join(turned, WINDOW, "left")
+    return known.where(F.col("is_new") | closes | F.col("turned")).select(*WINDOW, closed.alias("closed"))
 
 
 def closing_top_tokens(
@@ -110,7 +120,7 @@ def closing_top_tokens(
         ends = windows.select(_hour("window_start").alias("a"), _hour("window_end").alias("b"))
         hours = [r.hour for r in ends.select(F.explode(F.array("a", "b")).alias("hour")).distinct().collect()]
         held = read_batches(spark, f"{out}/messages", MESSAGES).where(F.col("hour").isin(hours)).drop("hour", "batch_id")
-        return judged(held, seconds, delay_seconds, sliding).join(windows, WINDOW, "left_semi")
+        return judged(held, windows, seconds, delay_seconds, sliding)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.where("at is not null").withColumn("hour", _hour("at")), f"{out}/messages", batch_id, ["hour"])

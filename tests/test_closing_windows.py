@@ -145,6 +145,20 @@ def test_new_tokens_come_from_one_pass_over_the_state(spark, scratch):
     assert news._jdf.queryExecution().optimizedPlan().toString().count("StateTable") == 1
 
 
+def test_number_behind_the_last_batch_leaves_old_windows_alone(spark, scratch):
+    where = {"out": f"{scratch}/out", "checkpoint": f"{scratch}/check"}
+    record = "binary('k') key, binary('a') value, 't' topic, 0 partition, id offset, timestamp_seconds(60 * id) timestamp, 0 timestampType"
+    spark.sql("select timestamp_seconds(0) spooled_at, 'f' file_path, binary('a') body").write.parquet(f"{scratch}/spool_events.parquet")
+    for ids in ("id < 20 and id != 18", "id in (18, 20)"):
+        rows = spark.range(21).where(ids).selectExpr(*record.split(", "))
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/topic_records.parquet")
+        top = streams.live_top_tokens(spark, scratch, **where).where("feed != 'spool'")
+        assert {r.n for r in top.collect()} == {1}
+    assert top.count() == 21
+    again = closing.read_batches(spark, f"{scratch}/out/windows", closing.WINDOWS).where("batch_id = 1")
+    assert sorted(r.at for r in again.selectExpr("unix_seconds(window_start) div 60 at").collect()) == [18, 19, 20]
+
+
 def _write_small_files(spark, folder):
     """Ten files for each feed and one artist, made up for the test."""
     at = "timestamp_seconds(id) "
