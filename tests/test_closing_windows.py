@@ -192,7 +192,15 @@ def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
     assert [name for name in os.listdir(f"{scratch}/check/commits") if name.isdigit()] == ["0"]
 
 
-@pytest.mark.parametrize("job", ["live_artist_mentions", "topic_batch_token_counts", "all_sources_token_counts"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "live_artist_mentions",
+        "topic_batch_token_counts",
+        "all_sources_token_counts",
+        "topic_running_token_counts",
+    ],
+)
 def test_topic_jobs_do_not_keep_state_for_every_shuffle_partition(spark, scratch, job):
     _write_small_files(spark, scratch)
     before = spark.conf.get("spark.sql.shuffle.partitions")
