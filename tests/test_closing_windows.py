@@ -200,6 +200,7 @@ def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
         "all_sources_token_counts",
         "topic_running_token_counts",
         "producer_sessions",
+        "topic_hot_words",
     ],
 )
 def test_topic_jobs_do_not_keep_state_for_every_shuffle_partition(spark, scratch, job):
