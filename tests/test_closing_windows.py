@@ -201,6 +201,7 @@ def test_feeds_of_small_files_take_one_batch(spark, scratch, job, count, total):
         "topic_running_token_counts",
         "producer_sessions",
         "topic_hot_words",
+        "topic_fanin_token_counts",
     ],
 )
 def test_topic_jobs_do_not_keep_state_for_every_shuffle_partition(spark, scratch, job):
